@@ -8,17 +8,19 @@ self-join or ``lag`` cannot express that; a per-room fold over a collected
 list can, but puts a whole room's requests into one task, and a single room
 may draw a large share of all requests.
 
-:func:`first_come` decides the batch in parallel rounds instead.  Each
-candidate is spread over the (room, day) cells it covers.  In every round a
-candidate *wins* when it holds the smallest ``seq`` in each of its cells among
-the undecided candidates: every earlier candidate that overlapped it has
-already been rejected, so sequential processing would accept it too.  Every
-undecided candidate sharing a cell with a winner came later and overlaps an
-accepted stay, so it loses.  At least the earliest undecided candidate of each
-room wins per round, and real feeds settle in a handful of rounds.  Every
-shuffle is keyed by (room, day) or by seq, so a popular room spreads over its
-days instead of landing in one task; state between rounds is checkpointed to
-the shared checkpoint folder.
+:func:`first_come` splits rooms by their number of candidates.  A room with
+at most ``FOLD_LIMIT`` candidates is decided by one fold over its seq-ordered
+list (a single shuffle, bounded work per task).  Busier rooms are decided in
+parallel rounds: each candidate is spread over the (room, day) cells it
+covers, and in every round a candidate *wins* when it holds the smallest
+``seq`` in each of its cells among the undecided candidates -- every earlier
+candidate that overlapped it has already been rejected, so sequential
+processing would accept it too.  Every undecided candidate sharing a cell with
+a winner came later and overlaps an accepted stay, so it loses.  At least the
+earliest undecided candidate of each room wins per round, and real feeds
+settle in a handful of rounds.  Round shuffles are keyed by (room, day) or by
+seq, so a popular room spreads over its days instead of landing in one task;
+state between rounds is checkpointed to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -49,17 +51,43 @@ def _cells(df: DataFrame) -> DataFrame:
     return df.select("seq", "unit", F.explode(F.sequence("s", "e")).alias("day"))
 
 
-def first_come(cands: DataFrame) -> DataFrame:
-    """Decide candidates in ``seq`` order.
+# Rooms with at most this many candidates are decided by one ordered fold;
+# busier rooms go through the parallel rounds.
+FOLD_LIMIT = 2048
 
-    ``cands``: ``seq`` (unique), ``unit`` (the contended resource, a room),
-    ``s``/``e`` (a closed date range with s <= e) and ``eligible`` (False for
-    a candidate that is judged for availability but can never be accepted).
-    Returns ``seq, admitted, taken``: ``admitted`` when accepted; ``taken``
-    when an earlier admitted candidate overlaps it.
+
+def _fold_small(cands: DataFrame) -> DataFrame:
+    """Decide each room's candidates with one fold over its seq-ordered list.
+
+    Only called for rooms with a bounded number of candidates.  Returns
+    ``seq, admitted, taken``.
     """
-    base = cut_lineage(cands.select("seq", "unit", "s", "e", "eligible"))
-    remaining = base.where("eligible").select("seq", "unit", "s", "e")
+    item = F.struct("seq", "s", "e", "eligible")
+    lists = cands.groupBy("unit").agg(F.array_sort(F.collect_list(item)).alias("xs"))
+    start = F.struct(
+        F.array().cast("array<struct<s:date,e:date>>").alias("kept"),
+        F.array().cast("array<struct<seq:bigint,admitted:boolean,taken:boolean>>").alias("out"),
+    )
+
+    def step(acc, x):
+        taken = F.exists(acc["kept"], lambda a: (a["s"] <= x["e"]) & (a["e"] >= x["s"]))
+        admitted = x["eligible"] & ~taken
+        kept = F.when(admitted, F.concat(acc["kept"], F.array(F.struct(x["s"].alias("s"), x["e"].alias("e"))))).otherwise(
+            acc["kept"]
+        )
+        out = F.concat(
+            acc["out"],
+            F.array(F.struct(x["seq"].alias("seq"), admitted.alias("admitted"), taken.alias("taken"))),
+        )
+        return F.struct(kept.alias("kept"), out.alias("out"))
+
+    folded = lists.select(F.explode(F.aggregate("xs", start, step)["out"]).alias("d"))
+    return folded.select("d.seq", "d.admitted", "d.taken")
+
+
+def _rounds(cands: DataFrame) -> DataFrame:
+    """Decide candidates of busy rooms in parallel rounds keyed by (room, day)."""
+    remaining = cands.where("eligible").select("seq", "unit", "s", "e")
     winners = []
     while not remaining.isEmpty():
         cells = _cells(remaining)
@@ -78,9 +106,9 @@ def first_come(cands: DataFrame) -> DataFrame:
     if winners:
         admitted = functools.reduce(DataFrame.unionByName, winners)
     else:
-        admitted = base.where(F.lit(False)).select("seq", "unit", "s", "e")
+        admitted = cands.where(F.lit(False)).select("seq", "unit", "s", "e")
     adm_cells = _cells(admitted).select(F.col("seq").alias("a_seq"), "unit", "day")
-    others = base.join(admitted.select("seq"), "seq", "left_anti")
+    others = cands.join(admitted.select("seq"), "seq", "left_anti")
     taken = (
         _cells(others)
         .join(adm_cells, ["unit", "day"])
@@ -90,7 +118,7 @@ def first_come(cands: DataFrame) -> DataFrame:
         .withColumn("taken", F.lit(True))
     )
     return (
-        base.select("seq")
+        cands.select("seq")
         .join(admitted.select("seq").withColumn("admitted", F.lit(True)), "seq", "left")
         .join(taken, "seq", "left")
         .select(
@@ -101,6 +129,27 @@ def first_come(cands: DataFrame) -> DataFrame:
     )
 
 
+def first_come(cands: DataFrame, fold_limit: int = FOLD_LIMIT) -> DataFrame:
+    """Decide candidates in ``seq`` order.
+
+    ``cands``: ``seq`` (unique), ``unit`` (the contended resource, a room),
+    ``s``/``e`` (a closed date range with s <= e) and ``eligible`` (False for
+    a candidate that is judged for availability but can never be accepted).
+    Returns ``seq, admitted, taken``: ``admitted`` when accepted; ``taken``
+    when an earlier admitted candidate overlaps it.
+
+    Rooms with at most ``fold_limit`` candidates are decided by a fold over
+    their ordered list (one shuffle); the rest by parallel rounds, so no task
+    ever holds more than ``fold_limit`` candidates of one room.
+    """
+    cands = cands.select("seq", "unit", "s", "e", "eligible")
+    sizes = cands.groupBy("unit").agg(F.count(F.lit(1)).alias("_n"))
+    busy = sizes.where(F.col("_n") > fold_limit).select("unit")
+    small = cands.join(busy, "unit", "left_anti")
+    large = cut_lineage(cands.join(busy, "unit", "left_semi"))
+    return _fold_small(small).unionByName(_rounds(large))
+
+
 def _stored_clash(req: DataFrame, stays: DataFrame) -> DataFrame:
     """Seqs whose requested range clashes with a stored stay on the room."""
     st = stays.select(F.col("roomid").alias("_roomid"), "startdate", "enddate")
@@ -115,30 +164,34 @@ def _flag(df: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
     return df.join(marked, on, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def _decide(checked: DataFrame, stays: DataFrame, eligible: F.Column) -> DataFrame:
-    """Add ``accepted`` and the final ``reason`` to checked requests.
+def _decide(checked: DataFrame, stays: DataFrame, eligible: F.Column, fold_limit: int = FOLD_LIMIT) -> DataFrame:
+    """Add ``admitted``, ``taken``, ``stored_clash`` and ``_free`` to checked requests.
 
     ``checked`` has ``seq, room_id, start_day, end_day`` and ``pre_reason`` (the
     first failing check before availability).  ``eligible`` marks candidates
-    that may be accepted when free.
+    that may be accepted when free.  The checked requests are materialised
+    once, so the checks are not recomputed for each later use.
     """
+    checked = checked.withColumn("_eligible", eligible)
     ok = checked.where(F.col("pre_reason").isNull())
     blocked = _stored_clash(ok, stays).withColumn("stored_clash", F.lit(True))
-    cands = ok.join(blocked, "seq", "left").where(F.col("stored_clash").isNull())
+    marked = cut_lineage(checked.join(blocked, "seq", "left"))
+    cands = marked.where(F.col("pre_reason").isNull() & F.col("stored_clash").isNull())
     decided = first_come(
         cands.select(
             "seq",
             F.col("room_id").alias("unit"),
             F.col("start_day").alias("s"),
             F.col("end_day").alias("e"),
-            eligible.alias("eligible"),
-        )
+            F.col("_eligible").alias("eligible"),
+        ),
+        fold_limit,
     )
-    out = checked.join(blocked, "seq", "left").join(decided, "seq", "left")
+    out = marked.join(decided, "seq", "left")
     return out.withColumn("_free", F.col("pre_reason").isNull() & F.col("stored_clash").isNull() & ~F.col("taken"))
 
 
-def admit_booking_requests(db: Lodging, requests: DataFrame):
+def admit_booking_requests(db: Lodging, requests: DataFrame, fold_limit: int = FOLD_LIMIT):
     """Decide booking requests from known guests in ``seq`` order.
 
     Rows repeating a seq are one request; requests carrying a new guest are
@@ -147,7 +200,9 @@ def admit_booking_requests(db: Lodging, requests: DataFrame):
     room_unavailable.  Accepted requests get ids after the stored maximum in
     seq order.  Returns ``(outcomes, new_bookings)``.
     """
-    req = with_days(distinct_requests(requests).where(F.col("guest").isNull()))
+    req = with_days(
+        distinct_requests(requests.where(F.col("guest").isNull()), "room_id", "customer_id", "start_date", "end_date")
+    )
     req = _flag(req, db.customers.select("customerid"), "customer_id", "customer_found")
     req = req.join(room_hotels(db.rooms).withColumnRenamed("roomid", "room_id"), "room_id", "left")
     pre = (
@@ -162,7 +217,7 @@ def admit_booking_requests(db: Lodging, requests: DataFrame):
     )
     checked = req.withColumn("pre_reason", pre)
     booked = db.bookings.where(F.col("status") == BOOKED)
-    out = _decide(checked, booked, F.lit(True))
+    out = _decide(checked, booked, F.lit(True), fold_limit)
     return _finish_bookings(db, out)
 
 
@@ -197,7 +252,7 @@ def _finish_bookings(db: Lodging, out: DataFrame, extra_cols=()):
     return outcomes, new_rows
 
 
-def admit_renting_requests(db: Lodging, requests: DataFrame):
+def admit_renting_requests(db: Lodging, requests: DataFrame, fold_limit: int = FOLD_LIMIT):
     """Decide check-in and walk-in renting requests in ``seq`` order.
 
     Reasons, first that applies: missing_field, bad_date, bad_range,
@@ -207,7 +262,11 @@ def admit_renting_requests(db: Lodging, requests: DataFrame):
     guest is still judged for availability but is never accepted, so it
     blocks nothing.  Returns ``(outcomes, new_rentings, checked_in_bookings)``.
     """
-    req = with_days(distinct_requests(requests))
+    req = with_days(
+        distinct_requests(
+            requests, "room_id", "customer_id", "employee_id", "booking_id", "start_date", "end_date"
+        )
+    )
     req = _flag(req, db.customers.select("customerid"), "customer_id", "customer_found")
     req = _flag(req, db.employees.select("employeeid"), "employee_id", "employee_found")
     req = req.join(room_hotels(db.rooms).withColumnRenamed("roomid", "room_id"), "room_id", "left")
@@ -220,7 +279,7 @@ def admit_renting_requests(db: Lodging, requests: DataFrame):
         ),
     )
     checked = req.withColumn("pre_reason", pre)
-    out = _decide(checked, db.rentings, F.col("customer_found"))
+    out = _decide(checked, db.rentings, F.col("customer_found"), fold_limit)
     accepted = F.col("admitted") & F.col("_free")
     out = out.withColumn("accepted", F.coalesce(accepted, F.lit(False))).withColumn(
         "reason",
@@ -276,7 +335,7 @@ def check_in_bookings(db: Lodging, renting_requests: DataFrame) -> DataFrame:
     return mark_checked_in(db.bookings, renting_requests.select("booking_id"))
 
 
-def register_and_book(db: Lodging, requests: DataFrame, as_of):
+def register_and_book(db: Lodging, requests: DataFrame, as_of, fold_limit: int = FOLD_LIMIT):
     """Register each new guest as a customer, then book the room for them.
 
     Requests are the distinct seqs carrying a guest.  A guest with a NULL
@@ -287,7 +346,9 @@ def register_and_book(db: Lodging, requests: DataFrame, as_of):
     batch.  Returns ``(outcomes, new_customers, new_bookings)``.
     """
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    req = with_days(distinct_requests(requests).where(F.col("guest").isNotNull()))
+    req = with_days(
+        distinct_requests(requests.where(F.col("guest").isNotNull()), "room_id", "start_date", "end_date", "guest")
+    )
     g = F.col("guest")
     complete = g.firstname.isNotNull() & g.lastname.isNotNull() & g.address.isNotNull()
     req = req.withColumn("customer_reason", F.when(~complete, F.lit(MISSING_FIELD)))
@@ -301,11 +362,11 @@ def register_and_book(db: Lodging, requests: DataFrame, as_of):
         .otherwise(stay_reason())
     )
     pre = F.coalesce(pre, F.when(F.col("room_hotelid").isNull(), F.lit(ROOM_NOT_FOUND)))
-    checked = cut_lineage(req.withColumn("pre_reason", pre))
+    checked = req.withColumn("pre_reason", pre)
     booked = db.bookings.where(F.col("status") == BOOKED)
-    out = _decide(checked, booked, F.lit(True))
+    out = _decide(checked, booked, F.lit(True), fold_limit)
     outcomes, new_bookings = _finish_bookings(db, out, extra_cols=("customerid", "customer_reason"))
-    new_customers = checked.where(F.col("customerid").isNotNull()).select(
+    new_customers = out.where(F.col("customerid").isNotNull()).select(
         "customerid",
         F.col("guest.firstname").alias("firstname"),
         F.col("guest.lastname").alias("lastname"),
@@ -318,7 +379,7 @@ def register_and_book(db: Lodging, requests: DataFrame, as_of):
 
 def request_outcome_daily_summary(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
     """Per UTC arrival day, booking request outcomes ('accepted' or the reason)."""
-    days = distinct_requests(requests).select("seq", utc_day("ts").alias("day"))
+    days = distinct_requests(requests.select("seq", utc_day("ts").alias("day")), "day")
     o = outcomes.select("seq", F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.col("reason")).alias("outcome"))
     return o.join(days, "seq").groupBy("day", "outcome").agg(F.count_distinct("seq").alias("requests"))
 

@@ -22,9 +22,15 @@ BAD_RANGE = "bad_range"
 PAST_DATE = "past_date"
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``seq``; rows repeating a seq are copies."""
-    return requests.dropDuplicates(["seq"])
+def distinct_requests(requests: DataFrame, *cols: str) -> DataFrame:
+    """One row per ``seq`` with the named columns (all when none are named).
+
+    A feed may deliver a request twice as an identical row, so a plain
+    ``distinct`` over the projected columns keeps one copy; it runs as a hash
+    aggregate with map-side combining, cheaper than picking a first row per
+    seq.  Filters that callers apply afterwards are pushed below it.
+    """
+    return (requests.select("seq", *cols) if cols else requests).distinct()
 
 
 def with_days(requests: DataFrame) -> DataFrame:
@@ -42,7 +48,7 @@ def stay_reason() -> F.Column:
 
 def validate_stay_requests(requests: DataFrame) -> DataFrame:
     """Tag each request with the first failing date rule; past dates pass."""
-    return with_days(distinct_requests(requests)).select(
+    return with_days(distinct_requests(requests, "start_date", "end_date")).select(
         "seq", "start_day", "end_day", stay_reason().alias("reason")
     )
 
@@ -57,7 +63,7 @@ def validate_search_requests(searches: DataFrame, as_of) -> DataFrame:
         .when((s < F.lit(as_of)) | (e < F.lit(as_of)), F.lit(PAST_DATE))
         .when(e <= s, F.lit(BAD_RANGE))
     )
-    return with_days(distinct_requests(searches)).select("seq", "start_day", "end_day", reason.alias("reason"))
+    return with_days(distinct_requests(searches, "start_date", "end_date")).select("seq", "start_day", "end_day", reason.alias("reason"))
 
 
 def clash(start: F.Column, end: F.Column, s: F.Column, e: F.Column) -> F.Column:
@@ -96,7 +102,7 @@ def room_hotels(rooms: DataFrame) -> DataFrame:
 
 def resolve_request_references(db: Lodging, requests: DataFrame) -> DataFrame:
     """Whether each request's customer and room exist, and the room's hotel."""
-    req = distinct_requests(requests).select("seq", "room_id", "customer_id")
+    req = distinct_requests(requests, "room_id", "customer_id")
     custs = db.customers.select(F.col("customerid").alias("customer_id")).distinct()
     custs = custs.withColumn("customer_found", F.lit(True))
     rooms = room_hotels(db.rooms).withColumnRenamed("roomid", "room_id")

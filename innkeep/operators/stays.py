@@ -304,7 +304,9 @@ def customer_stay_sessions(db: Lodging) -> DataFrame:
 
 def request_lead_times(requests: DataFrame) -> DataFrame:
     """Per UTC week of the request, the spread of days from request to start."""
-    r = distinct_requests(requests).select(parse_day("start_date").alias("start"), utc_day("ts").alias("asked"))
+    r = distinct_requests(requests, "start_date", "ts").select(
+        parse_day("start_date").alias("start"), utc_day("ts").alias("asked")
+    )
     r = r.where(F.col("start").isNotNull())
     lead = F.datediff("start", "asked")
     bucket = (

@@ -94,3 +94,15 @@ def test_chain_of_overlaps_accepts_alternate_requests(spark):
         9: (False, "bad_date", None),
     }
     assert sorted(r.hotelid for r in new_rows.collect()) == [10, 10]
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_parallel_rounds_path_matches_sequential(spark, tables_root, size):
+    """With a fold limit of one candidate, every contended room is decided by
+    the parallel rounds instead of the fold."""
+    folder = f"{tables_root}/{size}"
+    db = Lodging(spark, folder)
+    outcomes, _ = admission.admit_booking_requests(db, db.feed("booking_requests"), fold_limit=1)
+    assert _as_dict(outcomes) == sequential.admit_bookings(folder)
+    outcomes, _, _ = admission.admit_renting_requests(db, db.feed("renting_requests"), fold_limit=1)
+    assert _as_dict(outcomes) == sequential.admit_rentings(folder)
