@@ -182,3 +182,177 @@ def create_customers(folder, as_of=None):
             used.add(m)
             out[seq] = (True, None, m)
     return out
+
+
+def _set(folder, sql):
+    return {r[0] for r in rows(folder, sql)}
+
+
+def _changes(folder, target, action, cols):
+    return rows(
+        folder,
+        f"SELECT seq, {cols} FROM '{{f}}/change_requests.parquet' "
+        f"WHERE target = '{target}' AND action = '{action}' ORDER BY seq",
+    )
+
+
+def _active(folder, col):
+    return _set(folder, f"SELECT {col} FROM '{{f}}/bookings.parquet' UNION SELECT {col} FROM '{{f}}/rentings.parquet'")
+
+
+def update_customers(folder):
+    stored = _set(folder, "SELECT customerid FROM '{f}/customers.parquet'")
+    active = _active(folder, "customerid")
+    out = {}
+    for seq, cid, fn, ln, ad, has in _changes(folder, "customer", "update",
+                                               "customer_id, customer.firstname, customer.lastname, customer.address, customer IS NOT NULL"):
+        if cid is None or not has or fn is None or ln is None or ad is None:
+            out[seq] = (False, "missing_field")
+        elif cid not in stored:
+            out[seq] = (False, "customer_not_found")
+        elif cid in active:
+            out[seq] = (False, "has_activity")
+        else:
+            out[seq] = (True, None)
+    return out
+
+
+def delete_customers(folder):
+    stored = _set(folder, "SELECT customerid FROM '{f}/customers.parquet'")
+    active = _active(folder, "customerid")
+    out = {}
+    for seq, cid in _changes(folder, "customer", "delete", "customer_id"):
+        if cid is None or cid not in stored:
+            out[seq] = (False, "customer_not_found")
+        elif cid in active:
+            out[seq] = (False, "has_activity")
+        else:
+            stored.discard(cid)
+            out[seq] = (True, None)
+    return out
+
+
+def update_hotels(folder):
+    hotels = dict(rows(folder, "SELECT hotelid, managerid FROM '{f}/hotels.parquet'"))
+    stored_mgr = {}
+    for hid, m in hotels.items():
+        if m is not None:
+            stored_mgr.setdefault(m, set()).add(hid)
+    chains = _set(folder, "SELECT chainid FROM '{f}/hotelchains.parquet'")
+    emps = _set(folder, "SELECT employeeid FROM '{f}/employees.parquet'")
+    used_rooms = _active(folder, "roomid")
+    active = _set(folder, "SELECT DISTINCT hotelid FROM '{f}/rooms.parquet'")
+    active = {h for h, r in rows(folder, "SELECT hotelid, roomid FROM '{f}/rooms.parquet'") if r in used_rooms}
+    claimed = {}
+    out = {}
+    for seq, hid, chain, mgr in _changes(folder, "hotel", "update", "hotel_id, hotel.chain_id, hotel.manager_id"):
+        if hid is None or hid not in hotels:
+            r = "hotel_not_found"
+        elif chain is not None and chain not in chains:
+            r = "chain_not_found"
+        elif mgr is not None and mgr not in emps:
+            r = "employee_not_found"
+        elif chain is not None and hid in active:
+            r = "has_activity"
+        elif mgr is not None and (stored_mgr.get(mgr, set()) - {hid} or (mgr in claimed and claimed[mgr] != hid)):
+            r = "manager_taken"
+        else:
+            r = None
+            if mgr is not None:
+                claimed.setdefault(mgr, hid)
+        out[seq] = (r is None, r)
+    return out
+
+
+def delete_hotels(folder):
+    hotels = _set(folder, "SELECT hotelid FROM '{f}/hotels.parquet'")
+    used_rooms = _active(folder, "roomid")
+    active = {h for h, r in rows(folder, "SELECT hotelid, roomid FROM '{f}/rooms.parquet'") if r in used_rooms}
+    staffed = _set(folder, "SELECT hotelid FROM '{f}/employees.parquet'")
+    out = {}
+    for seq, hid in _changes(folder, "hotel", "delete", "hotel_id"):
+        if hid is None or hid not in hotels:
+            r = "hotel_not_found"
+        elif hid in active:
+            r = "has_activity"
+        elif hid in staffed:
+            r = "has_employees"
+        else:
+            r = None
+            hotels.discard(hid)
+        out[seq] = (r is None, r)
+    return out
+
+
+def update_rooms(folder):
+    rooms = _set(folder, "SELECT roomid FROM '{f}/rooms.parquet'")
+    hotels = _set(folder, "SELECT hotelid FROM '{f}/hotels.parquet'")
+    active = _active(folder, "roomid")
+    out = {}
+    for seq, rid, to in _changes(folder, "room", "update", "room_id, room.hotel_id"):
+        if rid is None or rid not in rooms:
+            r = "room_not_found"
+        elif to is not None and to not in hotels:
+            r = "hotel_not_found"
+        elif to is not None and rid in active:
+            r = "has_activity"
+        else:
+            r = None
+        out[seq] = (r is None, r)
+    return out
+
+
+def delete_rooms(folder):
+    rooms = _set(folder, "SELECT roomid FROM '{f}/rooms.parquet'")
+    active = _active(folder, "roomid")
+    out = {}
+    for seq, rid in _changes(folder, "room", "delete", "room_id"):
+        if rid is None or rid not in rooms:
+            r = "room_not_found"
+        elif rid in active:
+            r = "has_activity"
+        else:
+            r = None
+            rooms.discard(rid)
+        out[seq] = (r is None, r)
+    return out
+
+
+def update_employees(folder):
+    emps = _set(folder, "SELECT employeeid FROM '{f}/employees.parquet'")
+    hotels = _set(folder, "SELECT hotelid FROM '{f}/hotels.parquet'")
+    managers = _set(folder, "SELECT managerid FROM '{f}/hotels.parquet'")
+    active = _set(folder, "SELECT employeeid FROM '{f}/rentings.parquet'")
+    out = {}
+    for seq, eid, to in _changes(folder, "employee", "update", "employee_id, employee.hotel_id"):
+        if eid is None or eid not in emps:
+            r = "employee_not_found"
+        elif to is not None and to not in hotels:
+            r = "hotel_not_found"
+        elif to is not None and eid in managers:
+            r = "is_manager"
+        elif to is not None and eid in active:
+            r = "has_activity"
+        else:
+            r = None
+        out[seq] = (r is None, r)
+    return out
+
+
+def delete_employees(folder):
+    emps = _set(folder, "SELECT employeeid FROM '{f}/employees.parquet'")
+    managers = _set(folder, "SELECT managerid FROM '{f}/hotels.parquet'")
+    active = _set(folder, "SELECT employeeid FROM '{f}/rentings.parquet'")
+    out = {}
+    for seq, eid in _changes(folder, "employee", "delete", "employee_id"):
+        if eid is None or eid not in emps:
+            r = "employee_not_found"
+        elif eid in managers:
+            r = "is_manager"
+        elif eid in active:
+            r = "has_activity"
+        else:
+            r = None
+            emps.discard(eid)
+        out[seq] = (r is None, r)
+    return out
