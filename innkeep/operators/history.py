@@ -129,3 +129,32 @@ JOIN cust c ON x.customerid = c.customerid
 LEFT JOIN employees e ON x.employeeid = e.employeeid
 ORDER BY x.startdate DESC NULLS FIRST, x.rentingid
 """
+
+
+def customer_histories(db: Lodging) -> DataFrame:
+    """Bookings and rentings of every customer in one table, tagged by kind."""
+    b = booking_history(db, ordered=False).select(
+        F.lit("booking").alias("kind"), F.col("bookingid").alias("stay_id"), "customerid", "roomid", "hotelid",
+        "startdate", "enddate", "price", "customer_name", F.lit(None).cast("string").alias("employee_name"),
+    )
+    r = renting_history(db, ordered=False).select(
+        F.lit("renting").alias("kind"), F.col("rentingid").alias("stay_id"), "customerid", "roomid", "hotelid",
+        "startdate", "enddate", "price", "customer_name", "employee_name",
+    )
+    return b.unionByName(r)
+
+
+def grouped_by_customer(histories: DataFrame, partitions: int) -> DataFrame:
+    """Rows hash-partitioned by customer, each customer's rows together and
+    ordered newest stay first (NULL start first), then by stay id."""
+    return histories.repartition(partitions, "customerid").sortWithinPartitions(
+        "customerid", F.col("startdate").desc_nulls_first(), "stay_id"
+    )
+
+
+CUSTOMER_HISTORIES_SQL = (
+    "SELECT 'booking' AS kind, bookingid AS stay_id, customerid, roomid, hotelid, startdate, enddate, price, "
+    "customer_name, CAST(NULL AS VARCHAR) AS employee_name FROM (" + BOOKING_HISTORY_SQL + ") "
+    "UNION ALL SELECT 'renting', rentingid, customerid, roomid, hotelid, startdate, enddate, price, "
+    "customer_name, employee_name FROM (" + RENTING_HISTORY_SQL + ")"
+)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.operators import identity, stays
+from innkeep.operators import approx, identity, stays
 from innkeep.sources.tables import Lodging
 
 # Standard reporting period and reference day.
@@ -70,3 +70,15 @@ def duplicate_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def linked_customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identity.linked_customer_clusters(Lodging(spark, folder))
+
+
+def approx_distinct_guests_by_hotel_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_guests_by_hotel_month(Lodging(spark, folder))
+
+
+def approx_stay_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_stay_length_quantiles(Lodging(spark, folder))
+
+
+def approx_top_requested_rooms(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_requested_rooms(Lodging(spark, folder).feed("booking_requests"))
