@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.operators import approx, identity, stays
+from innkeep.operators import approx, identity, models, stays
 from innkeep.sources.tables import Lodging
 
 # Standard reporting period and reference day.
@@ -82,3 +82,11 @@ def approx_stay_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_requested_rooms(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_requested_rooms(Lodging(spark, folder).feed("booking_requests"))
+
+
+def cancellation_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return models.cancellation_risk_scores(Lodging(spark, folder), AS_OF)
+
+
+def daily_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.daily_demand_forecast(Lodging(spark, folder), AS_OF)
