@@ -64,3 +64,27 @@ def update_employees(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_employees(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, "delete-employees", changes.delete_employees, ["employees"])
+
+
+def apply_change_requests(spark: SparkSession, folder: str) -> DataFrame:
+    from innkeep.operators.change_feed import apply_change_requests as apply_all
+
+    db = Lodging(spark, folder)
+    outcomes, new_db = apply_all(db, db.feed("change_requests"), AS_OF)
+    out = fresh_folder(spark, "change-feed")
+    result = write_parquet(outcomes, out, "outcomes")
+    for name in ("customers", "hotels", "rooms", "employees"):
+        write_table(new_db.table(name), out, name)
+    return result
+
+
+def stream_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    from innkeep.streaming.change_feed import change_feed_results, start_change_feed
+    from innkeep.streaming.feeds import read_feed_stream
+
+    db = Lodging(spark, folder)
+    root = fresh_folder(spark, "change-stream")
+    q = start_change_feed(db, read_feed_stream(spark, folder, "change_requests"), root, f"{root}/_checkpoint", AS_OF)
+    q.awaitTermination()
+    outcomes, _ = change_feed_results(spark, db, root)
+    return outcomes

@@ -356,3 +356,119 @@ def delete_employees(folder):
             emps.discard(eid)
         out[seq] = (r is None, r)
     return out
+
+
+def apply_change_feed(folder):
+    """The whole change feed, one request at a time against changing tables.
+
+    Returns (outcomes, customers ids, hotels {id: (chainid, managerid)},
+    room rows {(roomid, hotelid)}, employees {id: hotelid})."""
+    created = create_customers(folder)
+    customers = _set(folder, "SELECT customerid FROM '{f}/customers.parquet'")
+    hotels = {h: (c, m) for h, c, m in rows(folder, "SELECT hotelid, chainid, managerid FROM '{f}/hotels.parquet'")}
+    room_rows = set(rows(folder, "SELECT roomid, hotelid FROM '{f}/rooms.parquet'"))
+    employees = dict(rows(folder, "SELECT employeeid, hotelid FROM '{f}/employees.parquet'"))
+    chains = _set(folder, "SELECT chainid FROM '{f}/hotelchains.parquet'")
+    active_c = _active(folder, "customerid")
+    active_r = _active(folder, "roomid")
+    active_h = {h for r, h in room_rows if r in active_r}
+    staff_active = _set(folder, "SELECT employeeid FROM '{f}/rentings.parquet'")
+    feed = rows(
+        folder,
+        "SELECT seq, target, action, customer_id, hotel_id, room_id, employee_id, "
+        "customer IS NOT NULL, customer.firstname, customer.lastname, customer.address, "
+        "hotel IS NOT NULL, hotel.chain_id, hotel.manager_id, room.hotel_id, employee.hotel_id "
+        "FROM '{f}/change_requests.parquet' ORDER BY seq",
+    )
+    out = {}
+    for (seq, target, action, cid, hid, rid, eid, has_c, fn, ln, ad, has_h, chain, mgr, r_to, e_to) in feed:
+        kind = (target, action)
+        r = None
+        oid = {"customer": cid, "hotel": hid, "room": rid, "employee": eid}.get(target)
+        if kind == ("customer", "create"):
+            acc, reason, new_id = created[seq]
+            if acc:
+                customers.add(new_id)
+            out[seq] = (target, action, acc, reason, new_id if acc else cid)
+            continue
+        if kind == ("customer", "update"):
+            if cid is None or not has_c or fn is None or ln is None or ad is None:
+                r = "missing_field"
+            elif cid not in customers:
+                r = "customer_not_found"
+            elif cid in active_c:
+                r = "has_activity"
+        elif kind == ("customer", "delete"):
+            if cid is None or cid not in customers:
+                r = "customer_not_found"
+            elif cid in active_c:
+                r = "has_activity"
+            else:
+                customers.discard(cid)
+        elif kind == ("hotel", "update"):
+            if hid is None or hid not in hotels:
+                r = "hotel_not_found"
+            elif chain is not None and chain not in chains:
+                r = "chain_not_found"
+            elif mgr is not None and mgr not in employees:
+                r = "employee_not_found"
+            elif chain is not None and hid in active_h:
+                r = "has_activity"
+            elif mgr is not None and any(m == mgr and h != hid for h, (_, m) in hotels.items()):
+                r = "manager_taken"
+            elif has_h:
+                c0, m0 = hotels[hid]
+                hotels[hid] = (chain if chain is not None else c0, mgr if mgr is not None else m0)
+        elif kind == ("hotel", "delete"):
+            if hid is None or hid not in hotels:
+                r = "hotel_not_found"
+            elif hid in active_h:
+                r = "has_activity"
+            elif hid in set(employees.values()):
+                r = "has_employees"
+            else:
+                del hotels[hid]
+                room_rows = {(x, h) for x, h in room_rows if h != hid}
+        elif kind == ("room", "update"):
+            if rid is None or rid not in {x for x, _ in room_rows}:
+                r = "room_not_found"
+            elif r_to is not None and r_to not in hotels:
+                r = "hotel_not_found"
+            elif r_to is not None and rid in active_r:
+                r = "has_activity"
+            elif r_to is not None:
+                room_rows = {(x, r_to if x == rid else h) for x, h in room_rows}
+        elif kind == ("room", "delete"):
+            if rid is None or rid not in {x for x, _ in room_rows}:
+                r = "room_not_found"
+            elif rid in active_r:
+                r = "has_activity"
+            else:
+                room_rows = {(x, h) for x, h in room_rows if x != rid}
+        elif kind == ("employee", "update"):
+            managers = {m for _, m in hotels.values()}
+            if eid is None or eid not in employees:
+                r = "employee_not_found"
+            elif e_to is not None and e_to not in hotels:
+                r = "hotel_not_found"
+            elif e_to is not None and eid in managers:
+                r = "is_manager"
+            elif e_to is not None and eid in staff_active:
+                r = "has_activity"
+            elif e_to is not None:
+                employees[eid] = e_to
+        elif kind == ("employee", "delete"):
+            managers = {m for _, m in hotels.values()}
+            if eid is None or eid not in employees:
+                r = "employee_not_found"
+            elif eid in managers:
+                r = "is_manager"
+            elif eid in staff_active:
+                r = "has_activity"
+            else:
+                del employees[eid]
+        else:
+            oid = cid if cid is not None else hid if hid is not None else rid if rid is not None else eid
+            r = "unsupported"
+        out[seq] = (target, action, r is None, r, oid)
+    return out, customers, hotels, room_rows, employees
