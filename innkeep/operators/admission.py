@@ -52,36 +52,37 @@ def _cells(df: DataFrame) -> DataFrame:
 
 
 # Rooms with at most this many candidates are decided by one ordered fold;
-# busier rooms go through the parallel rounds.
-FOLD_LIMIT = 2048
+# busier rooms go through the parallel rounds.  The fold keeps a room's
+# candidate list in one task, so this bounds a task's memory.
+FOLD_LIMIT = 16384
 
 
 def _fold_small(cands: DataFrame) -> DataFrame:
     """Decide each room's candidates with one fold over its seq-ordered list.
 
-    Only called for rooms with a bounded number of candidates.  Returns
-    ``seq, admitted, taken``.
+    The fold carries only the accepted stays (pairwise disjoint, so at most
+    one per two calendar days); a second pass over the list marks each
+    candidate as admitted, or as taken when an earlier admitted stay overlaps
+    it.  Work per room is candidates x accepted stays.  Only called for rooms
+    with a bounded number of candidates.  Returns ``seq, admitted, taken``.
     """
     item = F.struct("seq", "s", "e", "eligible")
     lists = cands.groupBy("unit").agg(F.array_sort(F.collect_list(item)).alias("xs"))
-    start = F.struct(
-        F.array().cast("array<struct<s:date,e:date>>").alias("kept"),
-        F.array().cast("array<struct<seq:bigint,admitted:boolean,taken:boolean>>").alias("out"),
-    )
+    empty = F.array().cast("array<struct<seq:bigint,s:date,e:date>>")
 
-    def step(acc, x):
-        taken = F.exists(acc["kept"], lambda a: (a["s"] <= x["e"]) & (a["e"] >= x["s"]))
-        admitted = x["eligible"] & ~taken
-        kept = F.when(admitted, F.concat(acc["kept"], F.array(F.struct(x["s"].alias("s"), x["e"].alias("e"))))).otherwise(
-            acc["kept"]
-        )
-        out = F.concat(
-            acc["out"],
-            F.array(F.struct(x["seq"].alias("seq"), admitted.alias("admitted"), taken.alias("taken"))),
-        )
-        return F.struct(kept.alias("kept"), out.alias("out"))
+    def step(kept, x):
+        free = ~F.exists(kept, lambda a: (a["s"] <= x["e"]) & (a["e"] >= x["s"]))
+        entry = F.struct(x["seq"].alias("seq"), x["s"].alias("s"), x["e"].alias("e"))
+        return F.when(x["eligible"] & free, F.concat(kept, F.array(entry))).otherwise(kept)
+
+    kept = F.aggregate("xs", empty, step)
+
+    def decide(x):
+        taken = F.exists("kept", lambda a: (a["seq"] < x["seq"]) & (a["s"] <= x["e"]) & (a["e"] >= x["s"]))
+        admitted = F.exists("kept", lambda a: a["seq"] == x["seq"])
+        return F.struct(x["seq"].alias("seq"), admitted.alias("admitted"), taken.alias("taken"))
 
-    folded = lists.select(F.explode(F.aggregate("xs", start, step)["out"]).alias("d"))
+    folded = lists.select("xs", kept.alias("kept")).select(F.explode(F.transform("xs", decide)).alias("d"))
     return folded.select("d.seq", "d.admitted", "d.taken")
 
 

@@ -31,9 +31,7 @@ def room_by_id(rooms: DataFrame) -> DataFrame:
 
 def customer_names(customers: DataFrame) -> DataFrame:
     """One row per customerid with the display name."""
-    return customers.dropDuplicates(["customerid"]).select(
-        "customerid", full_name("firstname", "lastname").alias("customer_name")
-    )
+    return customers.select("customerid", full_name("firstname", "lastname").alias("customer_name")).distinct()
 
 
 def order_history(df: DataFrame, id_col: str) -> DataFrame:
@@ -43,7 +41,7 @@ def order_history(df: DataFrame, id_col: str) -> DataFrame:
 
 def booking_history(db: Lodging, customer_id=None, ordered: bool = True) -> DataFrame:
     """Bookings of any status with room, hotel and guest name."""
-    b = db.bookings.dropDuplicates(["bookingid"])
+    b = db.bookings.distinct()
     if customer_id is not None:
         b = b.where(F.col("customerid") == F.lit(customer_id))
     hotels = db.hotels.select("hotelid", "haddress", "num_of_rooms")
@@ -66,7 +64,7 @@ def booking_history(db: Lodging, customer_id=None, ordered: bool = True) -> Data
 
 def renting_history(db: Lodging, customer_id=None, ordered: bool = True) -> DataFrame:
     """Rentings with room, hotel, guest and the employee who handled them."""
-    r = db.rentings.dropDuplicates(["rentingid"])
+    r = db.rentings.distinct()
     if customer_id is not None:
         r = r.where(F.col("customerid") == F.lit(customer_id))
     hotels = db.hotels.select("hotelid", "haddress", "num_of_rooms")

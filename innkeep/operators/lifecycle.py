@@ -35,7 +35,7 @@ def convert_due_bookings(db: Lodging, as_of) -> DataFrame:
     day = _day(as_of)
     due = (
         db.bookings.where((F.col("status") == BOOKED) & (F.col("startdate") == F.lit(day)))
-        .dropDuplicates(["bookingid"])
+        .distinct()
     )
     known = db.rentings.select(F.col("rentingid").alias("bookingid")).distinct().withColumn("_dup", F.lit(True))
     hotels = room_hotels(db.rooms)

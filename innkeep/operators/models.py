@@ -42,7 +42,7 @@ def booking_features(db: Lodging, as_of) -> DataFrame:
     booking's own outcome is left out of its rates.
     """
     day = _day(as_of)
-    b = db.bookings.where(F.col("status").isin(SETTLED)).dropDuplicates(["bookingid"])
+    b = db.bookings.where(F.col("status").isin(SETTLED)).distinct()
     b = b.withColumn("is_past", F.col("startdate") < F.lit(day)).withColumn(
         "label", (F.col("status") == CANCELLED).cast("double")
     )

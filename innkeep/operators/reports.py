@@ -80,7 +80,7 @@ def manager_conflicts(db: Lodging) -> DataFrame:
 
 def hotel_cancellation_rates(db: Lodging) -> DataFrame:
     """Per booking hotel: bookings, cancelled (status exactly 'Cancelled'), rate."""
-    b = db.bookings.dropDuplicates(["bookingid"])
+    b = db.bookings.select("bookingid", "hotelid", "status").distinct()
     return (
         b.groupBy("hotelid")
         .agg(

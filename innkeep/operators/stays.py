@@ -90,8 +90,8 @@ def overlapping_pairs(left: DataFrame, right: DataFrame, same_table: bool) -> Da
 
 def double_bookings_overlap(db: Lodging) -> DataFrame:
     """Pairs of ``Booked`` bookings on one room whose closed ranges overlap."""
-    b = db.bookings.where(F.col("status") == BOOKED).dropDuplicates(["bookingid"])
-    stays = b.select(F.col("bookingid").alias("id"), "roomid", "startdate", "enddate")
+    b = db.bookings.where(F.col("status") == BOOKED)
+    stays = b.select(F.col("bookingid").alias("id"), "roomid", "startdate", "enddate").distinct()
     pairs = overlapping_pairs(stays, stays, same_table=True)
     return pairs.select("roomid", F.col("l_id").alias("first_id"), F.col("r_id").alias("second_id"))
 
@@ -100,7 +100,7 @@ def double_bookings_endpoint(db: Lodging) -> DataFrame:
     """Pairs where the newer booking (higher id) starts or ends inside the
     older one, any status.  A newer stay strictly containing the older one is
     not reported; a NULL date fails its test."""
-    b = db.bookings.dropDuplicates(["bookingid"])
+    b = db.bookings.select("bookingid", "roomid", "startdate", "enddate").distinct()
     older = day_cells(b, "startdate", "enddate", ["bookingid", "roomid"]).select(
         F.col("bookingid").alias("older_id"), "roomid", "day"
     )
@@ -113,8 +113,7 @@ def double_bookings_endpoint(db: Lodging) -> DataFrame:
 
 def renting_overlaps(db: Lodging) -> DataFrame:
     """Pairs of rentings on one room sharing a day, with the shared day count."""
-    r = db.rentings.dropDuplicates(["rentingid"])
-    stays = r.select(F.col("rentingid").alias("id"), "roomid", "startdate", "enddate")
+    stays = db.rentings.select(F.col("rentingid").alias("id"), "roomid", "startdate", "enddate").distinct()
     pairs = overlapping_pairs(stays, stays, same_table=True)
     a = stays.select(F.col("id").alias("l_id"), F.col("startdate").alias("s1"), F.col("enddate").alias("e1"))
     b = stays.select(F.col("id").alias("r_id"), F.col("startdate").alias("s2"), F.col("enddate").alias("e2"))
@@ -126,8 +125,8 @@ def renting_overlaps(db: Lodging) -> DataFrame:
 
 def booking_renting_clashes(db: Lodging) -> DataFrame:
     """Rooms held by a ``Booked`` booking while rented to a different guest."""
-    b = db.bookings.where(F.col("status") == BOOKED).dropDuplicates(["bookingid"])
-    r = db.rentings.dropDuplicates(["rentingid"])
+    b = db.bookings.where(F.col("status") == BOOKED).select("bookingid", "roomid", "customerid", "startdate", "enddate").distinct()
+    r = db.rentings.select("rentingid", "roomid", "customerid", "startdate", "enddate").distinct()
     pairs = overlapping_pairs(
         b.select(F.col("bookingid").alias("id"), "roomid", "startdate", "enddate"),
         r.select(F.col("rentingid").alias("id"), "roomid", "startdate", "enddate"),
@@ -190,7 +189,9 @@ def customer_stay_summary(db: Lodging) -> DataFrame:
         F.min("startdate").alias("b_first"),
         F.max("startdate").alias("b_last"),
     )
-    r = db.rentings.where(F.col("customerid").isNotNull()).dropDuplicates(["rentingid"]).groupBy("customerid").agg(
+    r = db.rentings.where(F.col("customerid").isNotNull()).select(
+        "rentingid", "customerid", "startdate", "enddate"
+    ).distinct().groupBy("customerid").agg(
         F.count(F.lit(1)).alias("rentings"),
         F.sum(positive_nights("startdate", "enddate")).alias("nights"),
         F.min("startdate").alias("r_first"),
@@ -231,9 +232,9 @@ def no_show_bookings(db: Lodging, as_of) -> DataFrame:
     none with the booking's id, and none by the same guest on the same room
     starting within the booking's dates."""
     day = _day(as_of)
-    b = db.bookings.where((F.col("status") == BOOKED) & (F.col("startdate") < F.lit(day))).dropDuplicates(
-        ["bookingid"]
-    )
+    b = db.bookings.where((F.col("status") == BOOKED) & (F.col("startdate") < F.lit(day))).select(
+        "bookingid", "roomid", "customerid", "startdate", "enddate"
+    ).distinct()
     by_id = db.rentings.select(F.col("rentingid").alias("bookingid"))
     r = db.rentings.select(
         F.col("roomid").alias("r_room"), F.col("customerid").alias("r_cust"), F.col("startdate").alias("r_start")
@@ -268,7 +269,9 @@ def top_k_per_group(df: DataFrame, group: str, order: list, k: int, salt_of: str
 def top_rooms_by_booked_nights(db: Lodging, year: int = 2026, k: int = 5) -> DataFrame:
     """Per hotel, the ``k`` rooms with most booked nights falling in ``year``."""
     lo, hi = dt.date(year, 1, 1), dt.date(year, 12, 31)
-    b = db.bookings.where(F.col("status").isin(BOOKED, CHECKED_IN)).dropDuplicates(["bookingid"])
+    b = db.bookings.where(F.col("status").isin(BOOKED, CHECKED_IN)).select(
+        "bookingid", "roomid", "startdate", "enddate"
+    ).distinct()
     end = F.coalesce("enddate", "startdate")
     n = F.datediff(F.least(end, F.lit(hi)), F.greatest("startdate", F.lit(lo))) + 1
     nights = b.groupBy("roomid").agg(F.sum(F.greatest(n, F.lit(0))).cast("bigint").alias("nights"))
@@ -286,7 +289,9 @@ def customer_stay_sessions(db: Lodging) -> DataFrame:
     a start day opens a session when every earlier start day's latest end is
     more than one day before it.
     """
-    r = db.rentings.where(F.col("customerid").isNotNull()).dropDuplicates(["rentingid"])
+    r = db.rentings.where(F.col("customerid").isNotNull()).select(
+        "rentingid", "customerid", "startdate", "enddate"
+    ).distinct()
     days = r.groupBy("customerid", "startdate").agg(
         F.max("enddate").alias("day_end"), F.count(F.lit(1)).alias("n")
     )
