@@ -395,3 +395,12 @@ __all__ = [
     "request_outcome_daily_summary",
     "assign_running_ids",
 ]
+
+
+# DuckDB statement of the bookings after check-in, used by the tests.
+CHECK_IN_BOOKINGS_SQL = """
+SELECT DISTINCT b.bookingid, b.roomid, b.hotelid, b.customerid, b.startdate, b.enddate,
+       CASE WHEN b.bookingid IN (SELECT booking_id FROM renting_requests WHERE booking_id IS NOT NULL)
+            THEN 'CheckedIn' ELSE b.status END AS status
+FROM bookings b
+"""

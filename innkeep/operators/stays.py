@@ -320,6 +320,39 @@ def request_lead_times(requests: DataFrame) -> DataFrame:
     return r.groupBy(monday_of("asked").alias("week"), bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("requests"))
 
 
+def hotel_revpar_by_month(db: Lodging) -> DataFrame:
+    """Per hotel and month with sold nights: available and sold room-nights,
+    revenue at current room prices, average daily rate (revenue per sold
+    night), revenue per available room-night and occupancy.
+
+    A renting sells the nights from its start day up to the day before its
+    end day; each night counts in its own month.  Rentings are matched to
+    rooms on (roomid, hotelid); a non-positive price earns nothing.  Nights
+    are spread into cells, so the work follows the number of nights sold.
+    """
+    rooms = distinct_rooms(db.rooms).select("roomid", "hotelid", "price")
+    sold = db.rentings.select("rentingid", "roomid", "hotelid", "startdate", "enddate").distinct()
+    sold = sold.join(rooms, ["roomid", "hotelid"]).where(F.col("enddate") > F.col("startdate"))
+    nights = sold.select(
+        "hotelid", "price", F.explode(F.sequence("startdate", F.date_sub("enddate", 1))).alias("night")
+    )
+    gain = F.when(F.col("price") > 0, F.col("price")).otherwise(F.lit(0))
+    per_month = nights.groupBy("hotelid", month_start("night").alias("month")).agg(
+        F.count(F.lit(1)).alias("sold_nights"), F.sum(gain).cast("decimal(20,2)").alias("revenue")
+    )
+    sizes = db.rooms.select("roomid", "hotelid").distinct().groupBy("hotelid").agg(F.count(F.lit(1)).alias("rooms"))
+    j = per_month.join(sizes, "hotelid")
+    available = F.col("rooms") * F.dayofmonth(F.last_day("month"))
+    j = j.withColumn("available_nights", available.cast("bigint"))
+    rev = F.col("revenue").cast("double")
+    return j.select(
+        "hotelid", "month", "rooms", "available_nights", "sold_nights", "revenue",
+        (rev / F.col("sold_nights")).alias("adr"),
+        (rev / F.col("available_nights")).alias("revpar"),
+        (F.col("sold_nights") / F.col("available_nights")).alias("occupancy"),
+    )
+
+
 DOUBLE_BOOKINGS_OVERLAP_SQL = """
 WITH b AS (SELECT DISTINCT * FROM bookings WHERE status = 'Booked')
 SELECT x.roomid, x.bookingid AS first_id, y.bookingid AS second_id
@@ -441,3 +474,26 @@ SELECT CAST(date_trunc('week', asked) AS DATE) AS week,
        CAST(count(*) AS BIGINT) AS requests
 FROM r WHERE s IS NOT NULL GROUP BY ALL
 """
+
+HOTEL_REVPAR_BY_MONTH_SQL = """
+WITH rm AS (SELECT DISTINCT roomid, hotelid, price FROM rooms),
+sizes AS (SELECT hotelid, count(DISTINCT roomid) AS rooms FROM rooms GROUP BY hotelid),
+sold AS (
+  SELECT r.hotelid, m.price, unnest(range(r.startdate, r.enddate, INTERVAL 1 DAY)) AS night
+  FROM (SELECT DISTINCT rentingid, roomid, hotelid, startdate, enddate FROM rentings) r
+  JOIN rm m ON r.roomid = m.roomid AND r.hotelid = m.hotelid
+  WHERE r.enddate > r.startdate
+),
+pm AS (
+  SELECT hotelid, CAST(date_trunc('month', night) AS DATE) AS month, count(*) AS sold_nights,
+         CAST(sum(CASE WHEN price > 0 THEN price ELSE 0 END) AS DECIMAL(20,2)) AS revenue
+  FROM sold GROUP BY ALL
+)
+SELECT pm.hotelid, pm.month, CAST(s.rooms AS BIGINT) AS rooms,
+       CAST(s.rooms * day(last_day(pm.month)) AS BIGINT) AS available_nights,
+       CAST(pm.sold_nights AS BIGINT) AS sold_nights, pm.revenue,
+       CAST(pm.revenue AS DOUBLE) / pm.sold_nights AS adr,
+       CAST(pm.revenue AS DOUBLE) / (s.rooms * day(last_day(pm.month))) AS revpar,
+       pm.sold_nights / (s.rooms * day(last_day(pm.month))) AS occupancy
+FROM pm JOIN sizes s ON pm.hotelid = s.hotelid
+"""

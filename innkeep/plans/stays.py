@@ -90,3 +90,7 @@ def cancellation_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.daily_demand_forecast(Lodging(spark, folder), AS_OF)
+
+
+def hotel_revpar_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return stays.hotel_revpar_by_month(Lodging(spark, folder))

@@ -106,3 +106,22 @@ def test_parallel_rounds_path_matches_sequential(spark, tables_root, size):
     assert _as_dict(outcomes) == sequential.admit_bookings(folder)
     outcomes, _, _ = admission.admit_renting_requests(db, db.feed("renting_requests"), fold_limit=1)
     assert _as_dict(outcomes) == sequential.admit_rentings(folder)
+
+
+@pytest.mark.parametrize("size", ["odd"])
+def test_daily_outcome_summary_matches_sequential(spark, tables_root, size):
+    import duckdb
+
+    folder = f"{tables_root}/{size}"
+    got = {(r.day, r.outcome): r.requests for r in jobs.request_outcome_daily_summary(spark, folder).collect()}
+    decided = sequential.admit_bookings(folder)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    days = dict(con.execute(
+        f"SELECT DISTINCT seq, CAST(timezone('UTC', ts) AS DATE) FROM '{folder}/booking_requests.parquet'"
+    ).fetchall())
+    want = {}
+    for seq, (acc, reason, _) in decided.items():
+        key = (days[seq], "accepted" if acc else reason)
+        want[key] = want.get(key, 0) + 1
+    assert got == want
