@@ -143,45 +143,57 @@ def check_foreign_keys(db: Lodging) -> DataFrame:
     return _union(frames).distinct()
 
 
+def _not_null_checks(t: str) -> list[tuple[str, F.Column]]:
+    cols = PRIMARY_KEYS[t] + NOT_NULL_EXTRA.get(t, [])
+    return [(f"not_null:{c}", F.col(c).isNull()) for c in cols]
+
+
+def _domain_checks(t: str, profile: str) -> list[tuple[str, F.Column]]:
+    if t == "rooms":
+        return [("domain:price", F.col("price") <= 0), ("domain:view", ~F.col("view").isin(VIEWS))]
+    if t in ("bookings", "rentings"):
+        return [("domain:status", ~F.col("status").isin(STATUS_DOMAINS[profile][t]))]
+    return []
+
+
+def _length_checks(t: str, profile: str) -> list[tuple[str, F.Column]]:
+    limits = LENGTH_LIMITS[profile].get(t, {})
+    return [(f"length:{c}", F.char_length(F.rtrim(F.col(c))) > n) for c, n in limits.items()]
+
+
 def check_not_null(db: Lodging) -> DataFrame:
     """NULL keys, stay dates and chain names."""
-    frames = []
-    for t in TABLES:
-        cols = PRIMARY_KEYS[t] + NOT_NULL_EXTRA.get(t, [])
-        frames.append(_rule_rows(db.table(t), t, [(f"not_null:{c}", F.col(c).isNull()) for c in cols]))
-    return _union(frames)
+    return _union([_rule_rows(db.table(t), t, _not_null_checks(t)) for t in TABLES])
 
 
 def check_domains(db: Lodging, profile: str = "canonical") -> DataFrame:
     """Out-of-domain prices, views and statuses; NULL passes."""
-    statuses = STATUS_DOMAINS[profile]
-    rooms = _rule_rows(
-        db.rooms,
-        "rooms",
-        [("domain:price", F.col("price") <= 0), ("domain:view", ~F.col("view").isin(VIEWS))],
+    return _union(
+        [_rule_rows(db.table(t), t, _domain_checks(t, profile)) for t in ("rooms", "bookings", "rentings")]
     )
-    frames = [rooms]
-    for t in ("bookings", "rentings"):
-        frames.append(_rule_rows(db.table(t), t, [("domain:status", ~F.col("status").isin(statuses[t]))]))
-    return _union(frames)
 
 
 def check_lengths(db: Lodging, profile: str = "canonical") -> DataFrame:
     """Text longer than its declared limit, counted in characters after
     removing trailing spaces."""
-    frames = []
-    for t, limits in LENGTH_LIMITS[profile].items():
-        checks = [(f"length:{c}", F.char_length(F.rtrim(F.col(c))) > n) for c, n in limits.items()]
-        frames.append(_rule_rows(db.table(t), t, checks))
-    return _union(frames)
+    return _union([_rule_rows(db.table(t), t, _length_checks(t, profile)) for t in LENGTH_LIMITS[profile]])
 
 
 def integrity_audit(db: Lodging) -> DataFrame:
-    """Every violation of the five audits (canonical profile), each once."""
+    """Every violation of the five audits (canonical profile), each once.
+
+    The row-level rules (not-null, domain, length) of a table are evaluated
+    together in one scan of that table.
+    """
     keys = check_keys(db).select(*AUDIT_COLUMNS)
-    return _union(
-        [keys, check_foreign_keys(db), check_not_null(db), check_domains(db), check_lengths(db)]
-    ).distinct()
+    rows = [
+        _rule_rows(
+            db.table(t), t,
+            _not_null_checks(t) + _domain_checks(t, "canonical") + _length_checks(t, "canonical"),
+        )
+        for t in TABLES
+    ]
+    return _union([keys, check_foreign_keys(db), *rows]).distinct()
 
 
 def _deleted(changes: DataFrame, target: str, id_col: str) -> DataFrame:
