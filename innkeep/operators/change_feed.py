@@ -128,13 +128,13 @@ def _resource_rows(db: Lodging, feed: DataFrame, created: DataFrame) -> DataFram
     return out.where(F.col("res").isNotNull()).groupBy("seq", "res").agg(F.max("write").alias("write"))
 
 
-def _ready(undecided: DataFrame, resources: DataFrame) -> DataFrame:
-    """Seqs with no earlier undecided conflicting request."""
+def _blocked(undecided: DataFrame, resources: DataFrame) -> DataFrame:
+    """Undecided seqs that still wait for an earlier conflicting request."""
     live = resources.join(undecided.select("seq"), "seq", "left_semi")
     per = live.groupBy("res").agg(
         F.min("seq").alias("first_any"), F.min(F.when(F.col("write"), F.col("seq"))).alias("first_write")
     )
-    blocked = (
+    return (
         live.join(per, "res")
         .where(
             (F.col("write") & (F.col("first_any") < F.col("seq")))
@@ -143,7 +143,6 @@ def _ready(undecided: DataFrame, resources: DataFrame) -> DataFrame:
         .select("seq")
         .distinct()
     )
-    return undecided.select("seq").join(blocked, "seq", "left_anti")
 
 
 def _state(db: Lodging) -> dict[str, DataFrame]:
@@ -199,11 +198,11 @@ def apply_change_requests(
     state = _state(db)
     outcome_parts = [unsupported]
     while not undecided.isEmpty():
-        ready = cut_lineage(_ready(undecided, resources))
-        batch = cut_lineage(feed.join(ready, "seq", "left_semi"))
+        blocked = cut_lineage(_blocked(undecided, resources))
+        batch = cut_lineage(feed.join(undecided, "seq", "left_semi").join(blocked, "seq", "left_anti"))
         kinds = {(r.target, r.action) for r in batch.select("target", "action").distinct().collect()}
         outcome_parts.append(_apply_round(work.replace(**state), batch, created, state, kinds))
-        undecided = cut_lineage(undecided.join(ready, "seq", "left_anti"))
+        undecided = blocked
     outcomes = functools.reduce(DataFrame.unionByName, outcome_parts)
     return outcomes, db.replace(**state)
 

@@ -17,7 +17,8 @@ a time in seq order" semantics has closed forms that run in parallel:
   :mod:`innkeep.operators.ordering`.
 
 Patches are folded per key with ``max(struct(seq, value))`` aggregates, one
-shuffle per table.
+shuffle per table.  The judged requests of each job are materialised once,
+since both the outcomes and the rewritten table are derived from them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from innkeep.operators.activity import active_hotels, manager_ids, renting_staff, stay_keys
 from innkeep.operators.ordering import assign_running_ids
+from innkeep.session import cut_lineage
 from innkeep.sources.tables import Lodging
 
 MISSING_FIELD = "missing_field"
@@ -130,7 +132,7 @@ def create_customers(db: Lodging, changes: DataFrame, as_of):
         (F.col("_missing"), MISSING_FIELD),
         (F.col("customerid").isNull() | F.col("_auto_clash").isNotNull(), DUPLICATE_ID),
     )
-    j = j.withColumn("reason", reason)
+    j = cut_lineage(j.withColumn("reason", reason))
     outcomes = j.select(
         "seq",
         F.col("reason").isNull().alias("accepted"),
@@ -161,7 +163,7 @@ def update_customers(db: Lodging, changes: DataFrame):
     reason = _first_reason(
         (missing, MISSING_FIELD), (~F.col("_stored"), "customer_not_found"), (F.col("_active"), HAS_ACTIVITY)
     )
-    checked = req.withColumn("reason", reason)
+    checked = cut_lineage(req.withColumn("reason", reason))
     outcomes = checked.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
     accepted = checked.where(F.col("reason").isNull()).select(
         "seq", F.col("customer_id").alias("_key"),
@@ -186,7 +188,7 @@ def delete_customers(db: Lodging, changes: DataFrame):
         (~F.col("_stored") | (~F.col("_active") & ~F.col("_first")), "customer_not_found"),
         (F.col("_active"), HAS_ACTIVITY),
     )
-    checked = req.withColumn("reason", reason)
+    checked = cut_lineage(req.withColumn("reason", reason))
     gone = checked.where(F.col("reason").isNull()).select(F.col("customer_id").alias("customerid"))
     return (
         checked.select("seq", F.col("reason").isNull().alias("accepted"), "reason"),
@@ -247,7 +249,7 @@ def update_hotels(db: Lodging, changes: DataFrame):
     req = req.join(claims, "managerid", "left")
     lost = F.col("managerid").isNotNull() & (F.col("_claimer") != F.col("hotel_id"))
     reason = F.coalesce(F.col("_base"), F.when(lost, F.lit(MANAGER_TAKEN)))
-    checked = req.withColumn("reason", reason)
+    checked = cut_lineage(req.withColumn("reason", reason))
     outcomes = checked.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
     accepted = checked.where(F.col("reason").isNull() & h.isNotNull()).select(
         "seq", F.col("hotel_id").alias("_key"), *[F.col(f"hotel.{src}").alias(src) for src in HOTEL_FIELDS.values()]
@@ -271,7 +273,7 @@ def delete_hotels(db: Lodging, changes: DataFrame):
         (F.col("_active"), HAS_ACTIVITY),
         (F.col("_staffed"), HAS_EMPLOYEES),
     )
-    checked = req.withColumn("reason", reason)
+    checked = cut_lineage(req.withColumn("reason", reason))
     gone = checked.where(F.col("reason").isNull()).select(F.col("hotel_id").alias("hotelid"))
     return (
         checked.select("seq", F.col("reason").isNull().alias("accepted"), "reason"),
@@ -309,7 +311,7 @@ def update_rooms(db: Lodging, changes: DataFrame):
         (moving & ~F.col("_hotel_ok"), "hotel_not_found"),
         (moving & F.col("_active"), HAS_ACTIVITY),
     )
-    checked = req.withColumn("reason", reason)
+    checked = cut_lineage(req.withColumn("reason", reason))
     outcomes = checked.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
     accepted = checked.where(F.col("reason").isNull() & F.col("room").isNotNull()).select(
         "seq", F.col("room_id").alias("_key"), *[F.col(f"room.{src}").alias(src) for src in ROOM_FIELDS.values()]
@@ -328,7 +330,7 @@ def delete_rooms(db: Lodging, changes: DataFrame):
         (~F.col("_stored") | (~F.col("_active") & ~F.col("_first")), "room_not_found"),
         (F.col("_active"), HAS_ACTIVITY),
     )
-    checked = req.withColumn("reason", reason)
+    checked = cut_lineage(req.withColumn("reason", reason))
     gone = checked.where(F.col("reason").isNull()).select(F.col("room_id").alias("roomid"))
     return (
         checked.select("seq", F.col("reason").isNull().alias("accepted"), "reason"),
@@ -368,7 +370,7 @@ def update_employees(db: Lodging, changes: DataFrame):
         (moving & F.col("_manager"), IS_MANAGER),
         (moving & F.col("_active"), HAS_ACTIVITY),
     )
-    checked = req.withColumn("reason", reason)
+    checked = cut_lineage(req.withColumn("reason", reason))
     outcomes = checked.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
     accepted = checked.where(F.col("reason").isNull() & F.col("employee").isNotNull()).select(
         "seq", F.col("employee_id").alias("_key"),
@@ -392,7 +394,7 @@ def delete_employees(db: Lodging, changes: DataFrame):
         (F.col("_manager"), IS_MANAGER),
         (F.col("_active"), HAS_ACTIVITY),
     )
-    checked = req.withColumn("reason", reason)
+    checked = cut_lineage(req.withColumn("reason", reason))
     gone = checked.where(F.col("reason").isNull()).select(F.col("employee_id").alias("employeeid"))
     return (
         checked.select("seq", F.col("reason").isNull().alias("accepted"), "reason"),
