@@ -50,7 +50,7 @@ def stream_dedup_booking_requests(spark: SparkSession, folder: str) -> DataFrame
 def stream_hourly_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_folder(spark, "stream-hourly")
     counts = windows.hourly_counts(read_feed_stream(spark, folder, "booking_requests"))
-    windows.start_updates(counts, f"{root}/updates", f"{root}/_checkpoint").awaitTermination()
+    windows.start_updates(counts, root, f"{root}/_checkpoint", finished_key="window_start").awaitTermination()
     return windows.latest_rows(
         spark, f"{root}/updates", ["window_start"], "window_start timestamp, requests bigint, guest_requests bigint"
     )
@@ -60,7 +60,7 @@ def stream_room_demand(spark: SparkSession, folder: str) -> DataFrame:
     db = Lodging(spark, folder)
     root = fresh_folder(spark, "stream-demand")
     demand = windows.room_demand(read_feed_stream(spark, folder, "booking_requests"), db.rooms)
-    windows.start_updates(demand, f"{root}/updates", f"{root}/_checkpoint").awaitTermination()
+    windows.start_updates(demand, root, f"{root}/_checkpoint").awaitTermination()
     return windows.latest_rows(
         spark, f"{root}/updates", ["hotelid", "day"], "hotelid bigint, day date, requests bigint, valid bigint"
     )

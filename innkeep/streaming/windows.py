@@ -9,7 +9,9 @@ Windowed counts are emitted in update mode through ``foreachBatch``: every
 micro-batch overwrites its own ``batch=<id>`` folder with the windows it
 changed, and the current value of a window is its row from the latest
 batch.  Replaying a batch rewrites the same folder, so counts are neither
-lost nor doubled across restarts.
+lost nor doubled across restarts.  Windows that can no longer change are also
+appended once to a ``finished`` folder for consumers that only want final
+counts.
 """
 
 from __future__ import annotations
@@ -65,11 +67,33 @@ def room_demand(requests: DataFrame, rooms: DataFrame) -> DataFrame:
     ).select("hotelid", F.to_date(F.col("window.start")).alias("day"), "requests", "valid")
 
 
-def start_updates(counts: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """Run a streaming aggregation, writing each batch's changed rows."""
+def start_updates(counts: DataFrame, root: str, checkpoint: str, finished_key: str | None = None) -> StreamingQuery:
+    """Run a streaming aggregation, writing each batch's changed rows to
+    ``root/updates/batch=<id>``.
+
+    With ``finished_key`` (a window start column) every batch also appends,
+    to ``root/finished/batch=<id>``, the windows that became final in it:
+    those ending before the latest window start seen minus the lateness
+    bound.  That bound is at or below Spark's own watermark, so no later row
+    can change them, and each window is appended exactly once.
+    """
+    spark = counts.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, batch_id)
+        write_batch(batch, f"{root}/updates", batch_id)
+        if finished_key is None:
+            return
+        seen = spark.read.parquet(f"{root}/updates").where(F.col("batch") <= batch_id)
+        horizon = seen.agg(F.max(finished_key).alias("m")).select(
+            (F.col("m") - F.expr(f"INTERVAL {LATENESS}")).alias("h")
+        )
+        w = Window.partitionBy(finished_key).orderBy(F.col("batch").desc())
+        latest = seen.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+        final = latest.join(horizon, latest[finished_key] + F.expr("INTERVAL 1 HOUR") <= horizon["h"]).drop("h")
+        if path_exists(spark, f"{root}/finished"):
+            done = spark.read.parquet(f"{root}/finished").where(F.col("batch") < batch_id).select(finished_key)
+            final = final.join(done, finished_key, "left_anti")
+        write_batch(final.drop("batch"), f"{root}/finished", batch_id)
 
     return (
         counts.writeStream.outputMode("update")

@@ -106,3 +106,19 @@ def test_room_demand_and_dedup(spark, tables_root):
     assert_same(spark_rows(stream_room_demand(spark, folder)), duck_rows(duck(folder), ROOM_DEMAND_SQL), label="demand")
     deduped = stream_dedup_booking_requests(spark, folder)
     assert_same(spark_rows(deduped), duck_rows(duck(folder), "SELECT DISTINCT * FROM booking_requests"), label="dedup")
+
+
+def test_finished_hourly_windows_are_final_and_appended_once(spark, tables_root, tmp_path):
+    folder = f"{tables_root}/sf0.001"
+    landing = str(tmp_path / "landing")
+    feed = Landing(folder, landing, "booking_requests", 4)
+    root, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i in range(4):
+        feed.deliver(i)
+    counts = windows.hourly_counts(read_feed_stream(spark, landing, "booking_requests", 1))
+    windows.start_updates(counts, root, ckpt, finished_key="window_start").awaitTermination()
+    finished = spark.read.parquet(f"{root}/finished").drop("batch")
+    rows = spark_rows(finished)
+    assert len(rows) == len({r[0] for r in rows})
+    whole = {r[0]: r for r in duck_rows(duck(folder), windows.STREAM_HOURLY_REQUEST_COUNTS_SQL)}
+    assert rows and all(whole[r[0]] == r for r in rows)
