@@ -145,7 +145,9 @@ def first_come(cands: DataFrame, fold_limit: int = FOLD_LIMIT) -> DataFrame:
     """
     cands = cands.select("seq", "unit", "s", "e", "eligible")
     sizes = cands.groupBy("unit").agg(F.count(F.lit(1)).alias("_n"))
-    busy = sizes.where(F.col("_n") > fold_limit).select("unit")
+    busy = cut_lineage(sizes.where(F.col("_n") > fold_limit).select("unit"))
+    if busy.isEmpty():
+        return _fold_small(cands)
     small = cands.join(busy, "unit", "left_anti")
     large = cut_lineage(cands.join(busy, "unit", "left_semi"))
     return _fold_small(small).unionByName(_rounds(large))
@@ -173,7 +175,10 @@ def _decide(checked: DataFrame, stays: DataFrame, eligible: F.Column, fold_limit
     that may be accepted when free.  The checked requests are materialised
     once, so the checks are not recomputed for each later use.
     """
-    checked = checked.withColumn("_eligible", eligible)
+    # Materialised so the parsed dates are computed once: otherwise the
+    # optimiser inlines the parsing into the range condition of the join
+    # below and re-parses the strings for every candidate stay.
+    checked = cut_lineage(checked.withColumn("_eligible", eligible))
     ok = checked.where(F.col("pre_reason").isNull())
     blocked = _stored_clash(ok, stays).withColumn("stored_clash", F.lit(True))
     marked = cut_lineage(checked.join(blocked, "seq", "left"))

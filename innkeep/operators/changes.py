@@ -60,12 +60,6 @@ def _first_reason(*pairs) -> F.Column:
     return out
 
 
-def _outcomes(df: DataFrame, reason: F.Column, *extra: str) -> DataFrame:
-    return df.withColumn("reason", reason).select(
-        "seq", F.col("reason").isNull().alias("accepted"), "reason", *extra
-    )
-
-
 def _first_pass(df: DataFrame, key: str, passed: F.Column) -> DataFrame:
     """Flag ``_first``: the lowest-seq request on ``key`` among those passing."""
     firsts = df.where(passed).groupBy(key).agg(F.min("seq").alias("_first_seq"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions import parse_day
 from innkeep.schema import BOOKED
+from innkeep.session import cut_lineage
 from innkeep.sources.tables import Lodging
 
 BAD_DATE = "bad_date"
@@ -77,7 +78,9 @@ def clash(start: F.Column, end: F.Column, s: F.Column, e: F.Column) -> F.Column:
 
 def _conflicts(requests: DataFrame, stays: DataFrame, id_col: str) -> DataFrame:
     req = with_days(requests).where(F.col("start_day").isNotNull() & F.col("end_day").isNotNull())
-    req = req.select("seq", "room_id", "start_day", "end_day")
+    # Materialised so the dates are parsed once per request rather than once
+    # per candidate stay inside the join's range condition.
+    req = cut_lineage(req.select("seq", "room_id", "start_day", "end_day"))
     st = stays.select(F.col("roomid").alias("s_roomid"), F.col(id_col).alias("stay_id"), "startdate", "enddate")
     cond = (F.col("room_id") == F.col("s_roomid")) & clash(
         F.col("startdate"), F.col("enddate"), F.col("start_day"), F.col("end_day")
