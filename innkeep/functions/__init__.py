@@ -53,6 +53,19 @@ def contains_pattern(arg: str | Column) -> Column:
     return F.concat(F.lit("%"), a, F.lit("%"))
 
 
+def contains_text(value: str | Column, arg: str | Column) -> Column:
+    """Case-insensitive "value contains arg", where ``%`` and ``_`` in ``arg``
+    match any run of characters and any one character.
+
+    Arguments without wildcards use a plain substring test on lower-case
+    text; only arguments with wildcards are matched as ILIKE patterns, which
+    saves compiling a pattern per row when the argument varies by row.
+    """
+    v, a = col_(value), col_(arg)
+    plain = F.instr(F.lower(v), F.lower(a)) > 0
+    return F.when(a.contains("%") | a.contains("_"), F.ilike(v, contains_pattern(a))).otherwise(plain)
+
+
 def utc_day(ts: str | Column) -> Column:
     """The UTC calendar day of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(col_(ts)) / F.lit(86400)).cast("int"))
