@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 
 from innkeep.operators import changes
 from innkeep.schema import TABLE_DDL
-from innkeep.session import cut_lineage
+from innkeep.session import cut_lineage, cut_lineage_all
 from innkeep.sources.tables import Lodging, conform
 
 KINDS = [
@@ -52,6 +52,7 @@ KINDS = [
     ("employee", "update"), ("employee", "delete"),
 ]
 UNSUPPORTED = "unsupported"
+STATE_TABLES = ("customers", "hotels", "rooms", "employees")
 OUTCOME_DDL = "seq bigint, target string, action string, accepted boolean, reason string, id bigint"
 
 
@@ -145,15 +146,10 @@ def _blocked(undecided: DataFrame, resources: DataFrame) -> DataFrame:
     )
 
 
-def _state(db: Lodging) -> dict[str, DataFrame]:
-    return {t: cut_lineage(conform(db.table(t), TABLE_DDL[t])) for t in ("customers", "hotels", "rooms", "employees")}
-
-
-def _activity_keys(db: Lodging) -> Lodging:
+def _activity_keys(db: Lodging) -> dict[str, DataFrame]:
     """The guards only ask whether a customer, room or employee ever stayed or
-    handled a stay, which no change request alters.  Those key sets are
-    materialised once, in the shape of the stay tables, so no round scans the
-    stays again."""
+    handled a stay, which no change request alters.  Those key sets are built
+    once, in the shape of the stay tables, so no round scans the stays again."""
 
     def keys(df: DataFrame, cols: list[str]) -> DataFrame:
         parts = [
@@ -161,12 +157,12 @@ def _activity_keys(db: Lodging) -> Lodging:
             .where(F.col(k).isNotNull())
             for k in cols
         ]
-        return cut_lineage(functools.reduce(DataFrame.unionByName, parts).distinct())
+        return functools.reduce(DataFrame.unionByName, parts).distinct()
 
-    return db.replace(
-        bookings=keys(db.bookings, ["customerid", "roomid"]),
-        rentings=keys(db.rentings, ["customerid", "roomid", "employeeid"]),
-    )
+    return {
+        "bookings": keys(db.bookings, ["customerid", "roomid"]),
+        "rentings": keys(db.rentings, ["customerid", "roomid", "employeeid"]),
+    }
 
 
 def apply_change_requests(
@@ -192,10 +188,15 @@ def apply_change_requests(
         "seq", "target", "action", F.lit(False).alias("accepted"), F.lit(UNSUPPORTED).alias("reason"),
         F.coalesce("customer_id", "hotel_id", "room_id", "employee_id").alias("id"),
     )
-    resources = cut_lineage(_resource_rows(db, feed.where(supported), created.where("accepted")))
-    undecided = cut_lineage(feed.where(supported).select("seq"))
-    work = _activity_keys(db)
-    state = _state(db)
+    setup = cut_lineage_all({
+        "resources": _resource_rows(db, feed.where(supported), created.where("accepted")),
+        "undecided": feed.where(supported).select("seq"),
+        **_activity_keys(db),
+        **{t: conform(db.table(t), TABLE_DDL[t]) for t in STATE_TABLES},
+    })
+    resources, undecided = setup["resources"], setup["undecided"]
+    work = db.replace(bookings=setup["bookings"], rentings=setup["rentings"])
+    state = {t: setup[t] for t in STATE_TABLES}
     outcome_parts = [unsupported]
     while not undecided.isEmpty():
         blocked = cut_lineage(_blocked(undecided, resources))
@@ -275,6 +276,7 @@ def _apply_round(db: Lodging, batch: DataFrame, created: DataFrame, state: dict,
         outs.append(tag(o, "employee", "delete", "employee_id"))
         changed["employees"] = employees
 
-    result = cut_lineage(functools.reduce(DataFrame.unionByName, outs))
-    state.update({k: cut_lineage(v) for k, v in changed.items()})
+    done = cut_lineage_all({"_outcomes": functools.reduce(DataFrame.unionByName, outs), **changed})
+    result = done.pop("_outcomes")
+    state.update(done)
     return result

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,3 +65,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and return a DataFrame with a short plan."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cut_lineage_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """:func:`cut_lineage` for independent DataFrames, submitted as concurrent
+    Spark jobs so small jobs share the cluster instead of queueing."""
+    if len(frames) <= 1:
+        return {k: cut_lineage(v) for k, v in frames.items()}
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {k: pool.submit(cut_lineage, v) for k, v in frames.items()}
+        return {k: f.result() for k, f in futures.items()}
