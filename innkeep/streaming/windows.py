@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from innkeep.functions import parse_day
+from innkeep.functions import parse_day, utc_day
 from innkeep.operators.requests import room_hotels
 from innkeep.streaming.feeds import path_exists, write_batch
 
@@ -64,7 +64,7 @@ def room_demand(requests: DataFrame, rooms: DataFrame) -> DataFrame:
     valid = s.isNotNull() & e.isNotNull() & (e > s)
     return d.groupBy("hotelid", F.window("ts", "1 day")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(valid).alias("valid")
-    ).select("hotelid", F.to_date(F.col("window.start")).alias("day"), "requests", "valid")
+    ).select("hotelid", utc_day(F.col("window.start")).alias("day"), "requests", "valid")
 
 
 def start_updates(counts: DataFrame, root: str, checkpoint: str, finished_key: str | None = None) -> StreamingQuery:

@@ -122,3 +122,21 @@ def test_finished_hourly_windows_are_final_and_appended_once(spark, tables_root,
     assert len(rows) == len({r[0] for r in rows})
     whole = {r[0]: r for r in duck_rows(duck(folder), windows.STREAM_HOURLY_REQUEST_COUNTS_SQL)}
     assert rows and all(whole[r[0]] == r for r in rows)
+
+
+def test_days_are_utc_whatever_the_session_time_zone(spark, tables_root):
+    from innkeep.operators.stays import REQUEST_LEAD_TIMES_SQL
+    from innkeep.plans import stays as stay_jobs
+    from innkeep.plans.streams import stream_room_demand
+    from innkeep.streaming.windows import ROOM_DEMAND_SQL
+
+    folder = f"{tables_root}/sf0.001"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        demand = spark_rows(stream_room_demand(spark, folder))
+        lead = spark_rows(stay_jobs.request_lead_times(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same(demand, duck_rows(duck(folder), ROOM_DEMAND_SQL), label="demand")
+    assert_same(lead, duck_rows(duck(folder), REQUEST_LEAD_TIMES_SQL), label="lead")
