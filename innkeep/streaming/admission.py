@@ -53,7 +53,16 @@ class StreamOutput:
 
 
 def _unseen(spark: SparkSession, batch: DataFrame, out: StreamOutput, batch_id: int, schema: str) -> DataFrame:
-    seen = earlier_batches(spark, out.outcomes, batch_id, schema).select("seq")
+    """The batch without requests an earlier batch decided.
+
+    Only earlier outcomes inside the batch's seq range can match, so the
+    lookup filters on that range (two numbers read from the batch), which
+    lets Parquet statistics skip the files of unrelated batches.
+    """
+    lo, hi = batch.agg(F.min("seq"), F.max("seq")).first()
+    if lo is None:
+        return batch
+    seen = earlier_batches(spark, out.outcomes, batch_id, schema).where(F.col("seq").between(lo, hi)).select("seq")
     return batch.join(seen, "seq", "left_anti")
 
 
