@@ -37,6 +37,13 @@ def change_rows(spark, rows):
     return spark.createDataFrame(full, FEED_DDL["change_requests"])
 
 
+def test_iso_day_is_the_utc_calendar_day(spark):
+    from innkeep.functions import iso_day
+
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 23, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
+    assert df.select(iso_day("t")).first()[0] == "2026-03-01"
+
+
 def test_parse_day(spark):
     df = spark.createDataFrame([("2025-1-5",), ("2025-02-30",), ("2025-01-05x",), (" 2025-01-05",), (None,)], "s string")
     got = [r[0] for r in df.select(parse_day("s")).collect()]
