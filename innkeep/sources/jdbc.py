@@ -20,7 +20,7 @@ from innkeep.sources.tables import Lodging, conform
 def key_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict) -> tuple[int, int]:
     q = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, q, properties=properties).first()
-    lo, hi = row["LO"] if "LO" in row else row["lo"], row["HI"] if "HI" in row else row["hi"]
+    lo, hi = row[0], row[1]
     return int(lo or 0), int(hi or 0)
 
 
