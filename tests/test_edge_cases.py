@@ -162,3 +162,26 @@ def test_zero_max_price_is_no_filter(spark):
     db = Lodging(spark, None, rooms=rooms, hotels=hotels, hotelchains=chains)
     assert search.available_rooms(db, "2026-08-01", "2026-08-14", max_price=0).count() == 1
     assert search.available_rooms(db, "2026-08-01", "2026-08-14", max_price=100).count() == 0
+
+
+FILTER_SETS = [
+    dict(capacity=2),
+    dict(area="st", hotel_chain="a"),
+    dict(area="%a_e%", max_price=250.0),
+    dict(view="sea", capacity=3, hotel_category=15),
+    dict(hotel_chain="o", view="mountain", max_price=180.5),
+]
+
+
+@pytest.mark.parametrize("filters", FILTER_SETS)
+def test_single_search_filters_match_batch(spark, tables_root, filters):
+    from innkeep.schema import FEED_DDL
+
+    db = Lodging(spark, f"{tables_root}/odd")
+    row = dict(seq=1, ts=dt.datetime(2026, 1, 1), start_date="2026-8-1", end_date="2026-08-14", capacity=None,
+               area=None, hotel_chain=None, max_price=None, view=None, hotel_category=None)
+    row.update(filters)
+    searches = spark.createDataFrame([tuple(row.values())], FEED_DDL["search_requests"])
+    batch = {(r.roomid, r.hotelid) for r in search.available_rooms_batch(db, searches).collect()}
+    single = {(r.roomid, r.hotelid) for r in search.available_rooms(db, "2026-08-01", "2026-08-14", **filters).collect()}
+    assert single == batch
