@@ -185,3 +185,24 @@ def test_single_search_filters_match_batch(spark, tables_root, filters):
     batch = {(r.roomid, r.hotelid) for r in search.available_rooms_batch(db, searches).collect()}
     single = {(r.roomid, r.hotelid) for r in search.available_rooms(db, "2026-08-01", "2026-08-14", **filters).collect()}
     assert single == batch
+
+
+def test_nightly_report_counts(spark):
+    as_of = D(2026, 7, 1)
+    bookings = table(spark, "bookings", [
+        (1, 1, 10, 7, as_of, D(2026, 7, 3), "Booked"),
+        (2, 1, 10, 7, as_of, D(2026, 7, 3), "Cancelled"),
+        (3, 1, 10, 7, D(2026, 7, 2), D(2026, 7, 3), "Booked"),
+        (4, 1, 10, 7, as_of, D(2026, 7, 2), "Booked"),
+    ])
+    rentings = table(spark, "rentings", [
+        (4, 1, 10, 7, None, D(2026, 6, 1), D(2026, 6, 3), "CheckedIn"),
+        (5, 1, 10, 7, None, D(2026, 6, 1), D(2026, 6, 3), "CheckedOut"),
+        (6, 1, 10, 7, None, D(2026, 6, 28), as_of, "CheckedIn"),
+    ])
+    rooms = table(spark, "rooms", [(1, 10, None, "sea", [], [], True, 2, None)])
+    db = Lodging(spark, None, bookings=bookings, rentings=rentings, rooms=rooms)
+    new, report = lifecycle.nightly_lifecycle(db, as_of)
+    assert tuple(report.first()) == (1, 1)
+    got = {r.rentingid: (r.status, r.hotelid) for r in new.collect()}
+    assert got == {1: ("CheckedIn", 10), 4: ("CheckedOut", 10), 5: ("CheckedOut", 10), 6: ("CheckedIn", 10)}
