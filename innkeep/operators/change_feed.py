@@ -166,14 +166,18 @@ def _activity_keys(db: Lodging) -> dict[str, DataFrame]:
 
 
 def apply_change_requests(
-    db: Lodging, feed: DataFrame, as_of, used_ids: DataFrame | None = None
+    db: Lodging, feed: DataFrame, as_of, used_ids: DataFrame | None = None, overlay_min_rows: int | None = None
 ) -> tuple[DataFrame, Lodging]:
     """Apply the change feed in seq order; returns ``(outcomes, new_db)``.
 
     ``used_ids`` (one column ``customerid``) lists every customer id ever
     given out when that differs from the stored customers, as when a stream
     applies the feed batch by batch; it defaults to the stored customers.
+    Tables with at least ``overlay_min_rows`` rows are carried between
+    rounds as an overlay of touched keys; smaller ones are rewritten.
     """
+    if overlay_min_rows is None:
+        overlay_min_rows = OVERLAY_MIN_ROWS
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     feed = cut_lineage(feed)
     id_db = db if used_ids is None else db.replace(customers=used_ids)
@@ -196,23 +200,98 @@ def apply_change_requests(
     })
     resources, undecided = setup["resources"], setup["undecided"]
     work = db.replace(bookings=setup["bookings"], rentings=setup["rentings"])
-    state = {t: setup[t] for t in STATE_TABLES}
+    counts = functools.reduce(
+        DataFrame.unionByName,
+        [setup[t].agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n") for t in STATE_TABLES],
+    )
+    large = {r.t for r in counts.collect() if r.n >= overlay_min_rows}
+    overlay = _Overlay({t: setup[t] for t in STATE_TABLES}, large)
     outcome_parts = [unsupported]
     while not undecided.isEmpty():
         blocked = cut_lineage(_blocked(undecided, resources))
         batch = cut_lineage(feed.join(undecided, "seq", "left_semi").join(blocked, "seq", "left_anti"))
         kinds = {(r.target, r.action) for r in batch.select("target", "action").distinct().collect()}
-        outcome_parts.append(_apply_round(work.replace(**state), batch, created, state, kinds))
+        current = overlay.tables()
+        result, changed = _apply_round(work.replace(**current), batch, created, kinds)
+        outcome_parts.append(result)
+        overlay.advance(changed, _touched_keys(batch, created, current["rooms"]))
         undecided = blocked
     outcomes = functools.reduce(DataFrame.unionByName, outcome_parts)
-    return outcomes, db.replace(**state)
+    return outcomes, db.replace(**cut_lineage_all(overlay.tables()))
+
+
+# Key column of each table the change feed rewrites.
+STATE_KEYS = {"customers": "customerid", "hotels": "hotelid", "rooms": "roomid", "employees": "employeeid"}
+# Tables with at least this many rows are carried between rounds as an
+# overlay instead of being rewritten each round.
+OVERLAY_MIN_ROWS = 5_000_000
+
+
+class _Overlay:
+    """The tables as changed so far.
+
+    A large table is kept as its stored rows for untouched keys plus the
+    current rows of every key a round has touched, so rounds materialise
+    only data that grows with the number of requests.  A small table is
+    simply rewritten each round, which is cheaper than carrying an overlay.
+    """
+
+    def __init__(self, base: dict[str, DataFrame], large: set[str]):
+        self.base = dict(base)
+        self.large = large
+        spark = next(iter(base.values())).sparkSession
+        self.keys = {t: spark.createDataFrame([], f"{k} bigint") for t, k in STATE_KEYS.items()}
+        self.rows = {t: df.where(F.lit(False)) for t, df in base.items()}
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {
+            t: self.base[t].join(self.keys[t], STATE_KEYS[t], "left_anti").unionByName(self.rows[t])
+            if t in self.large
+            else self.base[t]
+            for t in self.base
+        }
+
+    def advance(self, changed: dict[str, DataFrame], touched: dict[str, DataFrame]) -> None:
+        """Fold a round's rewritten tables in: only rows of touched keys are kept."""
+        fresh = {}
+        for t, table in changed.items():
+            if t not in self.large:
+                fresh[f"{t}:base"] = table
+                continue
+            k = STATE_KEYS[t]
+            keys = self.keys[t].unionByName(touched[t].select(k)).where(F.col(k).isNotNull()).distinct()
+            fresh[f"{t}:keys"] = keys
+            fresh[f"{t}:rows"] = table.join(keys, k, "left_semi")
+        done = cut_lineage_all(fresh)
+        for t in changed:
+            if t in self.large:
+                self.keys[t], self.rows[t] = done[f"{t}:keys"], done[f"{t}:rows"]
+            else:
+                self.base[t] = done[f"{t}:base"]
+
+
+def _touched_keys(batch: DataFrame, created: DataFrame, rooms: DataFrame) -> dict[str, DataFrame]:
+    """Keys whose rows a round may have changed, per table."""
+    def ids(target, col, alias):
+        return batch.where(F.col("target") == target).select(F.col(col).alias(alias))
+
+    made = created.join(batch.select("seq"), "seq").where("accepted").select("customerid")
+    gone_hotels = batch.where(_kind("hotel", "delete")).select(F.col("hotel_id").alias("hotelid"))
+    cascaded = rooms.join(gone_hotels, "hotelid", "left_semi").select("roomid")
+    return {
+        "customers": ids("customer", "customer_id", "customerid").unionByName(made),
+        "hotels": ids("hotel", "hotel_id", "hotelid"),
+        "rooms": ids("room", "room_id", "roomid").unionByName(cascaded),
+        "employees": ids("employee", "employee_id", "employeeid"),
+    }
 
 
-def _apply_round(db: Lodging, batch: DataFrame, created: DataFrame, state: dict, kinds: set) -> DataFrame:
-    """Judge one round of independent requests and update ``state`` in place.
+def _apply_round(db: Lodging, batch: DataFrame, created: DataFrame, kinds: set):
+    """Judge one round of independent requests.
 
-    Only the kinds present in the round are evaluated, and only the tables
-    they change are rewritten and checkpointed.
+    Returns ``(outcomes, changed)``: the materialised outcomes and, for each
+    table the round changes, its new contents as a plan over the current
+    tables.  Only the kinds present in the round are evaluated.
     """
     outs = []
     changed = {}
@@ -276,7 +355,4 @@ def _apply_round(db: Lodging, batch: DataFrame, created: DataFrame, state: dict,
         outs.append(tag(o, "employee", "delete", "employee_id"))
         changed["employees"] = employees
 
-    done = cut_lineage_all({"_outcomes": functools.reduce(DataFrame.unionByName, outs), **changed})
-    result = done.pop("_outcomes")
-    state.update(done)
-    return result
+    return cut_lineage(functools.reduce(DataFrame.unionByName, outs)), changed

@@ -12,11 +12,15 @@ from innkeep.sources.tables import Lodging
 from tests import sequential
 
 
-@pytest.mark.parametrize("size", ["sf0.001", "odd"])
-def test_change_feed_matches_sequential(spark, tables_root, size):
+@pytest.mark.parametrize("size,overlay_min_rows", [("sf0.001", None), ("odd", None), ("sf0.001", 0)])
+def test_change_feed_matches_sequential(spark, tables_root, size, overlay_min_rows):
+    """Rewritten tables at these sizes; with a threshold of 0 every table is
+    carried as an overlay of touched keys instead."""
     folder = f"{tables_root}/{size}"
     db = Lodging(spark, folder)
-    outcomes, new_db = change_feed.apply_change_requests(db, db.feed("change_requests"), dt.date(2026, 7, 1))
+    outcomes, new_db = change_feed.apply_change_requests(
+        db, db.feed("change_requests"), dt.date(2026, 7, 1), overlay_min_rows=overlay_min_rows
+    )
     want, customers, hotels, room_rows, employees = sequential.apply_change_feed(folder)
     got = {r.seq: (r.target, r.action, r.accepted, r.reason, r.id) for r in outcomes.collect()}
     assert got == want
