@@ -137,7 +137,7 @@ def placements(docs: DataFrame, seed: int = 1, shard_words: int = SHARD_WORDS) -
     ranks = F.sequence(F.col("_upto") - F.col("blocks") + 1, F.col("_upto"))
     slots = drawn.select("source_no", "shard", F.explode(ranks).alias("_rank"))
     placed = (
-        passes.join(slots, ["source_no", "_rank"])
+        passes.join(slots.hint("merge"), ["source_no", "_rank"])  # its size is not known beforehand
         .groupBy("source_no", "_block")
         .agg(F.sort_array(F.collect_list(F.struct("_pass", "shard"))).alias("_at"))
     )
