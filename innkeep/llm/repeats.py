@@ -32,7 +32,7 @@ from innkeep.llm.words import mixed, spaced, words_of
 
 #: Words of an edge, and of the sequences its anchor is chosen from.
 LENGTH = 13
-ANCHOR = 5
+ANCHOR = 3
 #: Bytes kept of an edge's hash; with the anchor's 8 they identify the edge.
 HASH_BYTES = 6
 
@@ -136,7 +136,8 @@ def passages(edges: DataFrame) -> DataFrame:
     line = Window.partitionBy("doc_id", "first_doc", "_shift").orderBy("start")
     new = F.coalesce(F.col("start") > F.lag(F.col("start") + F.col("n_edges")).over(line), F.lit(True))
     return (
-        edges.withColumn("_shift", shift)
+        edges.repartition("doc_id")  # serves every step from here to the join with the texts
+        .withColumn("_shift", shift)
         .withColumn("_new", new.cast("int"))
         .withColumn("_path", F.sum("_new").over(line))
         .groupBy("doc_id", "first_doc", "_shift", "_path")
