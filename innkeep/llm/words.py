@@ -36,9 +36,11 @@ def spaced() -> np.ndarray:
     return table
 
 
-def lettered() -> np.ndarray:
-    """Byte table of words made of letters only (any byte beyond ASCII counts)."""
+def lettered(digits: bool = False) -> np.ndarray:
+    """Byte table of words made of letters only (any byte beyond ASCII counts),
+    or of letters and digits."""
     table = np.zeros(256, bool)
+    table[ord("0") : ord("9") + 1] = digits
     table[ord("a") : ord("z") + 1] = table[ord("A") : ord("Z") + 1] = table[128:] = True
     return table
 
@@ -55,6 +57,14 @@ class Words:
     data: np.ndarray
     first_row: int
     n_rows: int
+    sums: np.ndarray
+
+    def beginnings(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the words longer than ``n`` bytes, and the hash of the
+        first ``n`` bytes of each."""
+        at = np.flatnonzero(self.end - self.start > n)
+        start = self.start[at]
+        return at, mixed((self.sums[start + n] - self.sums[start]) * _powers(_BASE_INVERSE, len(self.sums))[start] + np.uint64(n))
 
     def sequences(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Places where ``n`` consecutive words of one document start, and the
@@ -128,4 +138,4 @@ def _words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, lower: bool
     sums = _running(data.astype(np.uint64) + np.uint64(1))
     code = mixed((sums[end] - sums[start]) * _powers(_BASE_INVERSE, len(sums))[start])
     row = np.searchsorted(offsets, start, "right") - 1 + first_row
-    return Words(row, start, end, code, data, first_row, len(offsets) - 1)
+    return Words(row, start, end, code, data, first_row, len(offsets) - 1, sums)
