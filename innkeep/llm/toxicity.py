@@ -124,9 +124,9 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, n_rows, row, slot in _terms(batch.column(0)):
-        cuts = np.searchsorted(row, np.arange(n_rows + 1)).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(slot.astype(np.int32)))
-        yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, n_rows), lists], names=["toxic", "slots"])
+            cuts = np.searchsorted(row, np.arange(n_rows + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(slot.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, n_rows), lists], names=["toxic", "slots"])
 
 
 def learn(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Machine:
@@ -139,13 +139,11 @@ def learn(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     )
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        .select("text", F.col("toxic").cast("int"), "doc_id").sortWithinPartitions("doc_id").select("text", "toxic")
+        .select("text", F.col("toxic").cast("int"))
         .mapInArrow(_slots, "toxic int, slots array<int>")
         .toArrow()
     )
-    slots = rows.column("slots").combine_chunks()
-    if isinstance(slots, pa.ChunkedArray):
-        slots = pa.concat_arrays(slots.chunks)
+    slots = pa.concat_arrays(rows.column("slots").chunks) if len(rows) else None
     texts = np.split(slots.flatten().to_numpy(), np.cumsum(slots.value_lengths().to_numpy())[:-1]) if len(rows) else []
     return fit(texts, rows.column("toxic").to_numpy().astype(np.float64))
 
@@ -153,10 +151,10 @@ def learn(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
 def _scored(model: Machine):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-        scores = np.zeros(batch.num_rows)
-        for first, n_rows, row, slot in _terms(batch.column(1)):
-            scores[first : first + n_rows] = model.scores(n_rows, row, slot)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["doc_id", "score"])
+            scores = np.zeros(batch.num_rows)
+            for first, n_rows, row, slot in _terms(batch.column(1)):
+                scores[first : first + n_rows] = model.scores(n_rows, row, slot)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["doc_id", "score"])
 
     return run
 
