@@ -11,6 +11,8 @@ Relations between sets save most of the rest:
 * equal sets are one set, however many documents have it;
 * an index list is cut into blocks by set size, and entries are passed over
   where the places of the shared shingle leave too little to share;
+* a short profile of each set, its shingles counted by hash, bounds from below
+  in how many two sets differ, so that most other pairs need no full sets;
 * in each list all sets are first compared with one of them only.  A set
   found similar inherits that set's answers, so it is compared further only
   with sets outside the group found so far.
@@ -37,7 +39,11 @@ SHINGLE = 3
 #: Sets are similar from this intersection per cent of the union.
 PERCENT = 90
 #: Slots of the shingle count table; its size does not depend on the corpus.
-SLOTS = 1 << 18
+SLOTS = 1 << 20
+#: Bits of the filter that names the sets to compare; its size is fixed, too.
+FILTER_BITS = 1 << 24
+#: Counts in a set's profile, of one byte each.
+PROFILE = 256
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -63,10 +69,14 @@ def _set_id(codes: np.ndarray) -> int:
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, ids = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+        profiles: list[bytes | None] = [None] * batch.num_rows
         for row, codes in _sets(batch):
             sizes[row], ids[row] = len(codes), _set_id(codes)
+            counts = np.bincount((codes >> np.uint64(40)).astype(np.int64) % PROFILE, minlength=PROFILE)
+            profiles[row] = np.minimum(counts, 255).astype(np.uint8).tobytes()
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes), pa.array(ids, mask=sizes == 0)], names=["doc_id", "n_shingles", "set_id"]
+            [batch.column("doc_id"), pa.array(sizes), pa.array(ids, mask=sizes == 0), pa.array(profiles, pa.binary())],
+            names=["doc_id", "n_shingles", "set_id", "profile"],
         )
 
 
@@ -109,15 +119,56 @@ def _index_with(counts: np.ndarray, percent: int):
     return run
 
 
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, sets = [], []
-        for _, codes in _sets(batch):
-            ids.append(_set_id(codes))
-            sets.append(codes.view(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["set_id", "codes"]
-        )
+def _filter(ids: DataFrame) -> np.ndarray:
+    """A bit table of the set ids in ``ids``; others pass it by chance only."""
+    place = F.pmod("set_id", F.lit(FILTER_BITS)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    table = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts.collect():
+        first = (row["part"] - 1) * len(row["bits"])
+        table[first : first + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    return table
+
+
+def _contents_in(wanted: np.ndarray):
+    """A mapInArrow function: texts in, the wanted sets among theirs out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            ids, sets = [], []
+            for _, codes in _sets(batch):
+                set_id = _set_id(codes)
+                place = set_id % FILTER_BITS
+                if wanted[place // 8] >> (place % 8) & 1 and set_id not in seen:
+                    seen.add(set_id)
+                    ids.append(set_id)
+                    sets.append(codes.view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["set_id", "codes"]
+            )
+
+    return run
+
+
+def _close_profiles(percent: int):
+    """A mapInArrow function: pairs with sizes and profiles in, those out whose
+    profiles do not rule out that the sets are similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = batch.column("size").to_numpy()
+            one, two = (
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PROFILE).astype(np.int16)
+                for c in ("profile_a", "profile_b")
+            )
+            apart = np.abs(one - two).sum(1, dtype=np.int64)
+            near = pa.array(apart <= both + 2 * (-percent * both // (100 + percent)))
+            yield pa.RecordBatch.from_arrays([batch.column("a").filter(near), batch.column("b").filter(near)], names=["a", "b"])
+
+    return run
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
@@ -130,11 +181,17 @@ def _may_match(a: str, b: str, percent: int) -> Column:
 
 def _similar(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of set ids whose sets are similar."""
-    pairs = cut_lineage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    known = members.where("set_id is not null").dropDuplicates(["set_id"])
+    first = known.select(F.col("set_id").alias("a"), F.col("n_shingles").alias("_size"), F.col("profile").alias("profile_a"))
+    second = known.select(F.col("set_id").alias("b"), "n_shingles", F.col("profile").alias("profile_b"))
+    profiled = pairs.join(first, "a").join(second, "b").select(
+        "a", "b", (F.col("_size") + F.col("n_shingles")).alias("size"), "profile_a", "profile_b"
+    )
+    pairs = cut_lineage(profiled.mapInArrow(_close_profiles(percent), "a long, b long"))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    owners = members.join(asked, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(owners.select("doc_id"), "doc_id").select("text")
-    sets = cut_lineage(texts.mapInArrow(_contents, "set_id long, codes array<long>").dropDuplicates(["set_id"]))
+    sets = docs.mapInArrow(_contents_in(_filter(asked)), "set_id long, codes array<long>")
+    sets = cut_lineage(sets.join(asked, "set_id").dropDuplicates(["set_id"]))
     both = (
         pairs.join(sets.select(F.col("set_id").alias("a"), F.col("codes").alias("_a")), "a")
         .join(sets.select(F.col("set_id").alias("b"), F.col("codes").alias("_b")), "b")
@@ -147,10 +204,10 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document: the
     smallest id among the documents reachable over links of similar sets."""
     docs = docs.select("doc_id", "text")
-    members = cut_lineage(docs.mapInArrow(_members, "doc_id long, n_shingles long, set_id long"))
+    members = cut_lineage(docs.mapInArrow(_members, "doc_id long, n_shingles long, set_id long, profile binary"))
     counts = np.zeros(SLOTS, np.int64)
-    for slot, n in docs.mapInArrow(_slot_counts, "slot int, n long").groupBy("slot").agg(F.sum("n")).collect():
-        counts[slot] = n
+    totals = docs.mapInArrow(_slot_counts, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts[totals.column("slot").to_numpy()] = totals.column("n").to_numpy()
 
     in_list = Window.partitionBy("token")
     lists = cut_lineage(
