@@ -8,6 +8,7 @@ is repeated alone and no plan grows across stages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from innkeep.llm import contamination, host_rules, mixing, secret_scan, similar_sets
 from innkeep.session import fresh_folder
@@ -30,7 +31,8 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials masked in their texts."""
-    return secret_scan.mask_secrets(docs)
+    masked = secret_scan.mask_secrets(docs)
+    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

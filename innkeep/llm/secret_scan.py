@@ -61,7 +61,10 @@ def ordinary_words(docs: DataFrame, texts: int = DICTIONARY_TEXTS) -> Ordinary:
     """Dictionary and letter transitions of at most ``texts`` documents, chosen
     by a hash of the text."""
     counts: Counter[str] = Counter()
-    sample = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(texts)
+    # A share of about twice the texts needed, so that no task sorts more.
+    share = min(1.0, 2 * texts / max(docs.count(), 1))
+    drawn = docs.select("text", F.xxhash64("text").alias("_order")).where(F.pmod("_order", F.lit(1 << 40)) < F.lit(int(share * 2**40)))
+    sample = drawn.where("text is not null").orderBy("_order").limit(texts)
     for row in sample.toLocalIterator():
         counts.update(LETTERS.findall(row["text"].lower()))
     pairs: Counter[str] = Counter()
