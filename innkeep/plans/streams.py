@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innkeep.schema import FEED_DDL
 from innkeep.session import fresh_folder
 from innkeep.sources.sinks import write_table
 from innkeep.sources.tables import Lodging
 from innkeep.streaming import admission as stream_admission
 from innkeep.streaming import windows
-from innkeep.streaming.feeds import read_feed_stream
+from innkeep.streaming.feeds import all_batches, read_feed_stream
 
 
 def stream_booking_admission(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,25 +43,20 @@ def stream_renting_admission(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_booking_requests(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_folder(spark, "stream-dedup")
-    q = windows.start_dedup(read_feed_stream(spark, folder, "booking_requests"), f"{root}/requests", f"{root}/_checkpoint")
-    q.awaitTermination()
-    return spark.read.parquet(f"{root}/requests")
+    requests = read_feed_stream(spark, folder, "booking_requests")
+    windows.start_dedup(requests, f"{root}/requests", f"{root}/_checkpoint").awaitTermination()
+    return all_batches(spark, f"{root}/requests", FEED_DDL["booking_requests"])
 
 
 def stream_hourly_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_folder(spark, "stream-hourly")
-    counts = windows.hourly_counts(read_feed_stream(spark, folder, "booking_requests"))
-    windows.start_updates(counts, root, f"{root}/_checkpoint", finished_key="window_start").awaitTermination()
-    return windows.latest_rows(
-        spark, f"{root}/updates", ["window_start"], "window_start timestamp, requests bigint, guest_requests bigint"
-    )
+    requests = read_feed_stream(spark, folder, "booking_requests")
+    windows.start_hourly_counts(requests, root, f"{root}/_checkpoint").awaitTermination()
+    return windows.latest_hourly_counts(spark, root)
 
 
 def stream_room_demand(spark: SparkSession, folder: str) -> DataFrame:
-    db = Lodging(spark, folder)
     root = fresh_folder(spark, "stream-demand")
-    demand = windows.room_demand(read_feed_stream(spark, folder, "booking_requests"), db.rooms)
-    windows.start_updates(demand, root, f"{root}/_checkpoint").awaitTermination()
-    return windows.latest_rows(
-        spark, f"{root}/updates", ["hotelid", "day"], "hotelid bigint, day date, requests bigint, valid bigint"
-    )
+    requests = read_feed_stream(spark, folder, "booking_requests")
+    windows.start_room_demand(requests, Lodging(spark, folder).rooms, root, f"{root}/_checkpoint").awaitTermination()
+    return windows.total_demand(spark, root)

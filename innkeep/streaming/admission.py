@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from innkeep.operators import admission
 from innkeep.schema import TABLE_DDL
 from innkeep.sources.tables import Lodging, conform
-from innkeep.streaming.feeds import all_batches, earlier_batches, write_batch
+from innkeep.streaming.feeds import all_batches, earlier_batches, unseen, write_batch
 
 BOOKING_OUTCOMES = "seq bigint, accepted boolean, reason string, bookingid bigint"
 RENTING_OUTCOMES = "seq bigint, accepted boolean, reason string, rentingid bigint"
@@ -52,20 +52,6 @@ class StreamOutput:
         return f"{self.root}/checkins"
 
 
-def _unseen(spark: SparkSession, batch: DataFrame, out: StreamOutput, batch_id: int, schema: str) -> DataFrame:
-    """The batch without requests an earlier batch decided.
-
-    Only earlier outcomes inside the batch's seq range can match, so the
-    lookup filters on that range (two numbers read from the batch), which
-    lets Parquet statistics skip the files of unrelated batches.
-    """
-    lo, hi = batch.agg(F.min("seq"), F.max("seq")).first()
-    if lo is None:
-        return batch
-    seen = earlier_batches(spark, out.outcomes, batch_id, schema).where(F.col("seq").between(lo, hi)).select("seq")
-    return batch.join(seen, "seq", "left_anti")
-
-
 def start_booking_admission(
     db: Lodging, requests: DataFrame, out: StreamOutput, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -73,7 +59,7 @@ def start_booking_admission(
     spark = db.spark
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(spark, batch, out, batch_id, BOOKING_OUTCOMES)
+        fresh = unseen(batch, out.outcomes, batch_id)
         earlier = earlier_batches(spark, out.added, batch_id, TABLE_DDL["bookings"])
         state = db.replace(bookings=conform(db.bookings, TABLE_DDL["bookings"]).unionByName(earlier))
         outcomes, new_rows = admission.admit_booking_requests(state, fresh)
@@ -104,7 +90,7 @@ def start_renting_admission(
     spark = db.spark
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(spark, batch, out, batch_id, RENTING_OUTCOMES)
+        fresh = unseen(batch, out.outcomes, batch_id)
         earlier = earlier_batches(spark, out.added, batch_id, TABLE_DDL["rentings"])
         state = db.replace(rentings=conform(db.rentings, TABLE_DDL["rentings"]).unionByName(earlier))
         outcomes, new_rows, _ = admission.admit_renting_requests(state, fresh)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from innkeep.schema import feed_schema
 from innkeep.sources.tables import table_path
@@ -37,6 +38,20 @@ def earlier_batches(spark: SparkSession, root: str, batch_id: int, schema: str)
     return df.where(df.batch < batch_id).drop("batch")
 
 
+def unseen(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The batch without requests whose seq an earlier batch wrote under ``root``.
+
+    Only earlier rows inside the batch's seq range can match, so the lookup
+    filters on that range (two numbers read from the batch), which lets
+    Parquet statistics skip the files of unrelated batches.
+    """
+    lo, hi = batch.agg(F.min("seq"), F.max("seq")).first()
+    if lo is None:
+        return batch
+    seen = earlier_batches(batch.sparkSession, root, batch_id, "seq bigint").where(F.col("seq").between(lo, hi))
+    return batch.join(seen, "seq", "left_anti")
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``root/batch=<id>``, replacing any
     earlier attempt of the same batch, so replays are idempotent."""

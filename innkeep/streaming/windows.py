@@ -1,116 +1,124 @@
 """Windowed counts and de-duplication over the booking request stream.
 
-Client timestamps arrive up to three days late, so the watermark trails the
-latest ``ts`` by ``LATENESS``; state for older windows and seqs is dropped
-once the watermark passes them.  Copies of a request share its ``ts``, so
-de-duplicating within the watermark keeps exactly one copy.
-
-Windowed counts are emitted in update mode through ``foreachBatch``: every
-micro-batch overwrites its own ``batch=<id>`` folder with the windows it
-changed, and the current value of a window is its row from the latest
-batch.  Replaying a batch rewrites the same folder, so counts are neither
-lost nor doubled across restarts.  Windows that can no longer change are also
-appended once to a ``finished`` folder for consumers that only want final
-counts.
+A request can arrive at any time after its client time, so de-duplication
+and room demand drop nothing for being late: which seqs were seen lies in
+tables, and each micro-batch looks up only those in its own seq range.  Every
+batch overwrites its own ``batch=<id>`` folders, so a replayed batch neither
+loses nor doubles anything.
+
+Hourly counts are bounded: client timestamps trail by up to three days, the
+watermark trails the latest ``ts`` by as much, and state for older windows is
+dropped once it passes them.  Windows that can no longer change are appended
+once to a ``finished`` folder; the others are carried from batch to batch in
+an ``open`` folder, so a batch reads a few days of windows, not all history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from innkeep.functions import parse_day, utc_day
 from innkeep.operators.requests import room_hotels
-from innkeep.streaming.feeds import path_exists, write_batch
+from innkeep.streaming.feeds import all_batches, path_exists, unseen, write_batch
 
-LATENESS = "3 days"
-
-
-def dedup_requests(requests: DataFrame) -> DataFrame:
-    """Booking requests with copies of a seq dropped (first copy kept)."""
-    return requests.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["seq"])
+LATENESS_DAYS = 3
+HOURLY = "window_start timestamp, requests bigint, guest_requests bigint"
+DEMAND = "hotelid bigint, day date, requests bigint, valid bigint"
 
 
 def start_dedup(requests: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Write each distinct request once to a Parquet sink (exactly once via
-    the sink's commit log and the checkpoint)."""
-    return (
-        dedup_requests(requests)
-        .writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Write each distinct request once, in the batch that brings it first."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(unseen(batch, out_path, batch_id).dropDuplicates(["seq"]), out_path, batch_id)
 
-def hourly_counts(requests: DataFrame) -> DataFrame:
-    """Distinct requests and guest requests per UTC hour of client time."""
-    d = dedup_requests(requests)
-    return d.groupBy(F.window("ts", "1 hour")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("guest").isNotNull()).alias("guest_requests"),
-    ).select(F.col("window.start").alias("window_start"), "requests", "guest_requests")
+    return _start(requests.writeStream.foreachBatch(write), checkpoint)
 
 
 def room_demand(requests: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Per hotel and UTC day of client time: distinct requests naming a stored
-    room, and those whose dates parse with the end after the start."""
+    """Per hotel and UTC day of client time: requests naming a stored room, and
+    those whose dates parse with the end after the start."""
     hotels = room_hotels(rooms).select(F.col("roomid").alias("room_id"), F.col("room_hotelid").alias("hotelid"))
-    d = dedup_requests(requests).join(hotels, "room_id")
     s, e = parse_day("start_date"), parse_day("end_date")
     valid = s.isNotNull() & e.isNotNull() & (e > s)
-    return d.groupBy("hotelid", F.window("ts", "1 day")).agg(
+    return requests.join(hotels, "room_id").groupBy("hotelid", utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(valid).alias("valid")
-    ).select("hotelid", utc_day(F.col("window.start")).alias("day"), "requests", "valid")
-
+    )
 
-def start_updates(counts: DataFrame, root: str, checkpoint: str, finished_key: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregation, writing each batch's changed rows to
-    ``root/updates/batch=<id>``.
 
-    With ``finished_key`` (a window start column) every batch also appends,
-    to ``root/finished/batch=<id>``, the windows that became final in it:
-    those ending before the latest window start seen minus the lateness
-    bound.  That bound is at or below Spark's own watermark, so no later row
-    can change them, and each window is appended exactly once.
-    """
-    spark = counts.sparkSession
+def start_room_demand(requests: DataFrame, rooms: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Write the demand of each batch's new requests to ``root/demand`` and
+    their seqs to ``root/seen``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/updates", batch_id)
-        if finished_key is None:
-            return
-        seen = spark.read.parquet(f"{root}/updates").where(F.col("batch") <= batch_id)
-        horizon = seen.agg(F.max(finished_key).alias("m")).select(
-            (F.col("m") - F.expr(f"INTERVAL {LATENESS}")).alias("h")
-        )
-        w = Window.partitionBy(finished_key).orderBy(F.col("batch").desc())
-        latest = seen.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-        final = latest.join(horizon, latest[finished_key] + F.expr("INTERVAL 1 HOUR") <= horizon["h"]).drop("h")
-        if path_exists(spark, f"{root}/finished"):
-            done = spark.read.parquet(f"{root}/finished").where(F.col("batch") < batch_id).select(finished_key)
-            final = final.join(done, finished_key, "left_anti")
-        write_batch(final.drop("batch"), f"{root}/finished", batch_id)
+        fresh = unseen(batch, f"{root}/seen", batch_id).dropDuplicates(["seq"])
+        write_batch(room_demand(fresh, rooms), f"{root}/demand", batch_id)
+        write_batch(fresh.select("seq"), f"{root}/seen", batch_id)
 
-    return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    return _start(requests.writeStream.foreachBatch(write), checkpoint)
+
+
+def total_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Demand added up over all batches written so far."""
+    return all_batches(spark, f"{root}/demand", DEMAND).groupBy("hotelid", "day").agg(
+        F.sum("requests").alias("requests"), F.sum("valid").alias("valid")
     )
 
 
-def latest_rows(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest written row of each key across all batches."""
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema + ", batch bigint").parquet(root)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
+def hourly_counts(requests: DataFrame) -> DataFrame:
+    """Distinct requests and guest requests per UTC hour of client time.
+
+    Copies of a request share its ``ts``, so de-duplicating within the
+    watermark keeps exactly one copy.
+    """
+    d = requests.withWatermark("ts", f"{LATENESS_DAYS} days").dropDuplicatesWithinWatermark(["seq"])
+    return d.groupBy(F.window("ts", "1 hour")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("guest").isNotNull()).alias("guest_requests"),
+    ).select(F.col("window.start").alias("window_start"), "requests", "guest_requests")
+
+
+def start_hourly_counts(requests: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Write hourly counts: final windows to ``root/finished``, each once, and
+    after every batch all other windows to ``root/open``.
+
+    A window is final when it ends ``LATENESS_DAYS`` before the latest window
+    start.  That is at or below Spark's own watermark, so no later row can
+    change it.  ``open`` is written last and marks the batch as complete.
+    """
+    spark = requests.sparkSession
+    held_micros = (24 * LATENESS_DAYS + 1) * 3_600_000_000
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Written first, because reading a stateful batch twice would compute it twice.
+        write_batch(batch, f"{root}/updates", batch_id)
+        current = spark.read.schema(HOURLY).parquet(f"{root}/updates/batch={batch_id}")
+        before = f"{root}/open/batch={batch_id - 1}"
+        if path_exists(spark, before):
+            unchanged = spark.read.schema(HOURLY).parquet(before).join(current, "window_start", "left_anti")
+            current = current.unionByName(unchanged)
+        start = F.unix_micros("window_start")
+        final = start + held_micros <= F.lit(current.agg(F.max(start)).first()[0] or 0)
+        write_batch(current.where(final), f"{root}/finished", batch_id)
+        write_batch(current.where(~final), f"{root}/open", batch_id)
+
+    return _start(hourly_counts(requests).writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def latest_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The counts of all windows after the last complete batch."""
+    if not path_exists(spark, f"{root}/open"):
+        return spark.createDataFrame([], HOURLY)
+    still_open = spark.read.schema(f"{HOURLY}, batch bigint").parquet(f"{root}/open")
+    last = still_open.agg(F.max("batch")).first()[0]
+    finished = spark.read.schema(f"{HOURLY}, batch bigint").parquet(f"{root}/finished")
+    return still_open.where(F.col("batch") == last).unionByName(finished.where(F.col("batch") <= last)).drop("batch")
+
+
+def _start(writer, checkpoint: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def _day_sql(col: str) -> str:

@@ -10,10 +10,11 @@ import pytest
 
 from innkeep.operators import admission
 from innkeep.plans import streams
+from innkeep.schema import FEED_DDL
 from innkeep.sources.tables import Lodging
 from innkeep.streaming import admission as stream_admission
 from innkeep.streaming import windows
-from innkeep.streaming.feeds import read_feed_stream
+from innkeep.streaming.feeds import all_batches, read_feed_stream
 from tests.compare import assert_same, duck, duck_rows, spark_rows
 
 
@@ -115,8 +116,7 @@ def test_finished_hourly_windows_are_final_and_appended_once(spark, tables_root,
     root, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     for i in range(4):
         feed.deliver(i)
-    counts = windows.hourly_counts(read_feed_stream(spark, landing, "booking_requests", 1))
-    windows.start_updates(counts, root, ckpt, finished_key="window_start").awaitTermination()
+    windows.start_hourly_counts(read_feed_stream(spark, landing, "booking_requests", 1), root, ckpt).awaitTermination()
     finished = spark.read.parquet(f"{root}/finished").drop("batch")
     rows = spark_rows(finished)
     assert len(rows) == len({r[0] for r in rows})
@@ -124,6 +124,62 @@ def test_finished_hourly_windows_are_final_and_appended_once(spark, tables_root,
     assert rows and all(whole[r[0]] == r for r in rows)
 
 
+@pytest.fixture
+def late_feed(tables_root, tmp_path):
+    """A feed in which some requests arrive ten days after their client time
+    (made up for the test), delivered in parts; with its whole-table view."""
+    folder = f"{tables_root}/sf0.001"
+    late = tmp_path / "late"
+    late.mkdir()
+    con = duck(folder)
+    con.execute(
+        f"COPY (SELECT * REPLACE (CASE WHEN seq % 20 = 0 THEN ts - INTERVAL 10 DAY ELSE ts END AS ts) "
+        f"FROM booking_requests) TO '{late}/booking_requests.parquet'"
+    )
+    con.execute(f"CREATE OR REPLACE VIEW booking_requests AS SELECT * FROM '{late}/booking_requests.parquet'")
+    return Landing(str(late), str(tmp_path / "landing"), "booking_requests", 3), con
+
+
+def _deliver_with_restart(feed, start):
+    feed.deliver(0)
+    start().awaitTermination()
+    feed.deliver(1)
+    feed.redeliver(0, "replay")
+    feed.deliver(2)
+    start().awaitTermination()
+
+
+def test_dedup_keeps_late_requests_over_restart_and_redelivery(spark, late_feed, tmp_path):
+    feed, con = late_feed
+    out, ckpt, landing = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "landing")
+    _deliver_with_restart(
+        feed, lambda: windows.start_dedup(read_feed_stream(spark, landing, "booking_requests", 1), out, ckpt)
+    )
+    got = spark_rows(all_batches(spark, out, FEED_DDL["booking_requests"]))
+    assert_same(got, duck_rows(con, windows.STREAM_DEDUP_BOOKING_REQUESTS_SQL), label="dedup")
+
+
+def test_room_demand_counts_late_requests_over_restart_and_redelivery(spark, tables_root, late_feed, tmp_path):
+    feed, con = late_feed
+    out, ckpt, landing = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "landing")
+    rooms = Lodging(spark, f"{tables_root}/sf0.001").rooms
+    _deliver_with_restart(
+        feed, lambda: windows.start_room_demand(read_feed_stream(spark, landing, "booking_requests", 1), rooms, out, ckpt)
+    )
+    assert_same(spark_rows(windows.total_demand(spark, out)), duck_rows(con, windows.ROOM_DEMAND_SQL), label="demand")
+
+
+def test_hourly_counts_over_restart_equal_whole_table(spark, tables_root, tmp_path):
+    folder = f"{tables_root}/sf0.001"
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _deliver_with_restart(
+        Landing(folder, landing, "booking_requests", 3),
+        lambda: windows.start_hourly_counts(read_feed_stream(spark, landing, "booking_requests", 1), out, ckpt),
+    )
+    got = spark_rows(windows.latest_hourly_counts(spark, out))
+    assert_same(got, duck_rows(duck(folder), windows.STREAM_HOURLY_REQUEST_COUNTS_SQL), label="hourly")
+
+
 def test_days_are_utc_whatever_the_session_time_zone(spark, tables_root):
     from innkeep.operators.stays import REQUEST_LEAD_TIMES_SQL
     from innkeep.plans import stays as stay_jobs
