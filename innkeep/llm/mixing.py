@@ -150,10 +150,20 @@ def placements(docs: DataFrame, seed: int = 1, shard_words: int = SHARD_WORDS) -
 
 
 def mix(docs: DataFrame, seed: int = 1, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """The mixed corpus: every taken copy of a document with its ``shard``,
-    each shard in one partition and in random order."""
-    copies = placements(docs, seed, shard_words).select(*docs.columns, F.posexplode("shards").alias("copy", "shard"))
-    return copies.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "copy", "doc_id"))
+    """The mixed corpus: every taken copy of a document with its number
+    ``copy`` and its ``shard``, each shard in one partition and in random order.
+
+    Other columns come back as they were; own columns named ``copy`` or
+    ``shard`` give way to those of the mix.
+    """
+    read = ("doc_id", "source", "text")
+    kept = [c for c in docs.columns if c not in ("copy", "shard")]
+    # Held under other names, so that none clashes with a column made on the way.
+    own = {c: f"_own{i}" for i, c in enumerate(kept) if c not in read}
+    held = docs.select(*read, *[F.col(f"`{c}`").alias(k) for c, k in own.items()])
+    copies = placements(held, seed, shard_words).select(*held.columns, F.posexplode("shards").alias("copy", "shard"))
+    mixed = copies.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "copy", "doc_id"))
+    return mixed.select(*[F.col(own.get(c, c)).alias(c) for c in kept], "copy", "shard")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

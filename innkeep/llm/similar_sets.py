@@ -255,11 +255,11 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 def one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group of similar ones: the smallest id.
 
-    Of rows that share this id one stays; documents without an id all stay.
+    Of repeated rows, with the same id and text, one stays.
     """
     groups = similar_groups(docs, percent)
     extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

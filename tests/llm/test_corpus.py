@@ -87,6 +87,12 @@ def test_similar_groups_match_brute_force(docs, texts):
     assert {r["doc_id"] for r in kept.collect()} == {None, *(i for i, r in enumerate(root) if i == r)}
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a b c d e"), (1, "a b c d e"), (2, "a b c d e"), (3, None), (3, None), (4, "f g h i j")]
+    kept = similar_sets.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(40)]
     links = spark.createDataFrame([*chain, *((100, 101 + i) for i in range(30)), (7, 7)], "a long, b long")
@@ -140,6 +146,15 @@ def test_mix_comes_near_its_targets_in_disjoint_even_shards(spark):
     assert mixing.mix(docs, shard_words=8_000).count() == sum(shards.values())
 
 
+def test_mix_keeps_columns_named_like_its_own(spark):
+    rows = [(i, "a b c", "s", 10 * i, "mine", "mine") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size long, target string, shard string")
+    mixed = mixing.mix(docs)
+    assert mixed.columns == ["doc_id", "text", "source", "size", "target", "copy", "shard"]
+    taken = mixed.collect()
+    assert taken and all((r["size"], r["target"]) == (10 * r["doc_id"], "mine") for r in taken)
+
+
 def test_reordered_benchmark_items_are_found(spark, docs):
     items = [f"question{i} " + " ".join(f"t{i}x{k}" for k in range(29)) for i in range(4)]
     one, two = items[1].split(), items[2].split()
@@ -255,6 +270,6 @@ def test_a_template_that_rewrites_history_is_detected():
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert repeats.remove_repeats(none).count() == similar_sets.similar_groups(none).count() == 0
-    assert host_rules.judge(none).count() == mixing.mix(none.drop("size")).count() == 0
+    assert host_rules.judge(none).count() == mixing.mix(none).count() == 0
     assert secret_scan.secrets(none).count() == 0
     assert masked_model.score(none, *masked_model.train(none)).count() == 0
