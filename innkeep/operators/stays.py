@@ -147,11 +147,20 @@ def occupying_stays(db: Lodging) -> DataFrame:
     return b.unionByName(r).withColumn("enddate", F.coalesce("enddate", "startdate"))
 
 
+def may_touch(first_day, last_day):
+    """Whether a stay can reach into ``[first_day, last_day]``, judged on the
+    stored columns alone so that the scan skips other stays; a missing date
+    leaves it open."""
+    start, end = F.col("startdate"), F.col("enddate")
+    return (start.isNull() | (start <= F.lit(last_day))) & (end.isNull() | (end >= F.lit(first_day)))
+
+
 def hotel_daily_occupancy(db: Lodging, first_day, last_day) -> DataFrame:
     """Per hotel with rooms and day of ``[first_day, last_day]``: rooms,
     occupied rooms and the occupied share."""
     lo, hi = _day(first_day), _day(last_day)
-    stays = occupying_stays(db).where((F.col("startdate") <= F.lit(hi)) & (F.col("enddate") >= F.lit(lo)))
+    near = db.replace(bookings=db.bookings.where(may_touch(lo, hi)), rentings=db.rentings.where(may_touch(lo, hi)))
+    stays = occupying_stays(near).where((F.col("startdate") <= F.lit(hi)) & (F.col("enddate") >= F.lit(lo)))
     clipped = stays.select(
         "roomid", F.greatest("startdate", F.lit(lo)).alias("s"), F.least("enddate", F.lit(hi)).alias("e")
     )
@@ -269,7 +278,7 @@ def top_k_per_group(df: DataFrame, group: str, order: list, k: int, salt_of: str
 def top_rooms_by_booked_nights(db: Lodging, year: int = 2026, k: int = 5) -> DataFrame:
     """Per hotel, the ``k`` rooms with most booked nights falling in ``year``."""
     lo, hi = dt.date(year, 1, 1), dt.date(year, 12, 31)
-    b = db.bookings.where(F.col("status").isin(BOOKED, CHECKED_IN)).select(
+    b = db.bookings.where(F.col("status").isin(BOOKED, CHECKED_IN) & may_touch(lo, hi)).select(
         "bookingid", "roomid", "startdate", "enddate"
     ).distinct()
     end = F.coalesce("enddate", "startdate")
