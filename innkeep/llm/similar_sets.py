@@ -17,7 +17,7 @@ Relations between sets save most of the rest:
   found similar inherits that set's answers, so it is compared further only
   with sets outside the group found so far.
 
-Edge cases: a text of one or two words has one shingle, the whole text; NULL
+Edge cases: a text with fewer words than a shingle has one, the whole text; NULL
 and blank texts have none and are linked with nothing, each a component of
 its own; repeated rows are similar; an empty table gives an empty result.
 """
@@ -35,6 +35,7 @@ from innkeep.llm.components import components
 from innkeep.llm.words import mixed, spaced, words_of
 from innkeep.session import cut_lineage
 
+#: Words of a shingle.
 SHINGLE = 3
 #: Sets are similar from this intersection per cent of the union.
 PERCENT = 90
@@ -46,18 +47,18 @@ FILTER_BITS = 1 << 24
 PROFILE = 256
 
 
-def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+def _sets(batch: pa.RecordBatch, shingle: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and distinct shingle hashes of every text with a word."""
     for words in words_of(batch.column("text"), spaced(), lower=True):
-        at, codes = words.sequences(SHINGLE)
+        at, codes = words.sequences(shingle)
         bounds = words.bounds()
         cuts = np.searchsorted(at, bounds)
         for i in range(words.n_rows):
             low, high = bounds[i], bounds[i + 1]
-            if high - low >= SHINGLE:
+            if high - low >= shingle:
                 yield words.first_row + i, np.unique(codes[cuts[i] : cuts[i + 1]])
             elif high > low:
-                short = words.code[low:high] * np.array([3, 5], np.uint64)[: high - low]
+                short = words.code[low:high] * np.arange(3, 2 * (high - low) + 3, 2, dtype=np.uint64)
                 yield words.first_row + i, mixed(np.array([short.sum(dtype=np.uint64)]))
 
 
@@ -66,39 +67,48 @@ def _set_id(codes: np.ndarray) -> int:
     return int(total.view(np.int64))
 
 
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, ids = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
-        profiles: list[bytes | None] = [None] * batch.num_rows
-        for row, codes in _sets(batch):
-            sizes[row], ids[row] = len(codes), _set_id(codes)
-            counts = np.bincount((codes >> np.uint64(40)).astype(np.int64) % PROFILE, minlength=PROFILE)
-            profiles[row] = np.minimum(counts, 255).astype(np.uint8).tobytes()
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes), pa.array(ids, mask=sizes == 0), pa.array(profiles, pa.binary())],
-            names=["doc_id", "n_shingles", "set_id", "profile"],
-        )
+def _members_with(shingle: int):
+    """A mapInArrow function: documents in, the id, size and profile of their sets out."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, ids = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+            profiles: list[bytes | None] = [None] * batch.num_rows
+            for row, codes in _sets(batch, shingle):
+                sizes[row], ids[row] = len(codes), _set_id(codes)
+                counts = np.bincount((codes >> np.uint64(40)).astype(np.int64) % PROFILE, minlength=PROFILE)
+                profiles[row] = np.minimum(counts, 255).astype(np.uint8).tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes), pa.array(ids, mask=sizes == 0), pa.array(profiles, pa.binary())],
+                names=["doc_id", "n_shingles", "set_id", "profile"],
+            )
 
-def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many shingles of a task's texts fall into each slot."""
-    counts = np.zeros(SLOTS, np.int64)
-    for batch in batches:
-        for words in words_of(batch.column("text"), spaced(), lower=True):
-            codes = words.sequences(SHINGLE)[1]
-            counts += np.bincount((codes % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["slot", "n"])
+    return run
+
+
+def _slot_counts_with(shingle: int):
+    """A mapInArrow function: texts in, how many shingles of a task's texts fall into each slot out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for words in words_of(batch.column("text"), spaced(), lower=True):
+                codes = words.sequences(shingle)[1]
+                counts += np.bincount((codes % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["slot", "n"])
+
+    return run
 
 
-def _index_with(counts: np.ndarray, percent: int):
+def _index_with(counts: np.ndarray, percent: int, shingle: int):
     """A mapInArrow function: texts in, index entries of their sets out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             tokens, places, heads = [], [], []
-            for _, codes in _sets(batch):
+            for _, codes in _sets(batch, shingle):
                 set_id = _set_id(codes)
                 if set_id in seen:
                     continue
@@ -132,14 +142,14 @@ def _filter(ids: DataFrame) -> np.ndarray:
     return table
 
 
-def _contents_in(wanted: np.ndarray):
+def _contents_in(wanted: np.ndarray, shingle: int):
     """A mapInArrow function: texts in, the wanted sets among theirs out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             ids, sets = [], []
-            for _, codes in _sets(batch):
+            for _, codes in _sets(batch, shingle):
                 set_id = _set_id(codes)
                 place = set_id % FILTER_BITS
                 if wanted[place // 8] >> (place % 8) & 1 and set_id not in seen:
@@ -179,7 +189,7 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * most >= percent * (size_a + size_b)
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int, shingle: int) -> DataFrame:
     """The pairs (``a``, ``b``) of set ids whose sets are similar."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     known = members.where("set_id is not null").dropDuplicates(["set_id"])
@@ -190,7 +200,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int
     )
     pairs = cut_lineage(profiled.mapInArrow(_close_profiles(percent), "a long, b long"))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = docs.mapInArrow(_contents_in(_filter(asked)), "set_id long, codes array<long>")
+    sets = docs.mapInArrow(_contents_in(_filter(asked), shingle), "set_id long, codes array<long>")
     sets = cut_lineage(sets.join(asked, "set_id").dropDuplicates(["set_id"]))
     both = (
         pairs.join(sets.select(F.col("set_id").alias("a"), F.col("codes").alias("_a")), "a")
@@ -200,18 +210,18 @@ def _similar(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int
     return both.where((100 + percent) * common >= percent * (F.size("_a") + F.size("_b"))).select("a", "b")
 
 
-def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def similar_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document: the
     smallest id among the documents reachable over links of similar sets."""
     docs = docs.select("doc_id", "text")
-    members = cut_lineage(docs.mapInArrow(_members, "doc_id long, n_shingles long, set_id long, profile binary"))
+    members = cut_lineage(docs.mapInArrow(_members_with(shingle), "doc_id long, n_shingles long, set_id long, profile binary"))
     counts = np.zeros(SLOTS, np.int64)
-    totals = docs.mapInArrow(_slot_counts, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    totals = docs.mapInArrow(_slot_counts_with(shingle), "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts[totals.column("slot").to_numpy()] = totals.column("n").to_numpy()
 
     in_list = Window.partitionBy("token")
     lists = cut_lineage(
-        docs.mapInArrow(_index_with(counts, percent), "token long, set_id long, size int, place int")
+        docs.mapInArrow(_index_with(counts, percent, shingle), "token long, set_id long, size int, place int")
         .withColumn("first", F.min(F.struct("place", "size", "set_id")).over(in_list))
         .withColumn("_last", F.max("set_id").over(in_list))
         .withColumn("_least", F.min("set_id").over(in_list))
@@ -221,7 +231,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # Each list against its first set.
     entry = lists.select(F.struct("size", "place").alias("x"), "first", F.col("set_id").alias("a"), F.col("first.set_id").alias("b"))
-    links = cut_lineage(_similar(entry.where("a <> b").where(_may_match("x", "first", percent)), docs, members, percent))
+    links = cut_lineage(_similar(entry.where("a <> b").where(_may_match("x", "first", percent)), docs, members, percent, shingle))
     roots = components(links)
 
     # What is left: sets of different groups that share an entry.
@@ -240,7 +250,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .where((F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.root") != F.col("y.root")) & _may_match("x", "y", percent))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
     )
-    more = _similar(left, docs, members, percent)
+    more = _similar(left, docs, members, percent, shingle)
     roots = components(links.unionByName(more))
 
     placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
@@ -252,12 +262,12 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
 
 
-def one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def one_of_each(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """``docs`` with one document of each group of similar ones: the smallest id.
 
     Of repeated rows, with the same id and text, one stays.
     """
-    groups = similar_groups(docs, percent)
+    groups = similar_groups(docs, percent, shingle)
     extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 

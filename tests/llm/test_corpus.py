@@ -68,21 +68,22 @@ def test_repeated_passages_match_brute_force(docs, texts):
     assert any(removed for _, removed, _ in expected.values())
 
 
-def test_similar_groups_match_brute_force(docs, texts):
+@pytest.mark.parametrize(("shingle", "percent"), [(3, 90), (5, 80)])
+def test_similar_groups_match_brute_force(docs, texts, shingle, percent):
     def shingles(text):
         own = words((text or "").translate({c: c + 32 for c in range(65, 91)}))
-        return {tuple(own[i : i + 3]) for i in range(len(own) - 2)} or ({tuple(own)} if own else set())
+        return {tuple(own[i : i + shingle]) for i in range(len(own) - shingle + 1)} or ({tuple(own)} if own else set())
 
     sets = [shingles(t) for t in texts]
     root = list(range(len(sets)))
     for _ in sets:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets[:i]):
-                if a and b and 100 * len(a & b) >= 90 * len(a | b):
+                if a and b and 100 * len(a & b) >= percent * len(a | b):
                     root[i] = root[j] = min(root[i], root[j])
     expected = {i: (len(s), root[i]) for i, s in enumerate(sets)}
-    assert by_id(similar_sets.similar_groups(docs), "n_shingles", "component_id") == expected
-    kept = similar_sets.one_of_each(docs)
+    assert by_id(similar_sets.similar_groups(docs, percent, shingle), "n_shingles", "component_id") == expected
+    kept = similar_sets.one_of_each(docs, percent, shingle)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {None, *(i for i, r in enumerate(root) if i == r)}
 
