@@ -18,12 +18,9 @@ from pyspark.sql import functions as F
 
 from innkeep.operators.history import room_by_id
 from innkeep.operators.stays import day_cells, occupying_stays
-from innkeep.schema import BOOKED, CANCELLED, CHECKED_IN
+from innkeep.schema import BOOKED, CANCELLED
 from innkeep.sources.tables import Lodging
 
-# Statuses whose outcome is known and clean enough to learn from.
-SETTLED = [BOOKED, CANCELLED, CHECKED_IN]
-
 FEATURES = [
     "nights", "start_month", "start_dow", "price", "capacity", "sea_view", "extendable", "amenities",
     "guest_bookings", "guest_cancel_rate", "hotel_cancel_rate",
@@ -39,12 +36,14 @@ def booking_features(db: Lodging, as_of) -> DataFrame:
     that started before ``as_of``, the label ``cancelled``.
 
     Guest and hotel cancellation rates come from past bookings only; a past
-    booking's own outcome is left out of its rates.
+    booking's own outcome is left out of its rates.  A status counts as
+    cancelled however it is spelled; a missing one does not.
     """
     day = _day(as_of)
-    b = db.bookings.where(F.col("status").isin(SETTLED)).distinct()
+    b = db.bookings.distinct()
+    cancelled = F.lower(F.trim("status")) == CANCELLED.lower()
     b = b.withColumn("is_past", F.col("startdate") < F.lit(day)).withColumn(
-        "label", (F.col("status") == CANCELLED).cast("double")
+        "label", F.coalesce(cancelled, F.lit(False)).cast("double")
     )
     past = b.where("is_past")
     guest = past.groupBy("customerid").agg(F.count(F.lit(1)).alias("g_n"), F.sum("label").alias("g_c"))
@@ -65,7 +64,7 @@ def booking_features(db: Lodging, as_of) -> DataFrame:
     prior = F.lit(10.0)
     return j.select(
         "bookingid", "roomid", "hotelid", "customerid", "startdate", "status", "is_past", "label",
-        F.least(F.greatest(F.datediff("enddate", "startdate"), F.lit(0)), F.lit(60)).cast("double").alias("nights"),
+        F.log1p(F.greatest(F.datediff("enddate", "startdate"), F.lit(0))).alias("nights"),
         F.month("startdate").cast("double").alias("start_month"),
         F.dayofweek("startdate").cast("double").alias("start_dow"),
         F.coalesce(F.col("price").cast("double"), F.lit(0.0)).alias("price"),
@@ -104,37 +103,43 @@ def cancellation_risk_scores(db: Lodging, as_of) -> DataFrame:
     )
 
 
-def daily_demand_forecast(db: Lodging, as_of, horizon: int = 90, weeks: int = 8) -> DataFrame:
+def usual_demand(occupied: DataFrame, until: dt.date) -> DataFrame:
+    """Average occupied rooms per ``hotelid`` and weekday ``dow`` as ``baseline``,
+    from a hotel's first occupied day up to the day before ``until``.
+
+    ``occupied`` has a row per hotel and day with an occupied room; days
+    without one count as zero.
+    """
+    past = occupied.where(F.col("day") < F.lit(until))
+    opened = past.groupBy("hotelid").agg(F.min("day").alias("opened"))
+    sums = past.groupBy("hotelid", F.dayofweek("day").alias("dow")).agg(F.sum("occupied").alias("total"))
+    ahead = F.pmod(F.col("dow") - F.dayofweek("opened"), F.lit(7))
+    days = F.floor((F.datediff(F.lit(until), "opened") - 1 - ahead) / 7) + 1
+    return sums.join(opened, "hotelid").select("hotelid", "dow", (F.col("total") / days).alias("baseline"))
+
+
+def daily_demand_forecast(db: Lodging, as_of, horizon: int = 90) -> DataFrame:
     """Nightly occupied rooms per hotel for the ``horizon`` days from ``as_of``.
 
     ``on_the_books``: rooms already held on the day by rentings or by
     bookings that are Booked or CheckedIn.  ``baseline``: the average
-    occupied rooms on the same weekday over the ``weeks`` weeks before
-    ``as_of``.  The forecast is the larger of the two, at most the hotel's
-    room count.
+    occupied rooms on the same weekday over the hotel's whole history.  The
+    forecast is the larger of the two, at most the hotel's room count.
     """
     day = _day(as_of)
-    first_hist = day - dt.timedelta(days=7 * weeks)
     last = day + dt.timedelta(days=horizon - 1)
     rooms = db.rooms.select("roomid", "hotelid").distinct()
     sizes = rooms.groupBy("hotelid").agg(F.count(F.lit(1)).alias("rooms"))
-    stays = occupying_stays(db).where(
-        (F.col("startdate") <= F.lit(last)) & (F.col("enddate") >= F.lit(first_hist))
-    )
-    clipped = stays.select(
-        "roomid",
-        F.greatest("startdate", F.lit(first_hist)).alias("s"),
-        F.least("enddate", F.lit(last)).alias("e"),
-    )
+    stays = occupying_stays(db).where(F.col("startdate") <= F.lit(last))
+    clipped = stays.select("roomid", F.col("startdate").alias("s"), F.least("enddate", F.lit(last)).alias("e"))
     busy = day_cells(clipped, "s", "e", ["roomid"]).distinct().join(rooms, "roomid")
     occupied = busy.groupBy("hotelid", "day").agg(F.count(F.lit(1)).alias("occupied"))
-    grid = sizes.select(
-        "hotelid", "rooms", F.explode(F.sequence(F.lit(first_hist), F.lit(last))).alias("day")
-    ).join(occupied, ["hotelid", "day"], "left").withColumn("occupied", F.coalesce("occupied", F.lit(0)))
-    hist = grid.where(F.col("day") < F.lit(day))
-    baseline = hist.groupBy("hotelid", F.dayofweek("day").alias("dow")).agg(F.avg("occupied").alias("baseline"))
-    future = grid.where(F.col("day") >= F.lit(day)).withColumn("dow", F.dayofweek("day"))
-    out = future.join(baseline, ["hotelid", "dow"], "left").withColumn("baseline", F.coalesce("baseline", F.lit(0.0)))
+    ahead = sizes.select("hotelid", "rooms", F.explode(F.sequence(F.lit(day), F.lit(last))).alias("day"))
+    out = (
+        ahead.join(occupied, ["hotelid", "day"], "left").withColumn("dow", F.dayofweek("day"))
+        .join(usual_demand(occupied, day), ["hotelid", "dow"], "left")
+        .na.fill(0, subset=["occupied", "baseline"])
+    )
     forecast = F.least(F.greatest(F.col("occupied").cast("double"), F.col("baseline")), F.col("rooms").cast("double"))
     return out.select(
         "hotelid", "day", "rooms",
@@ -144,4 +149,4 @@ def daily_demand_forecast(db: Lodging, as_of, horizon: int = 90, weeks: int = 8)
     )
 
 
-__all__ = ["booking_features", "cancellation_model", "cancellation_risk_scores", "daily_demand_forecast"]
+__all__ = ["booking_features", "cancellation_model", "cancellation_risk_scores", "daily_demand_forecast", "usual_demand"]

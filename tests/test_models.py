@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -56,3 +57,25 @@ def test_forecast_books_match_occupancy(spark, tables_root):
     assert got == want
     for r in fc.collect():
         assert r.on_the_books <= r.forecast_occupied <= r.rooms
+
+
+def test_cancellation_model_learns_a_pattern(spark):
+    """Made-up bookings: long stays of guests who cancelled before are cancelled."""
+    rng = random.Random(3)
+    rows = []
+    for _ in range(600):
+        row = {name: rng.random() for name in models.FEATURES}
+        row["label"] = float(row["nights"] + row["guest_cancel_rate"] > 1.2)
+        rows.append(row)
+    model = models.cancellation_model(spark.createDataFrame(rows[:400]))
+    pred = model.transform(spark.createDataFrame(rows[400:])).select(vector_to_array("probability")[1].alias("p"), "label")
+    hits = [(r.p >= 0.5) == (r.label == 1) for r in pred.collect()]
+    assert sum(hits) >= 0.9 * len(hits)
+
+
+def test_usual_demand_averages_over_all_weeks(spark):
+    first, until = dt.date(2026, 1, 7), dt.date(2026, 2, 3)
+    days = [(1, first, 4), (1, dt.date(2026, 1, 14), 2), (1, dt.date(2026, 1, 13), 8), (1, until, 50)]
+    got = models.usual_demand(spark.createDataFrame(days, "hotelid long, day date, occupied long"), until).collect()
+    # Four Wednesdays and three Tuesdays from the first day to the last.
+    assert {r.dow: r.baseline for r in got} == {4: 6 / 4, 3: pytest.approx(8 / 3)}
