@@ -1,7 +1,7 @@
 """Low-cost statistics over stays and requests.
 
 All three are single grouped aggregations with map-side partial
-aggregation: each task keeps a small sketch per group (a HyperLogLog++
+aggregation: each task keeps a small sketch per group (a HyperLogLog
 register set, a quantile summary, a partial count) and only those sketches
 are shuffled, so the cost does not depend on how skewed the groups are.
 """
@@ -14,41 +14,25 @@ from pyspark.sql import functions as F
 from innkeep.functions import month_start
 from innkeep.sources.tables import Lodging
 
-# Relative standard deviation of the distinct-count sketch.  1% keeps the
-# estimate well inside a 5% error band.
-DISTINCT_RSD = 0.01
-# Groups whose sketch estimate is below this are counted exactly: there a
-# single collision would exceed the error band.
-EXACT_BELOW = 1000
+# Logarithm of the registers of a distinct-count sketch: a relative standard
+# error below 1%, far inside a 5% error band.  Small groups are kept as lists of
+# hashes, which makes them nearly exact.
+SKETCH_BITS = 14
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 # Rooms drawing at least this share of requests are reported.
 HEAVY_SHARE = 0.01
 
 
-def approx_distinct_guests_by_hotel_month(db: Lodging, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct guests per stay hotel and month of the start.
-
-    A HyperLogLog++ sketch per group gives the estimate.  For small groups a
-    single register collision is already a large relative error, so groups
-    whose estimate is below ``exact_below`` are recounted exactly; only their
-    rows take part in that second, small aggregation.
-    """
+def approx_distinct_guests_by_hotel_month(db: Lodging) -> DataFrame:
+    """Estimated distinct guests per stay hotel and month of the start, from
+    one sketch per group and a single pass over the stays."""
     stays = db.bookings.select("hotelid", "customerid", "startdate").unionByName(
         db.rentings.select("hotelid", "customerid", "startdate")
     ).where(F.col("customerid").isNotNull())
-    keyed = stays.select("hotelid", month_start("startdate").alias("month"), "customerid")
-    est = keyed.groupBy("hotelid", "month").agg(
-        F.approx_count_distinct("customerid", DISTINCT_RSD).alias("approx")
-    )
-    small = est.where(F.col("approx") < exact_below).select("hotelid", "month")
-    exact = (
-        keyed.join(small, ["hotelid", "month"], "left_semi")
-        .groupBy("hotelid", "month")
-        .agg(F.count_distinct("customerid").alias("exact"))
-    )
-    return est.join(exact, ["hotelid", "month"], "left").select(
-        "hotelid", "month", F.coalesce("exact", "approx").cast("double").alias("guests_estimate")
+    guests = F.hll_sketch_estimate(F.hll_sketch_agg("customerid", SKETCH_BITS))
+    return stays.groupBy("hotelid", month_start("startdate").alias("month")).agg(
+        guests.cast("double").alias("guests_estimate")
     )
 
 
