@@ -64,7 +64,7 @@ def booking_history(db: Lodging, customer_id=None, ordered: bool = True) -> Data
 
 def renting_history(db: Lodging, customer_id=None, ordered: bool = True) -> DataFrame:
     """Rentings with room, hotel, guest and the employee who handled them."""
-    r = db.rentings.distinct()
+    r = db.rentings
     if customer_id is not None:
         r = r.where(F.col("customerid") == F.lit(customer_id))
     hotels = db.hotels.select("hotelid", "haddress", "num_of_rooms")
@@ -143,11 +143,11 @@ def customer_histories(db: Lodging) -> DataFrame:
 
 
 def grouped_by_customer(histories: DataFrame, partitions: int) -> DataFrame:
-    """Rows hash-partitioned by customer, each customer's rows together and
-    ordered newest stay first (NULL start first), then by stay id."""
-    return histories.repartition(partitions, "customerid").sortWithinPartitions(
-        "customerid", F.col("startdate").desc_nulls_first(), "stay_id"
-    )
+    """Rows in the order of customers, each customer's newest stay first (NULL
+    start first), then by stay id.  The order runs on from one partition to the
+    next, so a customer with very many stays spans several."""
+    order = [F.col("customerid").asc(), F.col("startdate").desc_nulls_first(), F.col("stay_id").asc()]
+    return histories.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
 
 
 CUSTOMER_HISTORIES_SQL = (

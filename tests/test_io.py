@@ -3,6 +3,7 @@ round trips, JSON with nulls kept."""
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 import json
 import os
@@ -10,6 +11,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from innkeep.operators import history, search
 from innkeep.plans import io
@@ -141,6 +143,17 @@ def test_customer_histories_export(spark, tables_root, size):
     assert_same(got, want, label="histories")
 
 
+def test_histories_keep_customers_together_and_in_order(spark):
+    """Made-up stays, half of them of one customer."""
+    day = dt.date(2026, 1, 1)
+    rows = [(i, 7 if i % 2 else i % 20, None if i % 50 == 1 else day + dt.timedelta(i * 37 % 400)) for i in range(2000)]
+    stays = spark.createDataFrame(rows, "stay_id long, customerid long, startdate date").repartition(6)
+    grouped = history.grouped_by_customer(stays, 8)
+    got = [tuple(r) for r in grouped.collect()]
+    assert got == sorted(rows, key=lambda r: (r[1], r[2] is not None, -r[2].toordinal() if r[2] else 0, r[0]))
+    assert grouped.where("customerid = 7").select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.parametrize("size", ["odd"])
 def test_publish_round_trip(spark, tables_root, size):
     folder = f"{tables_root}/{size}"
