@@ -113,7 +113,7 @@ def double_bookings_endpoint(db: Lodging) -> DataFrame:
 
 def renting_overlaps(db: Lodging) -> DataFrame:
     """Pairs of rentings on one room sharing a day, with the shared day count."""
-    stays = db.rentings.select(F.col("rentingid").alias("id"), "roomid", "startdate", "enddate").distinct()
+    stays = db.rentings.select(F.col("rentingid").alias("id"), "roomid", "startdate", "enddate")
     pairs = overlapping_pairs(stays, stays, same_table=True)
     a = stays.select(F.col("id").alias("l_id"), F.col("startdate").alias("s1"), F.col("enddate").alias("e1"))
     b = stays.select(F.col("id").alias("r_id"), F.col("startdate").alias("s2"), F.col("enddate").alias("e2"))
@@ -126,7 +126,7 @@ def renting_overlaps(db: Lodging) -> DataFrame:
 def booking_renting_clashes(db: Lodging) -> DataFrame:
     """Rooms held by a ``Booked`` booking while rented to a different guest."""
     b = db.bookings.where(F.col("status") == BOOKED).select("bookingid", "roomid", "customerid", "startdate", "enddate").distinct()
-    r = db.rentings.select("rentingid", "roomid", "customerid", "startdate", "enddate").distinct()
+    r = db.rentings.select("rentingid", "roomid", "customerid", "startdate", "enddate")
     pairs = overlapping_pairs(
         b.select(F.col("bookingid").alias("id"), "roomid", "startdate", "enddate"),
         r.select(F.col("rentingid").alias("id"), "roomid", "startdate", "enddate"),
@@ -192,15 +192,18 @@ def chain_monthly_revenue(db: Lodging) -> DataFrame:
 
 def customer_stay_summary(db: Lodging) -> DataFrame:
     """Per customer: bookings, cancellations, rentings, nights, first and last stay."""
-    b = db.bookings.where(F.col("customerid").isNotNull()).groupBy("customerid").agg(
-        F.count_distinct("bookingid").alias("bookings"),
-        F.count_distinct(F.when(F.col("status") == CANCELLED, F.col("bookingid"))).alias("cancelled"),
-        F.min("startdate").alias("b_first"),
-        F.max("startdate").alias("b_last"),
+    once = db.bookings.where(F.col("customerid").isNotNull()).groupBy("customerid", "bookingid").agg(
+        F.bool_or(F.col("status") == CANCELLED).alias("off"),
+        F.min("startdate").alias("first"),
+        F.max("startdate").alias("last"),
     )
-    r = db.rentings.where(F.col("customerid").isNotNull()).select(
-        "rentingid", "customerid", "startdate", "enddate"
-    ).distinct().groupBy("customerid").agg(
+    b = once.groupBy("customerid").agg(
+        F.count("bookingid").alias("bookings"),
+        F.count(F.when(F.col("off"), F.col("bookingid"))).alias("cancelled"),
+        F.min("first").alias("b_first"),
+        F.max("last").alias("b_last"),
+    )
+    r = db.rentings.where(F.col("customerid").isNotNull()).groupBy("customerid").agg(
         F.count(F.lit(1)).alias("rentings"),
         F.sum(positive_nights("startdate", "enddate")).alias("nights"),
         F.min("startdate").alias("r_first"),
@@ -298,9 +301,7 @@ def customer_stay_sessions(db: Lodging) -> DataFrame:
     a start day opens a session when every earlier start day's latest end is
     more than one day before it.
     """
-    r = db.rentings.where(F.col("customerid").isNotNull()).select(
-        "rentingid", "customerid", "startdate", "enddate"
-    ).distinct()
+    r = db.rentings.where(F.col("customerid").isNotNull())
     days = r.groupBy("customerid", "startdate").agg(
         F.max("enddate").alias("day_end"), F.count(F.lit(1)).alias("n")
     )
@@ -337,17 +338,20 @@ def hotel_revpar_by_month(db: Lodging) -> DataFrame:
     A renting sells the nights from its start day up to the day before its
     end day; each night counts in its own month.  Rentings are matched to
     rooms on (roomid, hotelid); a non-positive price earns nothing.  Nights
-    are spread into cells, so the work follows the number of nights sold.
+    are spread into cells, so the work follows the number of nights sold.  A
+    room rented twice for a night sells it twice but is occupied once.
     """
     rooms = distinct_rooms(db.rooms).select("roomid", "hotelid", "price")
-    sold = db.rentings.select("rentingid", "roomid", "hotelid", "startdate", "enddate").distinct()
+    sold = db.rentings.select("rentingid", "roomid", "hotelid", "startdate", "enddate")
     sold = sold.join(rooms, ["roomid", "hotelid"]).where(F.col("enddate") > F.col("startdate"))
     nights = sold.select(
-        "hotelid", "price", F.explode(F.sequence("startdate", F.date_sub("enddate", 1))).alias("night")
+        "hotelid", "roomid", "price", F.explode(F.sequence("startdate", F.date_sub("enddate", 1))).alias("night")
     )
     gain = F.when(F.col("price") > 0, F.col("price")).otherwise(F.lit(0))
-    per_month = nights.groupBy("hotelid", month_start("night").alias("month")).agg(
-        F.count(F.lit(1)).alias("sold_nights"), F.sum(gain).cast("decimal(20,2)").alias("revenue")
+    per_night = nights.groupBy("hotelid", "roomid", "night").agg(F.count(F.lit(1)).alias("sold"), F.sum(gain).alias("gain"))
+    per_month = per_night.groupBy("hotelid", month_start("night").alias("month")).agg(
+        F.sum("sold").alias("sold_nights"), F.sum("gain").cast("decimal(20,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("occupied"),
     )
     sizes = db.rooms.select("roomid", "hotelid").distinct().groupBy("hotelid").agg(F.count(F.lit(1)).alias("rooms"))
     j = per_month.join(sizes, "hotelid")
@@ -358,7 +362,7 @@ def hotel_revpar_by_month(db: Lodging) -> DataFrame:
         "hotelid", "month", "rooms", "available_nights", "sold_nights", "revenue",
         (rev / F.col("sold_nights")).alias("adr"),
         (rev / F.col("available_nights")).alias("revpar"),
-        (F.col("sold_nights") / F.col("available_nights")).alias("occupancy"),
+        (F.col("occupied") / F.col("available_nights")).alias("occupancy"),
     )
 
 
@@ -488,13 +492,14 @@ HOTEL_REVPAR_BY_MONTH_SQL = """
 WITH rm AS (SELECT DISTINCT roomid, hotelid, price FROM rooms),
 sizes AS (SELECT hotelid, count(DISTINCT roomid) AS rooms FROM rooms GROUP BY hotelid),
 sold AS (
-  SELECT r.hotelid, m.price, unnest(range(r.startdate, r.enddate, INTERVAL 1 DAY)) AS night
+  SELECT r.hotelid, r.roomid, m.price, unnest(range(r.startdate, r.enddate, INTERVAL 1 DAY)) AS night
   FROM (SELECT DISTINCT rentingid, roomid, hotelid, startdate, enddate FROM rentings) r
   JOIN rm m ON r.roomid = m.roomid AND r.hotelid = m.hotelid
   WHERE r.enddate > r.startdate
 ),
 pm AS (
   SELECT hotelid, CAST(date_trunc('month', night) AS DATE) AS month, count(*) AS sold_nights,
+         count(DISTINCT (roomid, night)) AS occupied,
          CAST(sum(CASE WHEN price > 0 THEN price ELSE 0 END) AS DECIMAL(20,2)) AS revenue
   FROM sold GROUP BY ALL
 )
@@ -503,6 +508,6 @@ SELECT pm.hotelid, pm.month, CAST(s.rooms AS BIGINT) AS rooms,
        CAST(pm.sold_nights AS BIGINT) AS sold_nights, pm.revenue,
        CAST(pm.revenue AS DOUBLE) / pm.sold_nights AS adr,
        CAST(pm.revenue AS DOUBLE) / (s.rooms * day(last_day(pm.month))) AS revpar,
-       pm.sold_nights / (s.rooms * day(last_day(pm.month))) AS occupancy
+       pm.occupied / (s.rooms * day(last_day(pm.month))) AS occupancy
 FROM pm JOIN sizes s ON pm.hotelid = s.hotelid
 """

@@ -28,6 +28,7 @@ def builder(app_name: str = "innkeep", master: str | None = None, partitions: in
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if partitions:
         b = b.config("spark.sql.shuffle.partitions", str(partitions))
