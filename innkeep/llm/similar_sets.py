@@ -267,9 +267,16 @@ def one_of_each(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE)
 
     Of repeated rows, with the same id and text, one stays.
     """
-    groups = similar_groups(docs, percent, shingle)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    marked = (
+        similar_groups(docs, percent, shingle).groupBy(F.col("doc_id").alias("_id"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.coalesce(F.bool_or(F.col("doc_id") != F.col("component_id")), F.lit(False)).alias("_extra"))
+        .where("_extra or _rows > 1")
+    )
+    joined = docs.join(marked, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    # Most ids stand in one row; only the texts of the others are shuffled.
+    single = joined.where("_rows is null").select(*docs.columns)
+    repeated = joined.where("not _extra").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return single.unionByName(repeated)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
