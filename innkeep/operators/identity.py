@@ -9,8 +9,9 @@ the pairs of a group: every customer is linked to at most two key nodes
 (its address and its name), and labels (the smallest customer id reached so
 far) are propagated customer -> key -> customer until nothing changes.  Each
 round is two grouped minimums; a key shared by a huge share of customers is
-just a large group with map-side partial aggregation.  Rounds are bounded by
-the diameter of the link graph; state is checkpointed between rounds.
+just a large group with map-side partial aggregation.  Each customer also takes
+over the label of its label, which shortens long chains; state is checkpointed
+between rounds.
 """
 
 from __future__ import annotations
@@ -59,16 +60,19 @@ def customer_links(db: Lodging) -> DataFrame:
 def connected_labels(edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's component in a node-key bipartite graph.
 
-    ``edges``: ``customerid, key``.  Returns ``customerid, label``.
+    ``edges``: ``customerid, key``.  Returns ``customerid, label``.  Each round
+    takes the smallest label next to a node or that of its label's own node, so
+    that labels cross a long chain in ever longer steps.
     """
     edges = cut_lineage(edges)
     labels = cut_lineage(edges.groupBy("customerid").agg(F.col("customerid").alias("label")).select("customerid", "label"))
     while True:
         key_min = edges.join(labels, "customerid").groupBy("key").agg(F.min("label").alias("k_label"))
         pulled = edges.join(key_min, "key").groupBy("customerid").agg(F.min("k_label").alias("pulled"))
-        nxt = labels.join(pulled, "customerid", "left").select(
-            "customerid", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-            (F.col("pulled") < F.col("label")).alias("_moved"),
+        above = labels.select(F.col("customerid").alias("label"), F.col("label").alias("above"))
+        best = F.least("label", "pulled", "above")
+        nxt = labels.join(pulled, "customerid", "left").join(above, "label", "left").select(
+            "customerid", best.alias("label"), (best < F.col("label")).alias("_moved")
         )
         nxt = cut_lineage(nxt)
         moved = nxt.where("_moved").limit(1).count() > 0

@@ -8,6 +8,7 @@ import re
 import duckdb
 import pytest
 
+from innkeep.operators import identity
 from innkeep.plans import inventory, stays
 
 
@@ -102,3 +103,10 @@ def test_price_label_examples(spark):
     )
     got = [r[0] for r in df.select(price_label(F.col("p"))).collect()]
     assert got == ["$140.5/night", "$99/night", "$-45/night", "$null/night", "$null/night", "$100/night"]
+
+
+def test_labels_cross_a_long_chain(spark):
+    """Made-up links: each customer shares one key with the next, in two chains."""
+    edges = [(i, f"k{i + d}") for i in range(1, 121) for d in (0, 1) if (i, d) != (60, 1)]
+    got = {r.customerid: r.label for r in identity.connected_labels(spark.createDataFrame(edges, "customerid long, key string")).collect()}
+    assert got == {i: 1 if i <= 60 else 61 for i in range(1, 121)}

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import json
 import os
 import re
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from innkeep.operators import history, search
 from innkeep.plans import io
 from innkeep.schema import TABLES
 from innkeep.sources.dump import LAYOUTS, load_dump_lines
+from innkeep.sources.publish import CLUSTERING, publish_clustered_tables
 from innkeep.sources.tables import Lodging
 from tests.compare import assert_same, duck, duck_rows, spark_rows
 
@@ -155,8 +158,16 @@ def test_histories_keep_customers_together_and_in_order(spark):
 
 
 @pytest.mark.parametrize("size", ["odd"])
-def test_publish_round_trip(spark, tables_root, size):
-    folder = f"{tables_root}/{size}"
-    counts = {r.table_name: r.row_count for r in io.publish_clustered_tables(spark, folder).collect()}
-    db = Lodging(spark, folder)
-    assert counts == {t: db.table(t).count() for t in TABLES}
+def test_published_tables_hold_the_same_rows_in_order(spark, tables_root, tmp_path, size):
+    db = Lodging(spark, f"{tables_root}/{size}")
+    counts = {r.table_name: r.row_count for r in publish_clustered_tables(db, str(tmp_path)).collect()}
+    published = Lodging(spark, str(tmp_path))
+    for name in TABLES:
+        got, want = published.table(name), db.table(name)
+        assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in want.schema]
+        assert_same(spark_rows(got), spark_rows(want), label=name)
+        assert counts[name] == want.count()
+    for name, columns in CLUSTERING.items():
+        for file in glob.glob(f"{tmp_path}/{name}*/*.parquet"):
+            keys = [tuple(r.values()) for r in pq.read_table(file, columns=columns).to_pylist() if None not in r.values()]
+            assert keys == sorted(keys)
