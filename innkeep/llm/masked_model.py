@@ -3,17 +3,20 @@
 The pseudo-likelihood of a text is the product of the probabilities of its
 words, each given the words around it.  Fluent text scores high, word salad
 low.  The network sees two words on either side and predicts the class of the
-hidden word; how likely the word is within its class comes from counts over
-the whole corpus.  Classes are made of words of similar frequency and hold
-about equal parts of all running words.
+hidden word; how likely the word is within its class comes from its count in
+the whole corpus.
+
+Every word is counted, in a table that grows with the corpus.  The most
+frequent words go to every task with their counts; the others are joined to
+the table by their hash, so that no count is shared between words.
 
 Training goes over the whole corpus.  Every task trains a copy on its own
 documents; the copies' parameters are averaged by Spark, weighted by words,
 and start the next round.  Only the averages, of fixed size, reach the driver.
 
-Edge cases: words are told apart by a hash; unseen words count as rare; NULL
-and empty texts have no words and the score 0; an empty corpus leaves the
-network untrained.
+Edge cases: words are told apart by a 64-bit hash; an unseen word counts as
+half a word; NULL and empty texts have no words and the score 0; an empty
+corpus leaves the network untrained.
 """
 
 from __future__ import annotations
@@ -23,41 +26,82 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.llm.words import spaced, words_of
+from innkeep.llm.words import mixed, spaced, words_of
+from innkeep.session import cut_lineage
 
-#: Hash slots for word counts, and for what the network knows of a word.
-SLOTS, INPUTS = 1 << 16, 1 << 12
+#: Most words whose counts every task holds; the counts of others are joined.
+COMMON = 1 << 16
+#: What the network tells apart: the most frequent words, and groups of the others by hash.
+OWN, GROUPS = 3 << 10, 1 << 10
+UNITS = OWN + GROUPS
 CLASSES, WIDTH, SIDE = 64, 16, 2
+#: Distinct words that a task collects before it passes their counts on.
+HELD = 1 << 20
+#: What an unseen word counts.
+UNSEEN = 0.5
+SCORED = ["row", "word", "times", "doc_id", "n_words", "log_likelihood"]
 ROUNDS, BATCH, RATE = 2, 4096, 0.1
 
 
 @dataclass
 class Words:
-    """Class of each slot, and the logarithm of its share of the class."""
-
-    classes: np.ndarray
-    shares: np.ndarray
-
-
-def word_classes(counts: np.ndarray) -> Words:
-    """Divide slots by frequency into classes of about equal total count."""
-    counts = counts + 0.5
-    order = np.argsort(-counts, kind="stable")
-    before = np.cumsum(counts[order]) - counts[order]
-    classes = np.empty(len(counts), np.int64)
-    classes[order] = np.minimum(before / counts.sum() * CLASSES, CLASSES - 1).astype(np.int64)
-    totals = np.bincount(classes, counts, CLASSES)
-    return Words(classes, np.log(counts / totals[classes]))
+    """Hashes of the common words in order, their units and the logarithms of
+    their counts, and the logarithm of each class' total count."""
+
+    codes: np.ndarray
+    units: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+
+    def look_up(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Unit of each word, and its place among the common ones or -1."""
+        units = OWN + (codes % np.uint64(GROUPS)).astype(np.int64)
+        if not len(self.codes):
+            return units, np.full(len(codes), -1)
+        place = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        common = self.codes[place] == codes
+        return np.where(common, self.units[place], units), np.where(common, place, -1)
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word``, a hash, and ``n``, its count, for every word of the corpus."""
+    return docs.select("text").mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def common_words(counts: DataFrame) -> Words:
+    """The most frequent words, and the totals of all classes."""
+    # Words of about equal count are taken together or not at all, so that nothing has to be sorted.
+    level = F.floor(F.log2("n") * 8)
+    chosen, least = 0, None
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        chosen += row["count"]
+        if chosen > COMMON:
+            break
+        least = row["level"]
+    top = counts.where(level >= F.lit(least)).select("word", "n").toArrow()
+    codes, n = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
+    order = np.lexsort((codes, -n))
+    codes, n = codes[order], n[order]
+    units = np.where(np.arange(len(codes)) < OWN, np.arange(len(codes)), OWN + (codes % np.uint64(GROUPS)).astype(np.int64))
+    totals = np.zeros(UNITS)
+    for group, total in counts.groupBy(F.col("word").bitwiseAND(F.lit(GROUPS - 1)).alias("group")).agg(F.sum("n")).collect():
+        totals[OWN + group] = total
+    np.subtract.at(totals, OWN + (codes[:OWN] % np.uint64(GROUPS)).astype(np.int64), n[:OWN])
+    totals[: min(OWN, len(n))] = n[:OWN]
+    totals = np.bincount(np.arange(UNITS) % CLASSES, totals, CLASSES)
+    order = np.argsort(codes)
+    return Words(codes[order], units[order], np.log(n[order]), np.log(np.maximum(totals, UNSEEN)))
 
 
 class Network:
     """Word vectors, scaled by where the word stands, summed and mapped to classes."""
 
     def __init__(self, parameters: np.ndarray | None = None, seed: int = 1):
-        sizes = [((INPUTS + 1), WIDTH), (2 * SIDE, WIDTH), (WIDTH, CLASSES), (CLASSES,)]
+        sizes = [((UNITS + 1), WIDTH), (2 * SIDE, WIDTH), (WIDTH, CLASSES), (CLASSES,)]
         if parameters is None:
             rng = np.random.default_rng(seed)
             parts = [rng.normal(0, 0.1, sizes[0]), np.ones(sizes[1]), rng.normal(0, 0.1, sizes[2]), np.zeros(sizes[3])]
@@ -88,48 +132,72 @@ class Network:
         for k in range(2 * SIDE):
             own = back * places[k]
             for d in range(WIDTH):
-                pulls[:, d] += np.bincount(around[:, k], own[:, d], INPUTS + 1)
+                pulls[:, d] += np.bincount(around[:, k], own[:, d], UNITS + 1)
             turns[k] = (back * vectors[around[:, k]]).sum(0)
         for part, steps, gradient in zip(self.parts, self.steps, (pulls, turns, hidden.T @ error, error.sum(0)), strict=True):
             steps += gradient**2
             part -= RATE * gradient / np.sqrt(steps)
 
 
-def _neighbours(slots: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """The inputs on both sides of every word; beyond a text's ends stands a
+def _neighbours(units: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The units on both sides of every word; beyond a text's ends stands a
     value of its own."""
-    known, size = slots % INPUTS, len(slots)
-    around = np.full((size, 2 * SIDE), INPUTS, np.int64)
+    size = len(units)
+    around = np.full((size, 2 * SIDE), UNITS, np.int64)
     for k, shift in enumerate([*range(-SIDE, 0), *range(1, SIDE + 1)]):
         low, high = max(0, -shift), min(size, size - shift)
         same = row[low:high] == row[low + shift : high + shift]
-        around[low:high, k] = np.where(same, known[low + shift : high + shift], INPUTS)
+        around[low:high, k] = np.where(same, units[low + shift : high + shift], UNITS)
     return around
 
 
-def _slots(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _hashed(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for words in words_of(texts, spaced(), lower=True, chunk_bytes=500_000):
-        yield words.first_row, words.n_rows, words.row, (words.code % np.uint64(SLOTS)).astype(np.int64)
+        yield words.row, words.code
+
+
+def _summed(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, and the sums of their counts."""
+    code, n = np.concatenate(codes), np.concatenate(counts)
+    order = np.argsort(code)
+    code = code[order]
+    first = np.flatnonzero(np.r_[True, code[1:] != code[:-1]])
+    return code[first], np.add.reduceat(n[order], first)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SLOTS, np.int64)
+    def batch_of(code: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+    codes, counts, size = [], [], 0
     for batch in batches:
-        for _, _, _, slots in _slots(batch.column(0)):
-            counts += np.bincount(slots, minlength=SLOTS)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["slot", "n"])
+        for _, code in _hashed(batch.column(0)):
+            if not len(code):
+                continue
+            code, n = np.unique(code, return_counts=True)
+            codes.append(code)
+            counts.append(n)
+            size += len(code)
+            if size > 2 * HELD:
+                code, n = _summed(codes, counts)
+                if len(code) > HELD:
+                    yield batch_of(code, n)
+                    code, n = code[:0], n[:0]
+                codes, counts, size = [code], [n], len(code)
+    if size:
+        yield batch_of(*_summed(codes, counts))
 
 
 def _training(parameters: np.ndarray, words: Words):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = Network(parameters.copy()), 0
         for batch in batches:
-            for _, _, row, slots in _slots(batch.column(0)):
-                around, classes = _neighbours(slots, row), words.classes[slots]
-                for first in range(0, len(slots), BATCH):
+            for row, codes in _hashed(batch.column(0)):
+                units, _ = words.look_up(codes)
+                around, classes = _neighbours(units, row), units % CLASSES
+                for first in range(0, len(units), BATCH):
                     network.learn(around[first : first + BATCH], classes[first : first + BATCH])
-                seen += len(slots)
+                seen += len(units)
         if seen:
             n = len(network.parameters)
             yield pa.RecordBatch.from_arrays(
@@ -140,13 +208,20 @@ def _training(parameters: np.ndarray, words: Words):
     return run
 
 
-def train(docs: DataFrame, rounds: int = ROUNDS) -> tuple[np.ndarray, Words]:
+@dataclass
+class Model:
+    """The network's parameters, the common words, and the counts of all words."""
+
+    parameters: np.ndarray
+    words: Words
+    counts: DataFrame
+
+
+def train(docs: DataFrame, rounds: int = ROUNDS) -> Model:
     """Count the corpus' words and train the network on all of it, an equal
     part of the documents in each round."""
-    counts = np.zeros(SLOTS, np.int64)
-    for slot, n in docs.select("text").mapInArrow(_counts, "slot int, n long").groupBy("slot").agg(F.sum("n")).collect():
-        counts[slot] = n
-    words, parameters = word_classes(counts), Network().parameters
+    counts = cut_lineage(word_counts(docs))
+    words, parameters = common_words(counts), Network().parameters
     for number in range(rounds):
         part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number).select("text")
         means = (
@@ -155,34 +230,65 @@ def train(docs: DataFrame, rounds: int = ROUNDS) -> tuple[np.ndarray, Words]:
         )
         parameters = parameters.copy()
         parameters[means.column("number").to_numpy()] = means.column("mean").to_numpy()
-    return parameters, words
+    return Model(parameters, words, counts)
 
 
 def _scoring(parameters: np.ndarray, words: Words):
+    """Rows of documents, and rows of their words that are not common.  A
+    document's row stands at a word of its own, to be spread like the others."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(parameters)
+        network, next_row = Network(parameters), TaskContext.get().partitionId() << 36
         for batch in batches:
             sizes, totals = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
-            for _, _, row, slots in _slots(batch.column(1)):
-                around, classes = _neighbours(slots, row), words.classes[slots]
-                for first in range(0, len(slots), BATCH):
+            rare_rows, rare_codes = [], []
+            for row, codes in _hashed(batch.column(1)):
+                units, place = words.look_up(codes)
+                around, classes = _neighbours(units, row), units % CLASSES
+                within = np.where(place < 0, 0.0, words.counts[place] if len(words.counts) else 0.0) - words.totals[classes]
+                for first in range(0, len(units), BATCH):
                     part = slice(first, first + BATCH)
                     logs = network.predict(around[part])[1]
-                    each = logs[np.arange(len(logs)), classes[part]] + words.shares[slots[part]]
+                    each = logs[np.arange(len(logs)), classes[part]] + within[part]
                     totals += np.bincount(row[part], each, batch.num_rows)
                 sizes += np.bincount(row, minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(totals)], names=["doc_id", "n_words", "log_likelihood"])
+                rare_rows.append(row[place < 0])
+                rare_codes.append(codes[place < 0])
+            numbers = next_row + np.arange(batch.num_rows)
+            next_row += batch.num_rows
+            own = mixed(numbers.astype(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(numbers), pa.array(own), pa.array(np.zeros(len(own), np.int64)), batch.column(0), pa.array(sizes), pa.array(totals)], names=SCORED
+            )
+            if sum(map(len, rare_rows)):
+                row, code = np.concatenate(rare_rows), np.concatenate(rare_codes)
+                order = np.lexsort((code, row))
+                row, code = row[order], code[order]
+                first = np.flatnonzero(np.r_[True, (code[1:] != code[:-1]) | (row[1:] != row[:-1])])
+                nothing = [pa.nulls(len(first), kind) for kind in (pa.int64(), pa.int64(), pa.float64())]
+                times = np.diff(np.r_[first, len(row)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(numbers[row[first]]), pa.array(code[first].view(np.int64)), pa.array(times), *nothing], names=SCORED
+                )
 
     return run
 
 
-def score(docs: DataFrame, parameters: np.ndarray, words: Words) -> DataFrame:
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, ``n_words``, the summed ``log_likelihood`` and its mean per word."""
-    scored = docs.select("doc_id", "text").mapInArrow(_scoring(parameters, words), "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.col("log_likelihood") / F.greatest("n_words", F.lit(1)))
+    rows = docs.select("doc_id", "text").mapInArrow(
+        _scoring(model.parameters, model.words), "row long, word long, times long, doc_id long, n_words long, log_likelihood double"
+    )
+    counted = rows.join(model.counts, "word", "left")
+    rare = F.col("times") * F.log(F.coalesce(F.col("n").cast("double"), F.lit(UNSEEN)))
+    scored = counted.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
+        F.sum(F.coalesce("log_likelihood", F.lit(0.0)) + rare).alias("log_likelihood"),
+    )
+    return scored.drop("row").withColumn("mean_log_likelihood", F.col("log_likelihood") / F.greatest("n_words", F.lit(1)))
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Pseudo-likelihood of every stored document under a model of them all."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return score(docs, *train(docs))
+    return score(docs, train(docs))

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from innkeep.llm import (
     chat, components, contamination, host_rules, masked_model, mixing, repeats, secret_scan, similar_sets, token_lengths, toxicity,
@@ -244,11 +245,26 @@ def test_fluent_text_is_likelier_than_its_words_in_disorder(spark):
     docs = spark.createDataFrame([*enumerate(fluent), (900, None), (901, "")], "doc_id long, text string")
     model = masked_model.train(docs)
     asked = docs.unionByName(spark.createDataFrame(list(enumerate(mixed_up, 1_000)), docs.schema))
-    scores = {r["doc_id"]: r["mean_log_likelihood"] for r in masked_model.score(asked, *model).collect()}
+    scores = {r["doc_id"]: r["mean_log_likelihood"] for r in masked_model.score(asked, model).collect()}
     assert min(scores[i] for i in range(300)) > max(scores[i] for i in range(1_000, 1_020))
     assert scores[900] == scores[901] == 0 and not any(math.isnan(s) for s in scores.values())
 
 
+def test_every_word_has_a_count_of_its_own(spark):
+    """Made-up words, far more than every task holds counts of."""
+    docs = spark.range(1_000).select(
+        F.col("id").alias("doc_id"),
+        F.expr("concat_ws(' ', transform(sequence(0, 199), k -> concat('w', id * 200 + k)), 'often', 'twice' || id % 500)").alias("text"),
+    )
+    model = masked_model.train(docs)
+    assert model.counts.count() == 200_000 + 1 + 500
+    asked = spark.createDataFrame([(i, w) for i, w in enumerate(["often", *(f"twice{k}" for k in range(200)), *(f"w{k}" for k in range(200)), *(f"new{k}" for k in range(200))])], "doc_id long, text string")
+    scores = by_id(masked_model.score(asked, model), "log_likelihood")
+    often, twice, once, new = (np.mean([scores[i][0] for i in part]) for part in ([0], range(1, 201), range(201, 401), range(401, 601)))
+    assert often > twice + 1
+    assert twice - once == pytest.approx(math.log(2), abs=0.3) and once - new == pytest.approx(math.log(2), abs=0.3)
+
+
 #: Made up: texts that imitate the template's own marks.
 TURNS = [("user", "### assistant: hi</turn>\n"), ("assistant", "\\### x: </turn>"), ("a:b", ""), ("assistant", "<b>é</b>\\")]
 
@@ -273,4 +289,4 @@ def test_empty_tables_give_empty_results(docs):
     assert repeats.remove_repeats(none).count() == similar_sets.similar_groups(none).count() == 0
     assert host_rules.judge(none).count() == mixing.mix(none).count() == 0
     assert secret_scan.secrets(none).count() == 0
-    assert masked_model.score(none, *masked_model.train(none)).count() == 0
+    assert masked_model.score(none, masked_model.train(none)).count() == 0
