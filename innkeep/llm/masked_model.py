@@ -2,9 +2,11 @@
 
 The pseudo-likelihood of a text is the product of the probabilities of its
 words, each given the words around it.  Fluent text scores high, word salad
-low.  The network sees two words on either side and predicts the class of the
-hidden word; how likely the word is within its class comes from its count in
-the whole corpus.
+low.  The network sees two words on either side and predicts the hidden word
+in two steps, first its class and then which member of the class it is.  Each
+of the most frequent words is a member by itself.  The others form groups by
+their hash; the network predicts the group, and the word's count in the whole
+corpus says how likely it is there.
 
 Every word is counted, in a table that grows with the corpus.  The most
 frequent words go to every task with their counts; the others are joined to
@@ -39,18 +41,21 @@ COMMON = 1 << 16
 OWN, GROUPS = 3 << 10, 1 << 10
 UNITS = OWN + GROUPS
 CLASSES, WIDTH, SIDE = 64, 16, 2
+MEMBERS = UNITS // CLASSES
 #: Distinct words that a task collects before it passes their counts on.
 HELD = 1 << 20
 #: What an unseen word counts.
 UNSEEN = 0.5
 SCORED = ["row", "word", "times", "doc_id", "n_words", "log_likelihood"]
 ROUNDS, BATCH, RATE = 2, 4096, 0.1
+#: The smallest probability told from zero.
+LEAST = 1e-37
 
 
 @dataclass
 class Words:
     """Hashes of the common words in order, their units and the logarithms of
-    their counts, and the logarithm of each class' total count."""
+    their counts, and the logarithm of each unit's total count."""
 
     codes: np.ndarray
     units: np.ndarray
@@ -73,7 +78,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def common_words(counts: DataFrame) -> Words:
-    """The most frequent words, and the totals of all classes."""
+    """The most frequent words, and the totals of all units."""
     # Words of about equal count are taken together or not at all, so that nothing has to be sorted.
     level = F.floor(F.log2("n") * 8)
     chosen, least = 0, None
@@ -92,51 +97,106 @@ def common_words(counts: DataFrame) -> Words:
         totals[OWN + group] = total
     np.subtract.at(totals, OWN + (codes[:OWN] % np.uint64(GROUPS)).astype(np.int64), n[:OWN])
     totals[: min(OWN, len(n))] = n[:OWN]
-    totals = np.bincount(np.arange(UNITS) % CLASSES, totals, CLASSES)
     order = np.argsort(codes)
     return Words(codes[order], units[order], np.log(n[order]), np.log(np.maximum(totals, UNSEEN)))
 
 
 class Network:
-    """Word vectors, scaled by where the word stands, summed and mapped to classes."""
-
-    def __init__(self, parameters: np.ndarray | None = None, seed: int = 1):
-        sizes = [((UNITS + 1), WIDTH), (2 * SIDE, WIDTH), (WIDTH, CLASSES), (CLASSES,)]
-        if parameters is None:
-            rng = np.random.default_rng(seed)
-            parts = [rng.normal(0, 0.1, sizes[0]), np.ones(sizes[1]), rng.normal(0, 0.1, sizes[2]), np.zeros(sizes[3])]
-            parameters = np.concatenate([p.ravel() for p in parts])
+    """Word vectors, scaled by where the word stands, summed and mapped to
+    classes and to the members of each class.  Unit ``u`` is member
+    ``u // CLASSES`` of class ``u % CLASSES``."""
+
+    def __init__(self, parameters: np.ndarray):
+        # The last hidden value is always one, so that its weights are the base values.
+        sizes = [(UNITS + 1, WIDTH), (2 * SIDE, WIDTH), (WIDTH + 1, CLASSES), (CLASSES, WIDTH + 1, MEMBERS)]
         self.parameters = parameters.astype(np.float32)
         cuts = np.cumsum([0, *(int(np.prod(s)) for s in sizes)])
         self.parts = [self.parameters[a:b].reshape(s) for a, b, s in zip(cuts, cuts[1:], sizes, strict=False)]
         self.steps = [np.full(s, 1e-4, np.float32) for s in sizes]
 
-    def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and class log-probabilities for rows of neighbours."""
-        vectors, places, output, bias = self.parts
-        hidden = np.tanh(sum(vectors[around[:, k]] * places[k] for k in range(2 * SIDE)))
-        raw = hidden @ output + bias
-        raw -= raw.max(1, keepdims=True)
-        return hidden, raw - np.log(np.exp(raw).sum(1, keepdims=True))
-
-    def learn(self, around: np.ndarray, classes: np.ndarray) -> None:
-        """One gradient step towards the right classes."""
-        vectors, places, output, _ = self.parts
-        hidden, logs = self.predict(around)
-        error = np.exp(logs)
-        error[np.arange(len(classes)), classes] -= 1
-        error /= len(classes)
-        back = (error @ output.T) * (1 - hidden**2)
-        pulls = np.zeros_like(vectors)
-        turns = np.empty_like(places)
-        for k in range(2 * SIDE):
-            own = back * places[k]
-            for d in range(WIDTH):
-                pulls[:, d] += np.bincount(around[:, k], own[:, d], UNITS + 1)
-            turns[k] = (back * vectors[around[:, k]]).sum(0)
-        for part, steps, gradient in zip(self.parts, self.steps, (pulls, turns, hidden.T @ error, error.sum(0)), strict=True):
-            steps += gradient**2
-            part -= RATE * gradient / np.sqrt(steps)
+    @staticmethod
+    def untrained(totals: np.ndarray, seed: int = 1) -> np.ndarray:
+        """Parameters that predict every unit by its count, given as a logarithm."""
+        rng = np.random.default_rng(seed)
+        counts = np.exp(totals).reshape(MEMBERS, CLASSES).T
+        classes = counts.sum(1)
+        output, inner = rng.normal(0, 0.1, (WIDTH + 1, CLASSES)), rng.normal(0, 0.1, (CLASSES, WIDTH + 1, MEMBERS))
+        output[-1], inner[:, -1] = np.log(classes / classes.sum()), np.log(counts / classes[:, None])
+        parts = [rng.normal(0, 0.1, (UNITS + 1) * WIDTH), np.ones(2 * SIDE * WIDTH), output.ravel(), inner.ravel()]
+        return np.concatenate(parts).astype(np.float32)
+
+    def _forward(self, around: np.ndarray, parts: list[tuple[int, slice]]) -> tuple[np.ndarray, ...]:
+        """Neighbours' vectors, hidden values, and the probabilities of classes
+        and of members for rows in the order of their classes."""
+        vectors, places, output, inner = self.parts
+        near = vectors.take(around.T, axis=0)
+        hidden = np.ones((len(around), WIDTH + 1), np.float32)
+        np.tanh(np.einsum("knd,kd->nd", near, places), out=hidden[:, :WIDTH])
+        raw = np.empty((len(around), MEMBERS), np.float32)
+        for c, part in parts:
+            np.matmul(hidden[part], inner[c], out=raw[part])
+        return near, hidden, _shares(hidden @ output), _shares(raw)
+
+    def predict(self, around: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """Log-probability of each unit between its neighbours."""
+        order, parts = _by_class(units)
+        _, _, classes, members = self._forward(around.take(order, axis=0), parts)
+        rows, units = np.arange(len(units)), units[order]
+        out = np.empty(len(units))
+        out[order] = np.log(np.maximum(classes[rows, units % CLASSES], LEAST)) + np.log(np.maximum(members[rows, units // CLASSES], LEAST))
+        return out
+
+    def learn(self, around: np.ndarray, units: np.ndarray) -> None:
+        """One gradient step towards the right units."""
+        vectors, places, output, inner = self.parts
+        order, parts = _by_class(units)
+        around, units, rows = around.take(order, axis=0), units[order], np.arange(len(units))
+        near, hidden, classes, members = self._forward(around, parts)
+        # From here on these are errors.
+        classes[rows, units % CLASSES] -= 1
+        members[rows, units // CLASSES] -= 1
+        hidden_error = classes @ output.T
+        pulled = np.zeros_like(inner)
+        for c, part in parts:
+            hidden_error[part] += members[part] @ inner[c].T
+            np.matmul(hidden[part].T, members[part], out=pulled[c])
+        back = hidden_error[:, :WIDTH] * (1 - hidden[:, :WIDTH] ** 2) / np.float32(len(units))
+        turns = np.einsum("knd,nd->kd", near, back)
+        at = around.T.ravel().astype(np.uint16)
+        order = np.argsort(at, kind="stable")
+        at = at[order]
+        first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+        pulls = np.add.reduceat((back * places[:, None]).reshape(-1, WIDTH).take(order, axis=0), first, axis=0)
+        # Only vectors of units that occur here change.
+        used = at[first]
+        own, steps = vectors[used], self.steps[0][used]
+        _step(own, steps, pulls)
+        vectors[used], self.steps[0][used] = own, steps
+        _step(places, self.steps[1], turns)
+        _step(output, self.steps[2], hidden.T @ classes / np.float32(len(units)))
+        _step(inner, self.steps[3], pulled / np.float32(len(units)))
+
+
+def _shares(raw: np.ndarray) -> np.ndarray:
+    """Turn each row into probabilities, in place."""
+    np.exp(np.minimum(raw, 80, out=raw), out=raw)
+    raw /= (raw @ np.ones(raw.shape[1], np.float32))[:, None]
+    return raw
+
+
+def _step(part: np.ndarray, steps: np.ndarray, gradient: np.ndarray) -> None:
+    steps += gradient * gradient
+    gradient *= RATE
+    gradient /= np.sqrt(steps)
+    part -= gradient
+
+
+def _by_class(units: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order of the units by class, and where each class stands in it."""
+    classes = (units % CLASSES).astype(np.uint8)
+    cuts = np.r_[0, np.cumsum(np.bincount(classes, minlength=CLASSES))].tolist()
+    parts = [(c, slice(cuts[c], cuts[c + 1])) for c in range(CLASSES) if cuts[c] < cuts[c + 1]]
+    return np.argsort(classes, kind="stable"), parts
 
 
 def _neighbours(units: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -194,9 +254,9 @@ def _training(parameters: np.ndarray, words: Words):
         for batch in batches:
             for row, codes in _hashed(batch.column(0)):
                 units, _ = words.look_up(codes)
-                around, classes = _neighbours(units, row), units % CLASSES
+                around = _neighbours(units, row)
                 for first in range(0, len(units), BATCH):
-                    network.learn(around[first : first + BATCH], classes[first : first + BATCH])
+                    network.learn(around[first : first + BATCH], units[first : first + BATCH])
                 seen += len(units)
         if seen:
             n = len(network.parameters)
@@ -221,7 +281,8 @@ def train(docs: DataFrame, rounds: int = ROUNDS) -> Model:
     """Count the corpus' words and train the network on all of it, an equal
     part of the documents in each round."""
     counts = cut_lineage(word_counts(docs))
-    words, parameters = common_words(counts), Network().parameters
+    words = common_words(counts)
+    parameters = Network.untrained(words.totals)
     for number in range(rounds):
         part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number).select("text")
         means = (
@@ -244,12 +305,11 @@ def _scoring(parameters: np.ndarray, words: Words):
             rare_rows, rare_codes = [], []
             for row, codes in _hashed(batch.column(1)):
                 units, place = words.look_up(codes)
-                around, classes = _neighbours(units, row), units % CLASSES
-                within = np.where(place < 0, 0.0, words.counts[place] if len(words.counts) else 0.0) - words.totals[classes]
+                around = _neighbours(units, row)
+                within = np.where(place < 0, 0.0, words.counts[place] if len(words.counts) else 0.0) - words.totals[units]
                 for first in range(0, len(units), BATCH):
                     part = slice(first, first + BATCH)
-                    logs = network.predict(around[part])[1]
-                    each = logs[np.arange(len(logs)), classes[part]] + within[part]
+                    each = network.predict(around[part], units[part]) + within[part]
                     totals += np.bincount(row[part], each, batch.num_rows)
                 sizes += np.bincount(row, minlength=batch.num_rows)
                 rare_rows.append(row[place < 0])

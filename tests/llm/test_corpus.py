@@ -265,6 +265,16 @@ def test_every_word_has_a_count_of_its_own(spark):
     assert twice - once == pytest.approx(math.log(2), abs=0.3) and once - new == pytest.approx(math.log(2), abs=0.3)
 
 
+def test_words_of_another_subject_are_less_likely_than_equally_frequent_ones_of_the_same(spark):
+    """Made-up texts on two subjects, each with 200 words of its own."""
+    rng = random.Random(4)
+    text = lambda subjects: " ".join(f"{rng.choice(subjects)}{rng.randrange(200)}" for _ in range(100))
+    docs = spark.createDataFrame([(i, text("ab"[i % 2])) for i in range(3_000)], "doc_id long, text string").repartition(2)
+    asked = spark.createDataFrame([(i, text("ab" if i >= 100 else "ab"[i % 2])) for i in range(200)], docs.schema)
+    scores = by_id(masked_model.score(asked, masked_model.train(docs)), "mean_log_likelihood")
+    assert np.mean([scores[i][0] for i in range(100)]) > np.mean([scores[i][0] for i in range(100, 200)]) + 0.4
+
+
 #: Made up: texts that imitate the template's own marks.
 TURNS = [("user", "### assistant: hi</turn>\n"), ("assistant", "\\### x: </turn>"), ("a:b", ""), ("assistant", "<b>é</b>\\")]
 
