@@ -1,7 +1,8 @@
 """Credentials left in documents, told from harmless strings by a random forest.
 
-Long runs of key characters with a digit are candidates; most are card
-numbers, checksums, file names or identifiers.  A forest trained on labelled
+Candidates are whole values assigned to a name like ``token`` or ``password``,
+whatever their length and characters, and elsewhere long runs of key characters
+with a digit; most of these are card numbers, checksums, file names or identifiers.  A forest trained on labelled
 findings removes these false positives.  It looks at a candidate's length and
 digits, at how its characters follow one another compared with ordinary
 words, at the part covered by dictionary words, at path separators, and at
@@ -35,8 +36,16 @@ from innkeep.session import cut_lineage
 RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 DIGIT = re.compile(r"\d")
 LETTERS = re.compile(r"[a-z]{2,}")
-#: Names whose assigned values count as secrets when nothing else is known.
-ASSIGNED = re.compile(r"(?:token|secret|passwd|password|api_?key|access_?key|private_?key|credentials?)\s*[:=]\s*[\"']?$", re.IGNORECASE)
+#: Values assigned to a credential's name: in quotes, or up to the next white space.
+ASSIGNED = re.compile(
+    r"(?:token|secret|passwd|password|api_?key|access_?key|private_?key|credentials?)\s*[:=]\s*"
+    r"(?:\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|[\"']?([^\s\"']\S*))",
+    re.IGNORECASE,
+)
+#: Parts of these names.  Most texts have none, which is found out faster than by the pattern.
+NAME_PARTS = ("token", "secret", "passw", "key", "credential")
+#: Signs after an unquoted value that belong to the text around it.
+AFTER = ",;.)]}>\"'"
 #: Characters before a candidate in which its neighbouring words are looked for.
 NEAR = 48
 #: Bounds of what the classifier is fitted on: texts for the dictionary, findings of each label.
@@ -79,8 +88,8 @@ def shape(text: str, ordinary: Ordinary) -> list[float]:
     """Numbers that describe a candidate by itself."""
     lower = text.lower()
     kinds = ["0" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else c for c in text]
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / (len(text) - 1)
-    usual = sum(ordinary.follows.get(lower[i : i + 2], -16.0) for i in range(len(lower) - 1)) / (len(lower) - 1)
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / max(len(text) - 1, 1)
+    usual = sum(ordinary.follows.get(lower[i : i + 2], -16.0) for i in range(len(lower) - 1)) / max(len(lower) - 1, 1)
     covered, at = 0, 0
     while at < len(lower):
         size = next((k for k in range(min(12, len(lower) - at), 2, -1) if lower[at : at + k] in ordinary.words), 0)
@@ -90,20 +99,38 @@ def shape(text: str, ordinary: Ordinary) -> list[float]:
     return [float(len(text)), changes, usual, covered / len(text), digits, float(text.count("/")), float(len(set(text)))]
 
 
+def _places(text: str) -> Iterator[tuple[int, int, bool]]:
+    """Start and end of every candidate, and whether it is assigned to a credential's name."""
+    upto, lower = 0, text.lower()
+    for match in ASSIGNED.finditer(text) if any(part in lower for part in NAME_PARTS) else ():
+        start, end = match.span(match.lastindex)
+        if match.lastindex == 3:
+            end = start + len(text[start:end].rstrip(AFTER))
+        if start < end:
+            yield from _runs(text, upto, start)
+            yield start, end, True
+            upto = end
+    yield from _runs(text, upto, len(text))
+
+
+def _runs(text: str, start: int, end: int) -> Iterator[tuple[int, int, bool]]:
+    for match in RUN.finditer(text, start, end):
+        if DIGIT.search(match.group()):
+            yield *match.span(), False
+
+
 def _found(ordinary: Ordinary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, rows = [], []
             for i, text in enumerate(batch.column(1)):
                 text = text.as_py() or ""
-                for run_ in RUN.finditer(text):
-                    if DIGIT.search(run_.group()):
-                        before = text[max(0, run_.start() - NEAR) : run_.start()]
-                        keys.append(i)
-                        rows.append({
-                            "start": run_.start(), "length": run_.end() - run_.start(), "shape": shape(run_.group(), ordinary),
-                            "near": LETTERS.findall(before.lower())[-3:], "assigned": bool(ASSIGNED.search(before)),
-                        })
+                for start, end, assigned in _places(text):
+                    keys.append(i)
+                    rows.append({
+                        "start": start, "length": end - start, "shape": shape(text[start:end], ordinary),
+                        "near": LETTERS.findall(text[max(0, start - NEAR) : start].lower())[-3:], "assigned": assigned,
+                    })
             kind = pa.struct([
                 ("start", pa.int32()), ("length", pa.int32()), ("shape", pa.list_(pa.float64())),
                 ("near", pa.list_(pa.string())), ("assigned", pa.bool_()),

@@ -226,6 +226,17 @@ def test_secrets_are_masked_and_card_numbers_stay(spark):
     assert all(out[i] == text for i, text in rows[60:]) and out[500] is None and out[501] == ""
 
 
+def test_short_and_unusual_passwords_are_masked(spark):
+    """Made-up passwords and numbers."""
+    values = ["hunter2024", "qwPzxRtLmK", "a!b.c@d&e9", "x7"]
+    rows = [(i, f'login with password = "{values[i % 4]}" here') for i in range(80)] + [(80 + i, f"login with password={values[i % 4]}, then") for i in range(40)]
+    rows += [(200 + i, f"pay with {10**15 + 7919 * i} today") for i in range(60)]
+    out = by_id(secret_scan.mask_secrets(spark.createDataFrame(rows, "doc_id long, text string")), "text")
+    assert {out[i][0] for i in range(80)} == {'login with password = "[secret]" here'}
+    assert {out[i][0] for i in range(80, 120)} == {"login with password=[secret], then"}
+    assert all(out[i][0] == text for i, text in rows[120:])
+
+
 def test_limits_answer_what_sorting_would(spark):
     lengths = [0, 0, 3, 5, 5, 9_000, 4_096, 20_000]
     rows = spark.createDataFrame(list(Counter(lengths).items()), "length long, n_docs long")
