@@ -9,11 +9,13 @@ words, at the part covered by dictionary words, at path separators, and at
 the words before it.
 
 Without reviewed findings, :func:`assigned_labels` labels candidates by how
-they are written: a value assigned to a name like ``token`` or ``password``
-is a secret.  The forest carries over what such values look like.
+they are written.  Values assigned to a credential's name, bearer tokens and
+keys with a known prefix are secrets.  Plain numbers, UUIDs, named checksums,
+parts of paths and ordinary words are harmless.  The forest learns from these
+and judges all others, whose origin is unclear.
 
 Edge cases: NULL and empty texts have no candidates; if all labelled findings
-agree, nothing can be learned and the labels themselves decide; equal texts
+agree, nothing can be learned and only those labelled as secrets are reported; equal texts
 get equal findings; an empty table gives an empty result.
 """
 
@@ -38,14 +40,19 @@ DIGIT = re.compile(r"\d")
 LETTERS = re.compile(r"[a-z]{2,}")
 #: Values assigned to a credential's name: in quotes, or up to the next white space.
 ASSIGNED = re.compile(
-    r"(?:token|secret|passwd|password|api_?key|access_?key|private_?key|credentials?)\s*[:=]\s*"
+    r"(?:(?:token|secret|passwd|password|(?:api|access|private)[_-]?key|credentials?)[\"']?\s*[:=]\s*(?:bearer\s+)?|\bbearer\s+)"
     r"(?:\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|[\"']?([^\s\"']\S*))",
     re.IGNORECASE,
 )
 #: Parts of these names.  Most texts have none, which is found out faster than by the pattern.
-NAME_PARTS = ("token", "secret", "passw", "key", "credential")
+NAME_PARTS = ("token", "secret", "passw", "key", "credential", "bearer")
 #: Signs after an unquoted value that belong to the text around it.
 AFTER = ",;.)]}>\"'"
+#: Beginnings of keys that well-known services give out.
+PREFIXED = re.compile(r"(?:AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|xox[abprs]-|sk-|sk_live_|rk_live_)[A-Za-z0-9_-]{12,}")
+#: Harmless values by themselves, and what stands before harmless ones.
+HARMLESS = re.compile(r"[\d/_+-]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
+NAMED_HARMLESS = re.compile(r"(?:(?:sha-?\d*|md5|checksum|digest|commit|etag|uuid)[\"']?\s*[:= ]\s*[\"']?|://\S*)$", re.IGNORECASE)
 #: Characters before a candidate in which its neighbouring words are looked for.
 NEAR = 48
 #: Bounds of what the classifier is fitted on: texts for the dictionary, findings of each label.
@@ -54,7 +61,7 @@ TREES, DEPTH = 20, 6
 #: Findings from this probability on are secrets.
 SECRET = 0.5
 
-CANDIDATES = "start int, length int, shape array<double>, near array<string>, assigned boolean"
+CANDIDATES = "start int, length int, shape array<double>, near array<string>, known double"
 
 
 @dataclass
@@ -119,6 +126,20 @@ def _runs(text: str, start: int, end: int) -> Iterator[tuple[int, int, bool]]:
             yield *match.span(), False
 
 
+def _known(text: str, start: int, end: int, assigned: bool, covered: float) -> float | None:
+    """1 for a secret and 0 for a harmless value by the way it is written, None if that is unclear."""
+    value = text[start:end]
+    if PREFIXED.match(value):
+        return 1.0
+    if assigned:
+        # Prose such as "password: required".
+        prose = value.isalpha() and text[start - 1] not in "\"'" and covered == 1
+        return 0.0 if prose else 1.0
+    if HARMLESS.fullmatch(value) or NAMED_HARMLESS.search(text[max(0, start - NEAR) : start]) or covered > 0.7:
+        return 0.0
+    return None
+
+
 def _found(ordinary: Ordinary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,13 +148,14 @@ def _found(ordinary: Ordinary):
                 text = text.as_py() or ""
                 for start, end, assigned in _places(text):
                     keys.append(i)
+                    numbers = shape(text[start:end], ordinary)
                     rows.append({
-                        "start": start, "length": end - start, "shape": shape(text[start:end], ordinary),
-                        "near": LETTERS.findall(text[max(0, start - NEAR) : start].lower())[-3:], "assigned": assigned,
+                        "start": start, "length": end - start, "shape": numbers,
+                        "near": LETTERS.findall(text[max(0, start - NEAR) : start].lower())[-3:], "known": _known(text, start, end, assigned, numbers[3]),
                     })
             kind = pa.struct([
                 ("start", pa.int32()), ("length", pa.int32()), ("shape", pa.list_(pa.float64())),
-                ("near", pa.list_(pa.string())), ("assigned", pa.bool_()),
+                ("near", pa.list_(pa.string())), ("known", pa.float64()),
             ])
             columns = pa.array(rows, kind).flatten()
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(keys, pa.int64())), *columns], names=["doc_id", *kind.names])
@@ -147,8 +169,8 @@ def candidates(docs: DataFrame, ordinary: Ordinary) -> DataFrame:
 
 
 def assigned_labels(found: DataFrame) -> DataFrame:
-    """Candidates with a first ``label``: whether they are assigned to a credential's name."""
-    return found.withColumn("label", F.col("assigned").cast("double"))
+    """Candidates with a first ``label`` by how they are written, NULL if that is unclear."""
+    return found.withColumn("label", F.col("known"))
 
 
 def _telling_words(labelled: DataFrame) -> dict[str, float]:
@@ -167,7 +189,7 @@ def scored(found: DataFrame, labelled: DataFrame, findings: int = FINDINGS) -> D
     parts = [labelled.where(F.col("label") == label).orderBy(*order).limit(findings) for label in (0.0, 1.0)]
     sample = cut_lineage(parts[0].unionByName(parts[1]))
     if sample.select("label").distinct().count() < 2:
-        return assigned_labels(found).withColumnRenamed("label", "score")
+        return found.withColumn("score", F.coalesce("known", F.lit(0.0)))
     words = _telling_words(sample)
     weights = found.sparkSession.createDataFrame([(words,)], "weights map<string,double>")
 

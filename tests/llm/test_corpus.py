@@ -237,6 +237,17 @@ def test_short_and_unusual_passwords_are_masked(spark):
     assert all(out[i][0] == text for i, text in rows[120:])
 
 
+def test_keys_in_json_and_headers_are_masked(spark):
+    """Made-up keys and numbers."""
+    rng = random.Random(6)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    forms = ['{"api_key": "%s"}', "Authorization: Bearer %s", "it is %s now"]
+    rows = [(i, forms[i % 3] % key()) for i in range(120)] + [(200 + i, f"pay with {10**15 + 7919 * i} today") for i in range(60)]
+    out = by_id(secret_scan.mask_secrets(spark.createDataFrame(rows, "doc_id long, text string")), "text")
+    assert all(out[i][0] == forms[i % 3] % "[secret]" for i in range(120) if i % 3 < 2)
+    assert all(out[i][0] == text for i, text in rows[120:])
+
+
 def test_limits_answer_what_sorting_would(spark):
     lengths = [0, 0, 3, 5, 5, 9_000, 4_096, 20_000]
     rows = spark.createDataFrame(list(Counter(lengths).items()), "length long, n_docs long")
