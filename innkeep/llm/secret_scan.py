@@ -55,8 +55,10 @@ HARMLESS = re.compile(r"[\d/_+-]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",
 NAMED_HARMLESS = re.compile(r"(?:(?:sha-?\d*|md5|checksum|digest|commit|etag|uuid)[\"']?\s*[:= ]\s*[\"']?|://\S*)$", re.IGNORECASE)
 #: Characters before a candidate in which its neighbouring words are looked for.
 NEAR = 48
-#: Bounds of what the classifier is fitted on: texts for the dictionary, findings of each label.
-DICTIONARY_TEXTS, DICTIONARY_WORDS, FINDINGS = 2_000, 5_000, 10_000
+#: Words in the dictionary, and findings of each label that the classifier is fitted on.
+DICTIONARY_WORDS, FINDINGS = 5_000, 10_000
+#: Distinct words that a task collects before it passes their counts on.
+HELD = 500_000
 TREES, DEPTH = 20, 6
 #: Findings from this probability on are secrets.
 SECRET = 0.5
@@ -73,22 +75,37 @@ class Ordinary:
     follows: dict[str, float] = field(default_factory=dict)
 
 
-def ordinary_words(docs: DataFrame, texts: int = DICTIONARY_TEXTS) -> Ordinary:
-    """Dictionary and letter transitions of at most ``texts`` documents, chosen
-    by a hash of the text."""
-    counts: Counter[str] = Counter()
-    # A share of about twice the texts needed, so that no task sorts more.
-    share = min(1.0, 2 * texts / max(docs.count(), 1))
-    drawn = docs.select("text", F.xxhash64("text").alias("_order")).where(F.pmod("_order", F.lit(1 << 40)) < F.lit(int(share * 2**40)))
-    sample = drawn.where("text is not null").orderBy("_order").limit(texts)
-    for row in sample.toLocalIterator():
-        counts.update(LETTERS.findall(row["text"].lower()))
-    pairs: Counter[str] = Counter()
-    for word, n in counts.items():
-        for pair in zip(word, word[1:], strict=False):
-            pairs["".join(pair)] += n
-    total = sum(pairs.values())
-    return Ordinary({w for w, _ in counts.most_common(DICTIONARY_WORDS)}, {p: math.log(n / total) for p, n in pairs.items()})
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words, and of pairs of letters within them, added up for each task."""
+
+    def counted(words: Counter[str]) -> pa.RecordBatch:
+        pairs: Counter[str] = Counter()
+        for word, n in words.items():
+            for i in range(len(word) - 1):
+                pairs[word[i : i + 2]] += n
+        columns = [[*words, *pairs], [*words.values(), *pairs.values()], [False] * len(words) + [True] * len(pairs)]
+        kinds = (pa.string(), pa.int64(), pa.bool_())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["word", "n", "pair"])
+
+    words: Counter[str] = Counter()
+    for batch in batches:
+        for text in batch.column(0):
+            words.update(LETTERS.findall((text.as_py() or "").lower()))
+            if len(words) > HELD:
+                yield counted(words)
+                words.clear()
+    yield counted(words)
+
+
+def ordinary_words(docs: DataFrame) -> Ordinary:
+    """The most frequent words and the letter transitions of all documents."""
+    counts = cut_lineage(
+        docs.select("text").mapInArrow(_word_counts, "word string, n long, pair boolean").groupBy("word", "pair").agg(F.sum("n").alias("n"))
+    )
+    words = counts.where("not pair").orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).collect()
+    pairs = counts.where("pair").collect()
+    total = sum(r["n"] for r in pairs)
+    return Ordinary({r["word"] for r in words}, {r["word"]: math.log(r["n"] / total) for r in pairs})
 
 
 def shape(text: str, ordinary: Ordinary) -> list[float]:

@@ -248,6 +248,14 @@ def test_keys_in_json_and_headers_are_masked(spark):
     assert all(out[i][0] == text for i, text in rows[120:])
 
 
+def test_the_dictionary_covers_all_documents(spark):
+    """Made-up texts: many copies of one, and a few others."""
+    rows = [(i, "same text again") for i in range(6_000)] + [(6_000 + i, f"zebra{'abcdefghij'[i % 10]} quokka") for i in range(40)]
+    ordinary = secret_scan.ordinary_words(spark.createDataFrame([*rows, (9_000, None)], "doc_id long, text string"))
+    assert ordinary.words == {"same", "text", "again", "quokka", *(f"zebra{c}" for c in "abcdefghij")}
+    assert ordinary.follows["qu"] == pytest.approx(math.log(40 / (6_000 * 10 + 40 * 10)))
+
+
 def test_limits_answer_what_sorting_would(spark):
     lengths = [0, 0, 3, 5, 5, 9_000, 4_096, 20_000]
     rows = spark.createDataFrame(list(Counter(lengths).items()), "length long, n_docs long")
