@@ -84,7 +84,8 @@ def key_text(cols: list[str]) -> F.Column:
     return F.concat_ws(":", *[F.col(c).cast("string") for c in cols])
 
 
-def _row_key(table: str) -> F.Column:
+def row_key(table: str) -> F.Column:
+    """A row's primary key as text, 'NULL' if a part of it is missing."""
     cols = PRIMARY_KEYS[table]
     any_null = functools.reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
     return F.when(any_null, F.lit("NULL")).otherwise(key_text(cols))
@@ -98,7 +99,7 @@ def _rule_rows(df: DataFrame, table: str, checks: list[tuple[str, F.Column]]) ->
     """Evaluate named checks in one pass; one row per (row, failed rule)."""
     failed = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in checks]))
     return (
-        df.select(_row_key(table).alias("row_key"), F.explode(failed).alias("rule"))
+        df.select(row_key(table).alias("row_key"), F.explode(failed).alias("rule"))
         .select(F.lit(table).alias("table_name"), "rule", "row_key")
         .distinct()
     )
@@ -137,7 +138,7 @@ def check_foreign_keys(db: Lodging) -> DataFrame:
             orphans.select(
                 F.lit(child).alias("table_name"),
                 F.lit("fk:" + ",".join(ccols)).alias("rule"),
-                _row_key(child).alias("row_key"),
+                row_key(child).alias("row_key"),
             )
         )
     return _union(frames).distinct()
@@ -161,6 +162,11 @@ def _length_checks(t: str, profile: str) -> list[tuple[str, F.Column]]:
     return [(f"length:{c}", F.char_length(F.rtrim(F.col(c))) > n) for c, n in limits.items()]
 
 
+def row_checks(t: str) -> list[tuple[str, F.Column]]:
+    """All rules (canonical profile) that a row of a table can break by itself."""
+    return _not_null_checks(t) + _domain_checks(t, "canonical") + _length_checks(t, "canonical")
+
+
 def check_not_null(db: Lodging) -> DataFrame:
     """NULL keys, stay dates and chain names."""
     return _union([_rule_rows(db.table(t), t, _not_null_checks(t)) for t in TABLES])
@@ -186,13 +192,7 @@ def integrity_audit(db: Lodging) -> DataFrame:
     together in one scan of that table.
     """
     keys = check_keys(db).select(*AUDIT_COLUMNS)
-    rows = [
-        _rule_rows(
-            db.table(t), t,
-            _not_null_checks(t) + _domain_checks(t, "canonical") + _length_checks(t, "canonical"),
-        )
-        for t in TABLES
-    ]
+    rows = [_rule_rows(db.table(t), t, row_checks(t)) for t in TABLES]
     return _union([keys, check_foreign_keys(db), *rows]).distinct()
 
 
@@ -222,11 +222,11 @@ def delete_cascade(db: Lodging, changes: DataFrame) -> DataFrame:
     )
     gone_custs = db.customers.join(custs.withColumnRenamed("key", "customerid"), "customerid", "left_semi")
     frames = [
-        gone_hotels.select(F.lit("hotels").alias("table_name"), _row_key("hotels").alias("row_key")),
-        gone_rooms.select(F.lit("rooms").alias("table_name"), _row_key("rooms").alias("row_key")),
-        gone_bookings.select(F.lit("bookings").alias("table_name"), _row_key("bookings").alias("row_key")),
-        gone_rentings.select(F.lit("rentings").alias("table_name"), _row_key("rentings").alias("row_key")),
-        gone_custs.select(F.lit("customers").alias("table_name"), _row_key("customers").alias("row_key")),
+        gone_hotels.select(F.lit("hotels").alias("table_name"), row_key("hotels").alias("row_key")),
+        gone_rooms.select(F.lit("rooms").alias("table_name"), row_key("rooms").alias("row_key")),
+        gone_bookings.select(F.lit("bookings").alias("table_name"), row_key("bookings").alias("row_key")),
+        gone_rentings.select(F.lit("rentings").alias("table_name"), row_key("rentings").alias("row_key")),
+        gone_custs.select(F.lit("customers").alias("table_name"), row_key("customers").alias("row_key")),
     ]
     return _union(frames).distinct()
 
@@ -244,11 +244,11 @@ def delete_set_null(db: Lodging, changes: DataFrame):
     changed = _union(
         [
             b.where("_gone").select(
-                F.lit("bookings").alias("table_name"), _row_key("bookings").alias("row_key"),
+                F.lit("bookings").alias("table_name"), row_key("bookings").alias("row_key"),
                 F.lit("customerid").alias("column_name"),
             ),
             r.where("_gone").select(
-                F.lit("rentings").alias("table_name"), _row_key("rentings").alias("row_key"),
+                F.lit("rentings").alias("table_name"), row_key("rentings").alias("row_key"),
                 F.lit("employeeid").alias("column_name"),
             ),
         ]

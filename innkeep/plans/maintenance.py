@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.operators import integrity, lifecycle
+from innkeep.operators import constraints, integrity, lifecycle
+from innkeep.schema import TABLES
 from innkeep.session import fresh_folder
 from innkeep.sources.sinks import append_rows, counts_by, write_parquet, write_table
 from innkeep.sources.tables import Lodging
@@ -68,6 +69,15 @@ def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    quarantined, kept, rows = constraints.enforce_constraints(Lodging(spark, folder))
+    out = fresh_folder(spark, "constrained")
+    for name in TABLES:
+        write_table(kept.table(name), f"{out}/kept", name)
+        write_parquet(rows[name], f"{out}/quarantine", name)
+    return write_parquet(quarantined, out, "quarantined")
+
+
 def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
     db = Lodging(spark, folder)
     return integrity.delete_cascade(db, db.feed("change_requests"))
