@@ -40,6 +40,44 @@ def duplicate_customer_groups(db: Lodging) -> DataFrame:
     return c.join(groups, ["f", "l", "a"]).select("customerid", "group_id", "size").distinct()
 
 
+def merge_duplicate_customers(db: Lodging) -> tuple[DataFrame, Lodging, DataFrame]:
+    """Make each group of :func:`duplicate_customer_groups` one customer.
+
+    The smallest id remains, with the names and address stored under it and the
+    earliest registration day of the group; bookings and rentings follow.  Returns
+    ``(summary, tables, id_map)``: each remaining customer with the ids merged into
+    it and its numbers of bookings and rentings, the three new tables, and
+    ``merged_id, customerid`` for every id given up.
+    """
+    groups = cut_lineage(duplicate_customer_groups(db).select("customerid", F.col("group_id").alias("_into")))
+    id_map = groups.where("customerid <> _into").select(F.col("customerid").alias("merged_id"), F.col("_into").alias("customerid"))
+
+    stored = db.customers.distinct()
+    since = stored.select("customerid", "dateofregistration").join(groups, "customerid").groupBy(F.col("_into").alias("customerid")).agg(
+        F.min("dateofregistration").alias("_since"),
+        F.array_sort(F.collect_set(F.when(F.col("customerid") != F.col("_into"), F.col("customerid")))).alias("merged_ids"),
+    )
+    left = stored.join(id_map.select(F.col("merged_id").alias("customerid")), "customerid", "left_anti").join(since, "customerid", "left")
+    left = left.withColumn("dateofregistration", F.coalesce("_since", "dateofregistration")).drop("_since")
+
+    def follow(stays: DataFrame) -> DataFrame:
+        ids = id_map.select(F.col("merged_id").alias("customerid"), F.col("customerid").alias("_into"))
+        return stays.distinct().join(ids, "customerid", "left").withColumn("customerid", F.coalesce("_into", "customerid")).select(*stays.columns)
+
+    tables = db.replace(customers=left.select(*stored.columns), bookings=follow(db.bookings), rentings=follow(db.rentings))
+
+    def count(stays: DataFrame, key: str, name: str) -> DataFrame:
+        return stays.select("customerid", key).distinct().groupBy("customerid").agg(F.count(F.lit(1)).alias(name))
+
+    summary = (
+        left.join(count(tables.bookings, "bookingid", "bookings"), "customerid", "left")
+        .join(count(tables.rentings, "rentingid", "rentings"), "customerid", "left")
+        .withColumn("merged_ids", F.coalesce("merged_ids", F.array().cast("array<bigint>")))
+        .fillna(0, ["bookings", "rentings"])
+    )
+    return summary.select(*stored.columns, "merged_ids", "bookings", "rentings"), tables, id_map
+
+
 def customer_links(db: Lodging) -> DataFrame:
     """(customerid, key) edges: the normal address, and the normal full name
     when both parts are non-empty."""
@@ -102,3 +140,15 @@ g AS (SELECT f, l, a, min(customerid) AS group_id, count(DISTINCT customerid) AS
       HAVING count(DISTINCT customerid) >= 2)
 SELECT DISTINCT c.customerid, g.group_id, CAST(g.size AS BIGINT) AS size FROM c JOIN g USING (f, l, a)
 """
+
+MERGE_DUPLICATE_CUSTOMERS_SQL = f"""
+WITH g AS ({DUPLICATE_CUSTOMER_GROUPS_SQL}),
+b AS (SELECT coalesce(group_id, b.customerid) AS id, count(DISTINCT bookingid) AS n FROM bookings b LEFT JOIN g USING (customerid) GROUP BY 1),
+r AS (SELECT coalesce(group_id, r.customerid) AS id, count(DISTINCT rentingid) AS n FROM rentings r LEFT JOIN g USING (customerid) GROUP BY 1),
+m AS (SELECT group_id, list(DISTINCT g.customerid ORDER BY g.customerid) FILTER (g.customerid <> group_id) AS merged_ids,
+             min(c.dateofregistration) AS since FROM g JOIN customers c USING (customerid) GROUP BY group_id)
+SELECT DISTINCT c.customerid, c.firstname, c.lastname, c.address, coalesce(m.since, c.dateofregistration) AS dateofregistration,
+       coalesce(m.merged_ids, []) AS merged_ids, coalesce(b.n, 0) AS bookings, coalesce(r.n, 0) AS rentings
+FROM customers c LEFT JOIN m ON m.group_id = c.customerid LEFT JOIN b ON b.id = c.customerid LEFT JOIN r ON r.id = c.customerid
+WHERE c.customerid NOT IN (SELECT customerid FROM g WHERE customerid <> group_id)
+"""

@@ -175,6 +175,31 @@ def hotel_daily_occupancy(db: Lodging, first_day, last_day) -> DataFrame:
     return out.select("hotelid", "day", "rooms", "occupied", (F.col("occupied") / F.col("rooms")).alias("occupancy"))
 
 
+def room_free_periods(db: Lodging, first_day, last_day) -> DataFrame:
+    """Per room, the longest runs of days of ``[first_day, last_day]`` on which no
+    ``Booked`` booking takes it.
+
+    A booking takes its room from start to end, both included, or on its first
+    day alone if the end is missing or earlier.  A room's taken days are at most the
+    calendar's, however many bookings it has; a free period lies between two
+    neighbouring ones, with the days around the calendar counted as taken.
+    """
+    lo, hi = _day(first_day), _day(last_day)
+    end = F.greatest("startdate", F.coalesce("enddate", "startdate"))
+    booked = db.bookings.where((F.col("status") == BOOKED) & (F.col("startdate") <= F.lit(hi)) & (end >= F.lit(lo)))
+    clipped = booked.select("roomid", F.greatest("startdate", F.lit(lo)).alias("s"), F.least(end, F.lit(hi)).alias("e"))
+    rooms = db.rooms.select("roomid").distinct()
+    taken = day_cells(clipped, "s", "e", ["roomid"]).distinct().join(rooms, "roomid", "left_semi")
+    outside = F.array(F.lit(lo - dt.timedelta(1)), F.lit(hi + dt.timedelta(1)))
+    days = taken.unionByName(rooms.select("roomid", F.explode(outside).alias("day")))
+    before = F.lag("day").over(Window.partitionBy("roomid").orderBy("day"))
+    gaps = days.withColumn("_before", before).where(F.datediff("day", "_before") > 1)
+    return gaps.select(
+        "roomid", F.date_add("_before", 1).alias("free_from"), F.date_sub("day", 1).alias("free_to"),
+        (F.datediff("day", "_before") - 1).alias("days"),
+    )
+
+
 def chain_monthly_revenue(db: Lodging) -> DataFrame:
     """Per chain and month of the start: stays, nights and revenue at current
     room prices (rentings matched to rooms on (roomid, hotelid))."""
@@ -511,3 +536,13 @@ SELECT pm.hotelid, pm.month, CAST(s.rooms AS BIGINT) AS rooms,
        pm.occupied / (s.rooms * day(last_day(pm.month))) AS occupancy
 FROM pm JOIN sizes s ON pm.hotelid = s.hotelid
 """
+
+ROOM_FREE_PERIODS_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2026-07-01', DATE '2027-06-30', INTERVAL 1 DAY)) AS DATE) AS day),
+taken AS (SELECT DISTINCT roomid, startdate AS s, greatest(startdate, coalesce(enddate, startdate)) AS e FROM bookings
+          WHERE status = 'Booked' AND greatest(startdate, coalesce(enddate, startdate)) >= DATE '2026-07-01'),
+free AS (SELECT r.roomid, d.day FROM (SELECT DISTINCT roomid FROM rooms) r CROSS JOIN days d
+         WHERE NOT EXISTS (SELECT 1 FROM taken t WHERE t.roomid = r.roomid AND d.day BETWEEN t.s AND t.e)),
+runs AS (SELECT roomid, day, day - CAST(row_number() OVER (PARTITION BY roomid ORDER BY day) AS INTEGER) AS run FROM free)
+SELECT roomid, min(day) AS free_from, max(day) AS free_to, CAST(count(*) AS INTEGER) AS days FROM runs GROUP BY roomid, run
+"""

@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innkeep.operators import approx, identity, models, stays
+from innkeep.operators import approx, identity, models, reassignment, stays
+from innkeep.session import fresh_folder
+from innkeep.sources.sinks import write_parquet, write_table
 from innkeep.sources.tables import Lodging
 
 # Standard reporting period and reference day.
@@ -14,6 +16,9 @@ PERIOD_FIRST = dt.date(2026, 7, 1)
 PERIOD_LAST = dt.date(2026, 7, 31)
 AS_OF = dt.date(2026, 7, 1)
 RANKING_YEAR = 2026
+# The coming year, for which free rooms are published.
+CALENDAR_FIRST = dt.date(2026, 7, 1)
+CALENDAR_LAST = dt.date(2027, 6, 30)
 
 
 def hotel_daily_occupancy(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +99,26 @@ def daily_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotel_revpar_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return stays.hotel_revpar_by_month(Lodging(spark, folder))
+
+
+def room_free_periods(spark: SparkSession, folder: str) -> DataFrame:
+    periods = stays.room_free_periods(Lodging(spark, folder), CALENDAR_FIRST, CALENDAR_LAST)
+    return write_parquet(periods, fresh_folder(spark, "calendar"), "room_free_periods")
+
+
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    summary, tables, id_map = identity.merge_duplicate_customers(Lodging(spark, folder))
+    out = fresh_folder(spark, "merged-customers")
+    for name in ("customers", "bookings", "rentings"):
+        write_table(tables.table(name), out, name)
+    write_parquet(id_map, out, "id_map")
+    return write_parquet(summary, out, "summary")
+
+
+def reassign_double_booked_rooms(spark: SparkSession, folder: str) -> DataFrame:
+    moves, bookings = reassignment.reassign_double_booked_rooms(Lodging(spark, folder), AS_OF)
+    out = fresh_folder(spark, "reassigned")
+    write_table(bookings, out, "bookings")
+    result = write_parquet(moves, out, "moves")
+    write_parquet(result.where("new_roomid is null").select("bookingid", "roomid"), out, "without_room")
+    return result
