@@ -9,7 +9,7 @@ another, a hotel delete takes the rooms then in that hotel with it.
 Sequential semantics are kept while work stays parallel.  Every request
 names the *resources* it reads and writes:
 
-* ``c:<id>`` a customer; ``h:<id>`` a hotel row; ``e:<id>`` an employee row;
+* ``h:<id>`` a hotel row; ``e:<id>`` an employee row;
   ``r:<id>`` a room's rows;
 * ``m:<id>`` whether an employee manages a hotel (read by employee moves
   and deletes and by manager claims; written by hotel patches that set or
@@ -27,9 +27,11 @@ all at once with the single-kind rules against the current tables; the new
 tables are checkpointed and the next round starts.  Rounds are bounded by
 the longest chain of requests on shared resources.
 
-Customer ids are assigned up front by the create rules (a stored or
-already given id is never reused, deleted ids included), so creates depend
-on nothing but the customer they write.
+The rounds work on the rows that the feed can change or ask for, whatever the
+size of the tables; all other rows are copied once, when the result is written.
+
+Customers have nothing to do with the other three tables and are dealt with
+by :mod:`innkeep.operators.customer_feed`.
 """
 
 from __future__ import annotations
@@ -41,9 +43,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.operators import changes
-from innkeep.schema import TABLE_DDL
+from innkeep.operators.activity import stay_keys
+from innkeep.operators.customer_feed import apply_customer_requests
 from innkeep.session import cut_lineage, cut_lineage_all
-from innkeep.sources.tables import Lodging, conform
+from innkeep.sources.tables import Lodging
 
 KINDS = [
     ("customer", "create"), ("customer", "update"), ("customer", "delete"),
@@ -52,7 +55,6 @@ KINDS = [
     ("employee", "update"), ("employee", "delete"),
 ]
 UNSUPPORTED = "unsupported"
-STATE_TABLES = ("customers", "hotels", "rooms", "employees")
 OUTCOME_DDL = "seq bigint, target string, action string, accepted boolean, reason string, id bigint"
 
 
@@ -65,14 +67,13 @@ def _res(prefix: str, col) -> F.Column:
     return F.when(c.isNotNull(), F.concat(F.lit(prefix), c.cast("string")))
 
 
-def _resource_rows(db: Lodging, feed: DataFrame, created: DataFrame) -> DataFrame:
+def _resource_rows(db: Lodging, f: DataFrame) -> DataFrame:
     """(seq, res, write) for every resource a request reads or writes."""
-    f = feed.join(created.select("seq", F.col("customerid").alias("_new_id")), "seq", "left")
     # Static supersets of state-dependent values.
     hotel_managers = (
         db.hotels.select(F.col("hotelid").alias("h"), F.col("managerid").alias("m"))
         .unionByName(
-            feed.where(_kind("hotel", "update")).select(F.col("hotel_id").alias("h"), F.col("hotel.manager_id").alias("m"))
+            f.where(_kind("hotel", "update")).select(F.col("hotel_id").alias("h"), F.col("hotel.manager_id").alias("m"))
         )
         .where(F.col("h").isNotNull() & F.col("m").isNotNull())
         .distinct()
@@ -80,14 +81,14 @@ def _resource_rows(db: Lodging, feed: DataFrame, created: DataFrame) -> DataFram
     employee_hotels = (
         db.employees.select(F.col("employeeid").alias("e"), F.col("hotelid").alias("h"))
         .unionByName(
-            feed.where(_kind("employee", "update")).select(F.col("employee_id").alias("e"), F.col("employee.hotel_id").alias("h"))
+            f.where(_kind("employee", "update")).select(F.col("employee_id").alias("e"), F.col("employee.hotel_id").alias("h"))
         )
         .where(F.col("e").isNotNull() & F.col("h").isNotNull())
         .distinct()
     )
     room_hotels = (
         db.rooms.select(F.col("roomid").alias("r"), F.col("hotelid").alias("h"))
-        .unionByName(feed.where(_kind("room", "update")).select(F.col("room_id").alias("r"), F.col("room.hotel_id").alias("h")))
+        .unionByName(f.where(_kind("room", "update")).select(F.col("room_id").alias("r"), F.col("room.hotel_id").alias("h")))
         .where(F.col("r").isNotNull() & F.col("h").isNotNull())
         .distinct()
     )
@@ -96,9 +97,6 @@ def _resource_rows(db: Lodging, feed: DataFrame, created: DataFrame) -> DataFram
         return f.where(cond).select("seq", res.alias("res"), F.lit(write).alias("write"))
 
     parts = [
-        rows(_kind("customer", "create"), _res("c:", "_new_id"), True),
-        rows(_kind("customer", "update"), _res("c:", "customer_id"), True),
-        rows(_kind("customer", "delete"), _res("c:", "customer_id"), True),
         rows(_kind("hotel", "update"), _res("h:", "hotel_id"), True),
         rows(_kind("hotel", "update"), _res("e:", "hotel.manager_id"), False),
         rows(_kind("hotel", "update"), _res("m:", "hotel.manager_id"), True),
@@ -147,146 +145,79 @@ def _blocked(undecided: DataFrame, resources: DataFrame) -> DataFrame:
 
 
 def _activity_keys(db: Lodging) -> dict[str, DataFrame]:
-    """The guards only ask whether a customer, room or employee ever stayed or
-    handled a stay, which no change request alters.  Those key sets are built
-    once, in the shape of the stay tables, so no round scans the stays again."""
-
-    def keys(df: DataFrame, cols: list[str]) -> DataFrame:
-        parts = [
-            df.select(*[(F.col(c) if c == k else F.lit(None).cast("bigint")).alias(c) for c in cols])
-            .where(F.col(k).isNotNull())
-            for k in cols
+    """The guards only ask whether a room or employee ever stayed or handled a
+    stay, which no change request alters.  Those key sets are built once, in the
+    shape of the stay tables, so no round scans the stays again."""
+    staff = db.rentings.select("employeeid").where("employeeid is not null").distinct()
+    return {
+        "bookings": stay_keys(db, "roomid").select("roomid", F.lit(None).cast("bigint").alias("customerid")),
+        "rentings": staff.select("employeeid", *(F.lit(None).cast("bigint").alias(c) for c in ("customerid", "roomid"))),
+    }
+
+
+def _concerned(db: Lodging, feed: DataFrame) -> dict[str, DataFrame]:
+    """The rows that requests can change, and those that their rules ask for."""
+
+    def named(*columns: str) -> DataFrame:
+        ids = feed.select(F.explode(F.array(*columns)).alias("id"))
+        return ids.where("id is not null").distinct()
+
+    def pick(table: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
+        wanted = [
+            table.select(table.columns[0], F.col(column).alias("id")).join(ids, "id", "left_semi").select(table.columns[0])
+            for column, ids in keys.items()
         ]
-        return functools.reduce(DataFrame.unionByName, parts).distinct()
+        return table.join(functools.reduce(DataFrame.union, wanted).distinct(), table.columns[0], "left_semi")
 
+    hotels = named("hotel_id", "room.hotel_id", "employee.hotel_id")
+    staff = named("employee_id", "hotel.manager_id")
+    asked = feed.where(F.col("target") == "hotel").select(F.col("hotel_id").alias("id")).where("id is not null").distinct()
     return {
-        "bookings": keys(db.bookings, ["customerid", "roomid"]),
-        "rentings": keys(db.rentings, ["customerid", "roomid", "employeeid"]),
+        "hotels": pick(db.hotels, {"hotelid": hotels, "managerid": staff}),
+        "rooms": pick(db.rooms, {"roomid": named("room_id"), "hotelid": asked}),
+        "employees": pick(db.employees, {"employeeid": staff, "hotelid": asked}),
     }
 
 
-def apply_change_requests(
-    db: Lodging, feed: DataFrame, as_of, used_ids: DataFrame | None = None, overlay_min_rows: int | None = None
-) -> tuple[DataFrame, Lodging]:
-    """Apply the change feed in seq order; returns ``(outcomes, new_db)``.
-
-    ``used_ids`` (one column ``customerid``) lists every customer id ever
-    given out when that differs from the stored customers, as when a stream
-    applies the feed batch by batch; it defaults to the stored customers.
-    Tables with at least ``overlay_min_rows`` rows are carried between
-    rounds as an overlay of touched keys; smaller ones are rewritten.
-    """
-    if overlay_min_rows is None:
-        overlay_min_rows = OVERLAY_MIN_ROWS
+def apply_change_requests(db: Lodging, feed: DataFrame, as_of) -> tuple[DataFrame, Lodging]:
+    """Apply the change feed in seq order; returns ``(outcomes, new_db)``."""
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     feed = cut_lineage(feed)
-    id_db = db if used_ids is None else db.replace(customers=used_ids)
-    created_outcomes, created_rows = changes.create_customers(id_db, feed, as_of)
-    created = cut_lineage(
-        created_outcomes.join(created_rows, "customerid", "left").select(
-            "seq", "accepted", "reason", "customerid", "firstname", "lastname", "address", "dateofregistration"
-        )
-    )
+    customer_outcomes, customers = apply_customer_requests(db, feed, stay_keys(db, "customerid"), as_of)
     supported = functools.reduce(lambda a, b: a | b, [_kind(t, a) for t, a in KINDS])
     unsupported = feed.where(~supported).select(
         "seq", "target", "action", F.lit(False).alias("accepted"), F.lit(UNSUPPORTED).alias("reason"),
         F.coalesce("customer_id", "hotel_id", "room_id", "employee_id").alias("id"),
     )
-    setup = cut_lineage_all({
-        "resources": _resource_rows(db, feed.where(supported), created.where("accepted")),
-        "undecided": feed.where(supported).select("seq"),
-        **_activity_keys(db),
-        **{t: conform(db.table(t), TABLE_DDL[t]) for t in STATE_TABLES},
-    })
-    resources, undecided = setup["resources"], setup["undecided"]
-    work = db.replace(bookings=setup["bookings"], rentings=setup["rentings"])
-    counts = functools.reduce(
-        DataFrame.unionByName,
-        [setup[t].agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n") for t in STATE_TABLES],
-    )
-    large = {r.t for r in counts.collect() if r.n >= overlay_min_rows}
-    overlay = _Overlay({t: setup[t] for t in STATE_TABLES}, large)
-    outcome_parts = [unsupported]
+    others = feed.where(supported & (F.col("target") != "customer"))
+    setup = cut_lineage_all({**_activity_keys(db), **_concerned(db, others)})
+    before = {t: setup[t] for t in STATE_KEYS}
+    now = dict(before)
+    work = db.replace(**setup)
+    resources = cut_lineage(_resource_rows(work, others))
+    undecided = others.select("seq")
+    outcome_parts = [customer_outcomes, unsupported]
     while not undecided.isEmpty():
         blocked = cut_lineage(_blocked(undecided, resources))
         batch = cut_lineage(feed.join(undecided, "seq", "left_semi").join(blocked, "seq", "left_anti"))
         kinds = {(r.target, r.action) for r in batch.select("target", "action").distinct().collect()}
-        current = overlay.tables()
-        result, changed = _apply_round(work.replace(**current), batch, created, kinds)
+        result, changed = _apply_round(work.replace(**now), batch, kinds)
         outcome_parts.append(result)
-        overlay.advance(changed, _touched_keys(batch, created, current["rooms"]))
+        now |= cut_lineage_all(changed)
         undecided = blocked
     outcomes = functools.reduce(DataFrame.unionByName, outcome_parts)
-    return outcomes, db.replace(**cut_lineage_all(overlay.tables()))
-
-
-# Key column of each table the change feed rewrites.
-STATE_KEYS = {"customers": "customerid", "hotels": "hotelid", "rooms": "roomid", "employees": "employeeid"}
-# Tables with at least this many rows are carried between rounds as an
-# overlay instead of being rewritten each round.
-OVERLAY_MIN_ROWS = 5_000_000
-
-
-class _Overlay:
-    """The tables as changed so far.
+    # Rows that no request is concerned with are taken over as they are.
+    tables = {
+        t: db.table(t).join(before[t].select(key).distinct(), key, "left_anti").unionByName(now[t]) for t, key in STATE_KEYS.items()
+    }
+    return outcomes, db.replace(customers=customers, **tables)
 
-    A large table is kept as its stored rows for untouched keys plus the
-    current rows of every key a round has touched, so rounds materialise
-    only data that grows with the number of requests.  A small table is
-    simply rewritten each round, which is cheaper than carrying an overlay.
-    """
 
-    def __init__(self, base: dict[str, DataFrame], large: set[str]):
-        self.base = dict(base)
-        self.large = large
-        spark = next(iter(base.values())).sparkSession
-        self.keys = {t: spark.createDataFrame([], f"{k} bigint") for t, k in STATE_KEYS.items()}
-        self.rows = {t: df.where(F.lit(False)) for t, df in base.items()}
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {
-            t: self.base[t].join(self.keys[t], STATE_KEYS[t], "left_anti").unionByName(self.rows[t])
-            if t in self.large
-            else self.base[t]
-            for t in self.base
-        }
-
-    def advance(self, changed: dict[str, DataFrame], touched: dict[str, DataFrame]) -> None:
-        """Fold a round's rewritten tables in: only rows of touched keys are kept."""
-        fresh = {}
-        for t, table in changed.items():
-            if t not in self.large:
-                fresh[f"{t}:base"] = table
-                continue
-            k = STATE_KEYS[t]
-            keys = self.keys[t].unionByName(touched[t].select(k)).where(F.col(k).isNotNull()).distinct()
-            fresh[f"{t}:keys"] = keys
-            fresh[f"{t}:rows"] = table.join(keys, k, "left_semi")
-        done = cut_lineage_all(fresh)
-        for t in changed:
-            if t in self.large:
-                self.keys[t], self.rows[t] = done[f"{t}:keys"], done[f"{t}:rows"]
-            else:
-                self.base[t] = done[f"{t}:base"]
-
-
-def _touched_keys(batch: DataFrame, created: DataFrame, rooms: DataFrame) -> dict[str, DataFrame]:
-    """Keys whose rows a round may have changed, per table."""
-    def ids(target, col, alias):
-        return batch.where(F.col("target") == target).select(F.col(col).alias(alias))
-
-    made = created.join(batch.select("seq"), "seq").where("accepted").select("customerid")
-    gone_hotels = batch.where(_kind("hotel", "delete")).select(F.col("hotel_id").alias("hotelid"))
-    cascaded = rooms.join(gone_hotels, "hotelid", "left_semi").select("roomid")
-    return {
-        "customers": ids("customer", "customer_id", "customerid").unionByName(made),
-        "hotels": ids("hotel", "hotel_id", "hotelid"),
-        "rooms": ids("room", "room_id", "roomid").unionByName(cascaded),
-        "employees": ids("employee", "employee_id", "employeeid"),
-    }
+# Key column of each table whose rows are changed in rounds.
+STATE_KEYS = {"hotels": "hotelid", "rooms": "roomid", "employees": "employeeid"}
 
 
-def _apply_round(db: Lodging, batch: DataFrame, created: DataFrame, kinds: set):
+def _apply_round(db: Lodging, batch: DataFrame, kinds: set):
     """Judge one round of independent requests.
 
     Returns ``(outcomes, changed)``: the materialised outcomes and, for each
@@ -302,31 +233,6 @@ def _apply_round(db: Lodging, batch: DataFrame, created: DataFrame, kinds: set):
             "seq", F.lit(target).alias("target"), F.lit(action).alias("action"), "accepted", "reason", "id"
         )
 
-    # Customers: creates decided up front, then patches and deletes.
-    if kinds & {("customer", "create"), ("customer", "update"), ("customer", "delete")}:
-        customers = db.customers
-        if ("customer", "create") in kinds:
-            mine = created.join(
-                batch.where(_kind("customer", "create")).select("seq", F.col("customer_id").alias("_given")), "seq"
-            )
-            outs.append(
-                mine.select(
-                    "seq", F.lit("customer").alias("target"), F.lit("create").alias("action"), "accepted", "reason",
-                    F.coalesce("customerid", "_given").alias("id"),
-                )
-            )
-            new_customers = mine.where("accepted").select(
-                "customerid", "firstname", "lastname", "address", "dateofregistration"
-            )
-            customers = customers.unionByName(conform(new_customers, TABLE_DDL["customers"]))
-        if ("customer", "update") in kinds:
-            o, customers = changes.update_customers(db.replace(customers=customers), batch)
-            outs.append(tag(o, "customer", "update", "customer_id"))
-        if ("customer", "delete") in kinds:
-            o, customers = changes.delete_customers(db.replace(customers=customers), batch)
-            outs.append(tag(o, "customer", "delete", "customer_id"))
-        changed["customers"] = customers
-
     hotels, rooms = db.hotels, db.rooms
     if ("hotel", "update") in kinds:
         o, hotels = changes.update_hotels(db, batch)

@@ -75,3 +75,17 @@ def assign_running_ids(df: DataFrame, stored_max, out_col: str, width: int = BUC
     return j.withColumn(out_col, F.when(F.col("given").isNull(), k + best).otherwise(F.col("given"))).drop(
         "_bucket", "_k_local", "_v_local", "_vmax_before", "_k_offset", "_v_prior"
     )
+
+
+def running_counts(df: DataFrame, counted: dict[str, F.Column], width: int = BUCKET_WIDTH) -> DataFrame:
+    """Add, for each name, how many rows up to and including this one, in ``seq``
+    order, meet its condition."""
+    upto = Window.partitionBy("_bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    b = _bucketed(df, width).withColumns({f"_is_{n}": c.cast("long") for n, c in counted.items()})
+    totals = b.groupBy("_bucket").agg(*(F.sum(f"_is_{n}").alias(f"_all_{n}") for n in counted))
+    offsets = totals.select("_bucket", *(F.coalesce(F.sum(f"_all_{n}").over(prior), F.lit(0)).alias(f"_before_{n}") for n in counted))
+    local = b.withColumns({f"_upto_{n}": F.sum(f"_is_{n}").over(upto) for n in counted})
+    return local.join(offsets, "_bucket").select(
+        *df.columns, *((F.col(f"_upto_{n}") + F.col(f"_before_{n}")).alias(n) for n in counted)
+    )

@@ -5,9 +5,7 @@ the previous batch (the stored tables for the first one) with the rules of
 :func:`innkeep.operators.change_feed.apply_change_requests`, then writes
 
 * its outcomes to ``outcomes/batch=<id>``;
-* the four changed tables to ``state/batch=<id>/<table>.parquet``;
-* the customer ids it created to ``created/batch=<id>``, so later batches
-  never hand out an id again.
+* the four changed tables to ``state/batch=<id>/<table>.parquet``.
 
 Requests whose seq an earlier batch decided are skipped, so replayed input
 is not applied twice; a re-run batch rewrites exactly its own folders from
@@ -53,17 +51,13 @@ def _state_before(spark: SparkSession, db: Lodging, root: str, batch_id: int) ->
 
 def start_change_feed(db: Lodging, requests: DataFrame, root: str, checkpoint: str, as_of) -> StreamingQuery:
     spark = db.spark
-    stored_ids = db.customers.select("customerid").distinct()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         seen = earlier_batches(spark, f"{root}/outcomes", batch_id, OUTCOME_DDL).select("seq")
         fresh = batch.join(seen, "seq", "left_anti")
         state = _state_before(spark, db, root, batch_id)
-        used = stored_ids.unionByName(earlier_batches(spark, f"{root}/created", batch_id, "customerid bigint"))
-        outcomes, new_db = apply_change_requests(state, fresh, as_of, used_ids=used)
+        outcomes, new_db = apply_change_requests(state, fresh, as_of)
         write_batch(outcomes, f"{root}/outcomes", batch_id)
-        made = outcomes.where((F.col("target") == "customer") & (F.col("action") == "create") & F.col("accepted"))
-        write_batch(made.select(F.col("id").alias("customerid")), f"{root}/created", batch_id)
         folder = f"{root}/state/batch={batch_id}"
         for t in STATE_TABLES:
             new_db.table(t).write.mode("overwrite").parquet(f"{folder}/{t}.parquet")

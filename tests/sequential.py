@@ -363,7 +363,6 @@ def apply_change_feed(folder):
 
     Returns (outcomes, customers ids, hotels {id: (chainid, managerid)},
     room rows {(roomid, hotelid)}, employees {id: hotelid})."""
-    created = create_customers(folder)
     customers = _set(folder, "SELECT customerid FROM '{f}/customers.parquet'")
     hotels = {h: (c, m) for h, c, m in rows(folder, "SELECT hotelid, chainid, managerid FROM '{f}/hotels.parquet'")}
     room_rows = set(rows(folder, "SELECT roomid, hotelid FROM '{f}/rooms.parquet'"))
@@ -386,12 +385,14 @@ def apply_change_feed(folder):
         r = None
         oid = {"customer": cid, "hotel": hid, "room": rid, "employee": eid}.get(target)
         if kind == ("customer", "create"):
-            acc, reason, new_id = created[seq]
-            if acc:
-                customers.add(new_id)
-            out[seq] = (target, action, acc, reason, new_id if acc else cid)
-            continue
-        if kind == ("customer", "update"):
+            if not has_c or fn is None or ln is None or ad is None:
+                r = "missing_field"
+            elif cid and cid in customers:
+                r = "duplicate_id"
+            else:
+                oid = cid or max(customers, default=0) + 1
+                customers.add(oid)
+        elif kind == ("customer", "update"):
             if cid is None or not has_c or fn is None or ln is None or ad is None:
                 r = "missing_field"
             elif cid not in customers:
