@@ -52,7 +52,7 @@ def stream_hourly_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_folder(spark, "stream-hourly")
     requests = read_feed_stream(spark, folder, "booking_requests")
     windows.start_hourly_counts(requests, root, f"{root}/_checkpoint").awaitTermination()
-    return windows.latest_hourly_counts(spark, root)
+    return windows.total_hourly_counts(spark, root)
 
 
 def stream_room_demand(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,14 @@
 """Windowed counts and de-duplication over the booking request stream.
 
-A request can arrive at any time after its client time, so de-duplication
-and room demand drop nothing for being late: which seqs were seen lies in
-tables, and each micro-batch looks up only those in its own seq range.  Every
-batch overwrites its own ``batch=<id>`` folders, so a replayed batch neither
-loses nor doubles anything.
-
-Hourly counts are bounded: client timestamps trail by up to three days, the
-watermark trails the latest ``ts`` by as much, and state for older windows is
-dropped once it passes them.  Windows that can no longer change are appended
-once to a ``finished`` folder; the others are carried from batch to batch in
-an ``open`` folder, so a batch reads a few days of windows, not all history.
+A request can arrive at any time after its client time, so nothing is dropped
+for being late: which seqs were seen lies in tables, and each micro-batch looks
+up only those in its own seq range.  A batch writes the counts of its new
+requests, and readers add them up.  Every batch overwrites its own ``batch=<id>``
+folders, so a replayed batch neither loses nor doubles anything.
+
+Hourly counts also go to a sink that takes each window once.  A window is finished
+when a client time of ``LATENESS_DAYS`` after its end has been read; later
+requests still change the totals, but not that sink.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from innkeep.functions import parse_day, utc_day
 from innkeep.operators.requests import room_hotels
-from innkeep.streaming.feeds import all_batches, path_exists, unseen, write_batch
+from innkeep.streaming.feeds import all_batches, earlier_batches, unseen, write_batch
 
 LATENESS_DAYS = 3
 HOURLY = "window_start timestamp, requests bigint, guest_requests bigint"
@@ -68,53 +66,50 @@ def total_demand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_counts(requests: DataFrame) -> DataFrame:
-    """Distinct requests and guest requests per UTC hour of client time.
-
-    Copies of a request share its ``ts``, so de-duplicating within the
-    watermark keeps exactly one copy.
-    """
-    d = requests.withWatermark("ts", f"{LATENESS_DAYS} days").dropDuplicatesWithinWatermark(["seq"])
-    return d.groupBy(F.window("ts", "1 hour")).agg(
+    """Requests and guest requests per UTC hour of client time."""
+    return requests.groupBy(F.window("ts", "1 hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("guest").isNotNull()).alias("guest_requests"),
     ).select(F.col("window.start").alias("window_start"), "requests", "guest_requests")
 
 
 def start_hourly_counts(requests: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """Write hourly counts: final windows to ``root/finished``, each once, and
-    after every batch all other windows to ``root/open``.
-
-    A window is final when it ends ``LATENESS_DAYS`` before the latest window
-    start.  That is at or below Spark's own watermark, so no later row can
-    change it.  ``open`` is written last and marks the batch as complete.
-    """
+    """Write the counts of each batch's new requests to ``root/counts``, and windows
+    that are finished to ``root/finished``, each once."""
     spark = requests.sparkSession
-    held_micros = (24 * LATENESS_DAYS + 1) * 3_600_000_000
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Written first, because reading a stateful batch twice would compute it twice.
-        write_batch(batch, f"{root}/updates", batch_id)
-        current = spark.read.schema(HOURLY).parquet(f"{root}/updates/batch={batch_id}")
-        before = f"{root}/open/batch={batch_id - 1}"
-        if path_exists(spark, before):
-            unchanged = spark.read.schema(HOURLY).parquet(before).join(current, "window_start", "left_anti")
-            current = current.unionByName(unchanged)
+        fresh = unseen(batch, f"{root}/seen", batch_id).dropDuplicates(["seq"])
+        write_batch(hourly_counts(fresh), f"{root}/counts", batch_id)
+        new = spark.read.schema(HOURLY).parquet(f"{root}/counts/batch={batch_id}")
+
+        # Windows before ``done`` are finished; those before ``done_before`` were so earlier.
+        latest = earlier_batches(spark, f"{root}/latest", batch_id, "ts timestamp").agg(F.max("ts").alias("ts"))
+        now = latest.unionByName(batch.agg(F.max("ts").alias("ts"))).agg(F.max("ts").alias("ts"))
+        write_batch(now, f"{root}/latest", batch_id)
+        held = F.unix_micros("ts") - (24 * LATENESS_DAYS + 1) * 3_600_000_000
         start = F.unix_micros("window_start")
-        final = start + held_micros <= F.lit(current.agg(F.max(start)).first()[0] or 0)
-        write_batch(current.where(final), f"{root}/finished", batch_id)
-        write_batch(current.where(~final), f"{root}/open", batch_id)
+        done_before, done = (frame.select(held).first()[0] for frame in (latest, now))
+        counts = earlier_batches(spark, f"{root}/counts", batch_id, HOURLY).unionByName(new)
+        due = counts.where(start <= F.lit(done))
+        if done_before is not None:
+            # Of older windows, only those that this batch brings can be missing in the sink.
+            late = new.where(start <= F.lit(done_before)).select("window_start")
+            due = due.where(start > F.lit(done_before)).unionByName(due.join(late, "window_start", "left_semi"))
+        sent = earlier_batches(spark, f"{root}/finished", batch_id, HOURLY).select("window_start")
+        write_batch(_added_up(due.join(sent, "window_start", "left_anti")), f"{root}/finished", batch_id)
+        write_batch(fresh.select("seq"), f"{root}/seen", batch_id)
+
+    return _start(requests.writeStream.foreachBatch(write), checkpoint)
+
 
-    return _start(hourly_counts(requests).writeStream.outputMode("update").foreachBatch(write), checkpoint)
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start").agg(F.sum("requests").alias("requests"), F.sum("guest_requests").alias("guest_requests"))
 
 
-def latest_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The counts of all windows after the last complete batch."""
-    if not path_exists(spark, f"{root}/open"):
-        return spark.createDataFrame([], HOURLY)
-    still_open = spark.read.schema(f"{HOURLY}, batch bigint").parquet(f"{root}/open")
-    last = still_open.agg(F.max("batch")).first()[0]
-    finished = spark.read.schema(f"{HOURLY}, batch bigint").parquet(f"{root}/finished")
-    return still_open.where(F.col("batch") == last).unionByName(finished.where(F.col("batch") <= last)).drop("batch")
+def total_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The counts of all windows, added up over the batches written so far."""
+    return _added_up(all_batches(spark, f"{root}/counts", HOURLY))
 
 
 def _start(writer, checkpoint: str) -> StreamingQuery:

@@ -169,15 +169,17 @@ def test_room_demand_counts_late_requests_over_restart_and_redelivery(spark, tab
     assert_same(spark_rows(windows.total_demand(spark, out)), duck_rows(con, windows.ROOM_DEMAND_SQL), label="demand")
 
 
-def test_hourly_counts_over_restart_equal_whole_table(spark, tables_root, tmp_path):
-    folder = f"{tables_root}/sf0.001"
-    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+def test_hourly_counts_keep_late_requests_over_restart_and_redelivery(spark, late_feed, tmp_path):
+    feed, con = late_feed
+    out, ckpt, landing = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "landing")
     _deliver_with_restart(
-        Landing(folder, landing, "booking_requests", 3),
-        lambda: windows.start_hourly_counts(read_feed_stream(spark, landing, "booking_requests", 1), out, ckpt),
+        feed, lambda: windows.start_hourly_counts(read_feed_stream(spark, landing, "booking_requests", 1), out, ckpt)
     )
-    got = spark_rows(windows.latest_hourly_counts(spark, out))
-    assert_same(got, duck_rows(duck(folder), windows.STREAM_HOURLY_REQUEST_COUNTS_SQL), label="hourly")
+    whole = duck_rows(con, windows.STREAM_HOURLY_REQUEST_COUNTS_SQL)
+    assert_same(spark_rows(windows.total_hourly_counts(spark, out)), whole, label="hourly")
+    sent = [r[0] for r in spark_rows(spark.read.parquet(f"{out}/finished"))]
+    [(latest,)] = duck_rows(con, "SELECT max(ts) - INTERVAL 73 HOUR FROM booking_requests")
+    assert sorted(sent) == sorted(r[0] for r in whole if r[0] <= latest)
 
 
 def test_days_are_utc_whatever_the_session_time_zone(spark, tables_root):
