@@ -142,7 +142,11 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """The documents into which no benchmark item leaks."""
-    return with_leaks(docs, benchmark, coverage).where(F.size("_leaks") == 0).drop("_leaks")
+    # Own columns get other names on the way, so that none can clash.
+    names = {c: c if c == "text" else f"own{i}" for i, c in enumerate(docs.columns)}
+    held = docs.select(*(F.col(f"`{c}`").alias(name) for c, name in names.items()))
+    clean = with_leaks(held, benchmark, coverage).where(F.size("_leaks") == 0)
+    return clean.select(*(F.col(name).alias(c) for c, name in names.items()))
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,6 +46,10 @@ ASSIGNED = re.compile(
 )
 #: Parts of these names.  Most texts have none, which is found out faster than by the pattern.
 NAME_PARTS = ("token", "secret", "passw", "key", "credential", "bearer")
+#: The password of a web or database address.
+IN_ADDRESS = re.compile(r"://[^\s/:@]*:([^\s/@]+)@")
+#: Unquoted values that read like prose or code: a word or name, perhaps called, indexed or closed.
+SPOKEN = re.compile(r"_*(?:[A-Z]?[a-z]+|[A-Z]+)(?:[A-Z][a-z]{2,}|[_.'’-][A-Za-z]+)*([\[(<)\]:|].*)?")
 #: Signs after an unquoted value that belong to the text around it.
 AFTER = ",;.)]}>\"'"
 #: Beginnings of keys that well-known services give out.
@@ -126,11 +130,14 @@ def shape(text: str, ordinary: Ordinary) -> list[float]:
 def _places(text: str) -> Iterator[tuple[int, int, bool]]:
     """Start and end of every candidate, and whether it is assigned to a credential's name."""
     upto, lower = 0, text.lower()
-    for match in ASSIGNED.finditer(text) if any(part in lower for part in NAME_PARTS) else ():
+    matches = list(ASSIGNED.finditer(text)) if any(part in lower for part in NAME_PARTS) else []
+    if "://" in text:
+        matches = sorted([*matches, *IN_ADDRESS.finditer(text)], key=lambda m: m.start(m.lastindex))
+    for match in matches:
         start, end = match.span(match.lastindex)
         if match.lastindex == 3:
             end = start + len(text[start:end].rstrip(AFTER))
-        if start < end:
+        if upto <= start < end:
             yield from _runs(text, upto, start)
             yield start, end, True
             upto = end
@@ -139,7 +146,7 @@ def _places(text: str) -> Iterator[tuple[int, int, bool]]:
 
 def _runs(text: str, start: int, end: int) -> Iterator[tuple[int, int, bool]]:
     for match in RUN.finditer(text, start, end):
-        if DIGIT.search(match.group()):
+        if DIGIT.search(match.group()) or PREFIXED.match(match.group()):
             yield *match.span(), False
 
 
@@ -149,9 +156,9 @@ def _known(text: str, start: int, end: int, assigned: bool, covered: float) -> f
     if PREFIXED.match(value):
         return 1.0
     if assigned:
-        # Prose such as "password: required".
-        prose = value.isalpha() and text[start - 1] not in "\"'" and covered == 1
-        return 0.0 if prose else 1.0
+        # Prose such as "password: required", code such as "token = tokens[i]".
+        spoken = SPOKEN.fullmatch(value) if text[start - 1] not in "\"'" else None
+        return 0.0 if spoken and (spoken.group(1) or text[start - 1].isspace() or covered == 1) else 1.0
     if HARMLESS.fullmatch(value) or NAMED_HARMLESS.search(text[max(0, start - NEAR) : start]) or covered > 0.7:
         return 0.0
     return None
@@ -233,22 +240,23 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     Findings are joined by a hash of the text, so equal texts are treated
     alike and documents without an id are masked, too.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    found = secrets(keyed.select(F.col("_key").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("_key")).agg(
-        F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_found")
+    # Own columns travel in one, so that no name can clash.
+    keyed = docs.select(F.struct("*").alias("own"), F.xxhash64("text").alias("key"), "text")
+    found = secrets(keyed.select(F.col("key").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("key")).agg(
+        F.sort_array(F.collect_set(F.struct("start", "length"))).alias("found")
     )
     # Text between findings, then the mask, from left to right.
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("upto"))
     masked = F.aggregate(
-        "_found", start,
+        "found", start,
         lambda s, f: F.struct(
             F.concat(s["text"], F.col("text").substr(s["upto"] + 1, f["start"] - s["upto"]), F.lit(mask)).alias("text"),
             (f["start"] + f["length"]).alias("upto"),
         ),
         lambda s: F.concat(s["text"], F.col("text").substr(s["upto"] + 1, F.length("text"))),
     )
-    joined = keyed.join(found, "_key", "left").withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(masked))
-    return joined.select(*docs.columns)
+    text = F.when(F.col("found").isNull(), F.col("text")).otherwise(masked)
+    return keyed.join(found, "key", "left").select(*((text if c == "text" else F.col("own")[c]).alias(c) for c in docs.columns))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,8 +79,8 @@ def _members_with(shingle: int):
                 counts = np.bincount((codes >> np.uint64(40)).astype(np.int64) % PROFILE, minlength=PROFILE)
                 profiles[row] = np.minimum(counts, 255).astype(np.uint8).tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), pa.array(ids, mask=sizes == 0), pa.array(profiles, pa.binary())],
-                names=["doc_id", "n_shingles", "set_id", "profile"],
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes), pa.array(ids, mask=sizes == 0), pa.array(profiles, pa.binary())],
+                names=["doc_id", "text_key", "n_shingles", "set_id", "profile"],
             )
 
     return run
@@ -210,11 +210,14 @@ def _similar(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int
     return both.where((100 + percent) * common >= percent * (F.size("_a") + F.size("_b"))).select("a", "b")
 
 
-def similar_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document: the
-    smallest id among the documents reachable over links of similar sets."""
-    docs = docs.select("doc_id", "text")
-    members = cut_lineage(docs.mapInArrow(_members_with(shingle), "doc_id long, n_shingles long, set_id long, profile binary"))
+def _grouped(docs: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """``doc_id``, a hash of the text, ``n_shingles`` and ``root`` of every row:
+    equal for rows reachable over links of similar sets, NULL without a set."""
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    docs = docs.select("text")
+    members = cut_lineage(
+        keyed.mapInArrow(_members_with(shingle), "doc_id long, text_key long, n_shingles long, set_id long, profile binary")
+    )
     counts = np.zeros(SLOTS, np.int64)
     totals = docs.mapInArrow(_slot_counts_with(shingle), "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts[totals.column("slot").to_numpy()] = totals.column("n").to_numpy()
@@ -253,9 +256,15 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHING
     more = _similar(left, docs, members, percent, shingle)
     roots = components(links.unionByName(more))
 
-    placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root")
+    return members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("root", "set_id").alias("root")
     )
+
+
+def similar_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document: the
+    smallest id among the documents reachable over links of similar sets."""
+    placed = _grouped(docs, percent, shingle)
     named = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(named, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
@@ -263,20 +272,27 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHING
 
 
 def one_of_each(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
-    """``docs`` with one document of each group of similar ones: the smallest id.
+    """``docs`` with one row of each group of similar texts: that with the smallest
+    id, or any if none has an id.
 
+    Every row is judged by its own text, also where several texts share an id.
     Of repeated rows, with the same id and text, one stays.
     """
+    placed = cut_lineage(_grouped(docs, percent, shingle))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
+    first = placed.where("root is not null").groupBy("root").agg(F.min(place).alias("first"))
     marked = (
-        similar_groups(docs, percent, shingle).groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.count(F.lit(1)).alias("_rows"), F.coalesce(F.bool_or(F.col("doc_id") != F.col("component_id")), F.lit(False)).alias("_extra"))
-        .where("_extra or _rows > 1")
+        placed.join(first, "root", "left").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.bool_or(F.coalesce(place != F.col("first"), F.lit(False))).alias("extra"))
+        .where("extra or rows > 1")
     )
-    joined = docs.join(marked, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    # Most ids stand in one row; only the texts of the others are shuffled.
-    single = joined.where("_rows is null").select(*docs.columns)
-    repeated = joined.where("not _extra").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return single.unionByName(repeated)
+    # Own columns travel in one, so that no name can clash.
+    keyed = docs.select(F.struct("*").alias("own"), "doc_id", F.xxhash64("text").alias("text_key"))
+    joined = keyed.join(marked, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
+    # Most rows occur once; only the texts of the others are shuffled.
+    single = joined.where("rows is null").select("own")
+    repeated = joined.where("not extra").dropDuplicates(["doc_id", "text_key"]).select("own")
+    return single.unionByName(repeated).select(*(F.col("own")[c].alias(c) for c in docs.columns))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

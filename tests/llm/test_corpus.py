@@ -86,7 +86,7 @@ def test_similar_groups_match_brute_force(docs, texts, shingle, percent):
     assert by_id(similar_sets.similar_groups(docs, percent, shingle), "n_shingles", "component_id") == expected
     kept = similar_sets.one_of_each(docs, percent, shingle)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == {None, *(i for i, r in enumerate(root) if i == r)}
+    assert {r["doc_id"] for r in kept.collect()} == {i for i, r in enumerate(root) if i == r}
 
 
 def test_one_of_repeated_rows_stays(spark):
@@ -95,6 +95,25 @@ def test_one_of_repeated_rows_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4]
 
 
+def test_an_unrelated_text_under_the_id_of_a_copy_stays(spark):
+    rows = [(1, "a b c d e"), (2, "a b c d e"), (2, "f g h i j"), (None, "a b c d e"), (None, "k l m n o"), (None, "k l m n o")]
+    kept = similar_sets.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, "a b c d e"), (2, "f g h i j"), (None, "k l m n o")])
+
+
+def test_stages_keep_columns_named_like_their_own(spark):
+    names = ["_key", "_rows", "_found", "_leaks", "_before", "key", "found", "rows", "own", "own1", "extra", "a.b"]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"`{n}` string" for n in names)
+    rows = [(i, f"text {i} " + " ".join(f"w{i}x{k}" for k in range(12)), "s", *names) for i in range(8)]
+    docs = spark.createDataFrame(rows, schema)
+    items = spark.createDataFrame([(1, "one item of a benchmark with words")], "item_id long, text string")
+    for kept in (
+        similar_sets.one_of_each(docs), secret_scan.mask_secrets(docs), contamination.keep_clean(docs, items), host_rules.keep_good(docs),
+    ):
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect())) == rows
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(40)]
     links = spark.createDataFrame([*chain, *((100, 101 + i) for i in range(30)), (7, 7)], "a long, b long")
@@ -237,6 +256,26 @@ def test_short_and_unusual_passwords_are_masked(spark):
     assert all(out[i][0] == text for i, text in rows[120:])
 
 
+#: Made up: prose and source code about credentials that contain none.
+HARMLESS_TEXTS = [
+    "Reset your password: it expires soon", "def f(token: str): pass", "self.token = tokens[i]", "login(token=token, user=user)",
+    "password: Optional[str] = None", "the secret: never give up", "api_key = os.environ['API_KEY']", "Token: see below.",
+    "see https://host.example/a/b:c and https://host.example:8080/path",
+]
+
+
+def test_prose_and_code_stay_and_keys_in_addresses_are_masked(spark):
+    """Made-up keys among prose and source code."""
+    rng = random.Random(9)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    rows = [(i, t) for i, t in enumerate(HARMLESS_TEXTS)]
+    rows += [(100 + i, f"postgres://user:{key()}@host/db") for i in range(30)] + [(200 + i, f'token = "{key()}"') for i in range(30)]
+    rows += [(300, "postgres://user:x7!pq@host/db"), (301, "AKIA" + "ABCDEFGHIJKLMNOP")]
+    out = by_id(secret_scan.mask_secrets(spark.createDataFrame(rows, "doc_id long, text string")), "text")
+    assert [out[i][0] for i in range(len(HARMLESS_TEXTS))] == HARMLESS_TEXTS
+    assert {out[i][0] for i in [*range(100, 130), 300]} == {"postgres://user:[secret]@host/db"} and out[301] == ("[secret]",)
+
+
 def test_keys_in_json_and_headers_are_masked(spark):
     """Made-up keys and numbers."""
     rng = random.Random(6)
