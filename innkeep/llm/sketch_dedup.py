@@ -9,10 +9,10 @@ a turn or two.  Small ones take more, and after as many turns as there are bins
 each further turn fills one bin with all shingles, so that every coordinate gets
 a value and the time stays near the size of the set.
 
-Sets that agree in a whole band of coordinates are compared: by their full
-sketches first, whose agreement lies close to the similarity, and those that
-stay on their full sets, so that every link is right.  A pair at the limit
-goes unseen with a chance below ``MISS``.
+Sets that agree in a whole band of coordinates are compared: by one bit of every
+coordinate first, where few pairs below the limit come through, and those that stay
+by their full sets, so that every link is right.  A pair at the limit
+goes unseen with a chance near ``MISS``.
 
 Equal sets are one set, however many documents have it.  The sets of a band are
 first compared with one of them only; others meet each other only if that leaves
@@ -32,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm.components import components
@@ -43,13 +43,13 @@ from innkeep.session import cut_lineage
 SHINGLE = 5
 #: Sets are similar from this intersection per cent of the union.
 PERCENT = 80
-#: Coordinates of a sketch.
-COORDINATES = 160
+#: Coordinates of a sketch, and how many of them make up the bands.
+COORDINATES, BANDED = 2048, 160
 #: Greatest chance to overlook a pair whose similarity is just high enough.
 MISS = 1e-5
 #: Standard errors by which the agreement of two sketches may fall short of the
 #: similarity asked for before their sets are taken to be different.
-ERRORS = 6
+ERRORS = 4.5
 #: Keys of more than this share of all rows are looked up in a broadcast table,
 #: which therefore has at most as many rows as this number.
 HOT_SHARE = 10_000
@@ -61,7 +61,7 @@ def band_rows(percent: int) -> int:
     """Most coordinates of a band at which similar sets are still overlooked
     with a chance of at most ``MISS``."""
     def missed(rows: int) -> float:
-        return (1 - (percent / 100) ** rows) ** (COORDINATES // rows)
+        return (1 - (percent / 100) ** rows) ** (BANDED // rows)
 
     return max([rows for rows in range(1, 33) if missed(rows) <= MISS], default=1)
 
@@ -124,10 +124,10 @@ def _set_ids(code: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarr
 
 
 def _sketched(shingle: int, rows: int):
-    """A mapInArrow function: documents in, the id, size, bands and shortened
-    sketch of their sets out."""
+    """A mapInArrow function: documents in, the id, size, bands and sketch, cut to
+    one bit a coordinate, of their sets out."""
     weights = mixed(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
-    bands = COORDINATES // rows
+    bands = BANDED // rows
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,34 +142,29 @@ def _sketched(shingle: int, rows: int):
                     sketch = sketches(np.repeat(np.arange(n), sizes), code, n)
                     sums = (sketch[:, : bands * rows].reshape(n, bands, rows) * weights).sum(2, dtype=np.uint64)
                     sums = mixed(sums + np.arange(bands, dtype=np.uint64)).view(np.int64)
-                    for i, key, coordinates in zip(place, sums, sketch.astype(np.uint8), strict=True):
-                        keys[i], short[i] = key, coordinates.tobytes()
+                    bits = np.packbits((sketch & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+                    for i, key, packed in zip(place, sums, bits, strict=True):
+                        keys[i], short[i] = key, packed
                 part = batch.slice(words.first_row, words.n_rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_key"), pa.array(count), pa.array(ids, mask=count == 0),
-                     pa.array(keys, pa.list_(pa.int64())), pa.array(short, pa.binary())],
+                     pa.array(keys, pa.list_(pa.int64())), pa.array(short, pa.list_(pa.int64()))],
                     names=["doc_id", "text_key", "n_shingles", "set_id", "bands", "sketch"],
                 )
 
     return run
 
 
-def _agreeing(percent: int):
-    """A mapInArrow function: pairs with their sketches in, those out that
-    agree often enough to be similar."""
-    share = percent / 100
-    least = COORDINATES * share - ERRORS * (COORDINATES * share * (1 - share)) ** 0.5
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, COORDINATES)
-                for c in ("sketch_a", "sketch_b")
-            )
-            near = pa.array((one == two).sum(1) >= least)
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(near), batch.column("b").filter(near)], names=["a", "b"])
-
-    return run
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and sketches leave it open that two sets are similar.  Bits of
+    different coordinates agree half the time."""
+    size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    apart = sum(
+        (F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(COORDINATES // 64)), start=F.lit(0)
+    )
+    share = (1 - percent / 100) / 2
+    most = COORDINATES * share + ERRORS * (COORDINATES * share * (1 - share)) ** 0.5
+    return (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)) & (apart <= most)
 
 
 def _full_sets(shingle: int):
@@ -193,11 +188,7 @@ def _full_sets(shingle: int):
 
 def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int, shingle: int) -> DataFrame:
     """The pairs (``a``, ``b``) of set ids whose full sets are similar."""
-    one, two = (
-        sets.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"
-    )
-    close = pairs.join(one, "a").join(two, "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    close = cut_lineage(close.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_agreeing(percent), "a long, b long"))
+    close = cut_lineage(pairs)
     asked = close.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     texts = docs.join(sets.join(asked, "set_id").select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
     full = cut_lineage(texts.select("text").mapInArrow(_full_sets(shingle), "set_id long, codes array<long>").dropDuplicates(["set_id"]))
@@ -225,7 +216,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, shingle: int
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     members = cut_lineage(docs.mapInArrow(
         _sketched(shingle, band_rows(percent)),
-        "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>, sketch binary",
+        "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>, sketch array<long>",
     ))
     sets = cut_lineage(members.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_rows"), F.min("text_key").alias("text_key"),
@@ -236,20 +227,24 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, shingle: int
     shared = entries.groupBy("band").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
     met = cut_lineage(entries.join(shared.drop("last"), "band"))
     pairs = met.where("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
+    looks = sets.select("set_id", "n_shingles", "sketch")
+    pairs = pairs.join(looks.alias("x"), F.col("a") == F.col("x.set_id")).join(
+        looks.alias("y"), (F.col("b") == F.col("y.set_id")) & _may_be_similar("x", "y", percent)
+    ).select("a", "b")
     links = _similar(pairs, docs, sets, percent, shingle)
 
     # What is left: sets of one band that are still in different groups.
     roots = components(links).withColumnRenamed("node", "set_id")
     apart = met.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     split = apart.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    apart = apart.where("set_id <> first").join(split, "band").join(sets.select("set_id", "n_shingles"), "set_id")
+    apart = apart.where("set_id <> first").join(split, "band").join(looks, "set_id")
     block = F.floor(F.log("n_shingles") / F.log(F.lit(100.001 / percent)))
-    apart = cut_lineage(apart.select("band", "set_id", "root", block.alias("block")))
+    apart = cut_lineage(apart.select("band", "set_id", "root", "n_shingles", "sketch", block.alias("block")))
     # Similar sets differ in size by at most one block.
     near = apart.withColumn("block", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)))
     pairs = (
         apart.alias("x").join(near.alias("y"), ["band", "block"])
-        .where("x.set_id < y.set_id and x.root <> y.root").select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+        .where(F.expr("x.set_id < y.set_id and x.root <> y.root") & _may_be_similar("x", "y", percent)).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
     )
     links = links.unionByName(_similar(pairs, docs, sets, percent, shingle))
 
