@@ -9,10 +9,10 @@ a turn or two.  Small ones take more, and after as many turns as there are bins
 each further turn fills one bin with all shingles, so that every coordinate gets
 a value and the time stays near the size of the set.
 
-Sets that agree in a whole band of coordinates are compared: by one bit of every
-coordinate first, where few pairs below the limit come through, and those that stay
-by their full sets, so that every link is right.  A pair at the limit
-goes unseen with a chance near ``MISS``.
+Sets that agree in a whole band of coordinates are compared.  They get longer
+sketches, of which a bit of every coordinate is kept; few pairs below the limit come
+through these, and those that do are compared by their full sets, so that every link
+is right.  A pair at the limit goes unseen with a chance near ``MISS``.
 
 Equal sets are one set, however many documents have it.  The sets of a band are
 first compared with one of them only; others meet each other only if that leaves
@@ -43,8 +43,8 @@ from innkeep.session import cut_lineage
 SHINGLE = 5
 #: Sets are similar from this intersection per cent of the union.
 PERCENT = 80
-#: Coordinates of a sketch, and how many of them make up the bands.
-COORDINATES, BANDED = 2048, 160
+#: Coordinates of the sketches that are cut into bands, and of those that are compared.
+BANDED, COMPARED = 160, 2048
 #: Greatest chance to overlook a pair whose similarity is just high enough.
 MISS = 1e-5
 #: Standard errors by which the agreement of two sketches may fall short of the
@@ -92,7 +92,7 @@ def shingle_sets(words: Words, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     return row[new], code[new]
 
 
-def sketches(row: np.ndarray, code: np.ndarray, n_rows: int, size: int = COORDINATES) -> np.ndarray:
+def sketches(row: np.ndarray, code: np.ndarray, n_rows: int, size: int = BANDED) -> np.ndarray:
     """The sketches of ``n_rows`` sets, each with an element at least, given as
     pairs of row and element."""
     out = np.full((n_rows, size), _EMPTY)
@@ -123,9 +123,8 @@ def _set_ids(code: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return np.add.reduceat(mixed(code + np.repeat(sizes, sizes).astype(np.uint64)), first).view(np.int64)
 
 
-def _sketched(shingle: int, rows: int):
-    """A mapInArrow function: documents in, the id, size, bands and sketch, cut to
-    one bit a coordinate, of their sets out."""
+def _banded(shingle: int, rows: int):
+    """A mapInArrow function: documents in, the id, size and bands of their sets out."""
     weights = mixed(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
     bands = BANDED // rows
 
@@ -135,21 +134,18 @@ def _sketched(shingle: int, rows: int):
                 row, code = shingle_sets(words, shingle)
                 used, first, sizes = np.unique(row, return_index=True, return_counts=True)
                 n, place = len(used), used - words.first_row
-                count, ids = np.zeros(words.n_rows, np.int64), np.zeros(words.n_rows, np.int64)
-                keys, short = [None] * words.n_rows, [None] * words.n_rows
+                count, ids, keys = np.zeros(words.n_rows, np.int64), np.zeros(words.n_rows, np.int64), [None] * words.n_rows
                 if n:
                     count[place], ids[place] = sizes, _set_ids(code, first, sizes)
                     sketch = sketches(np.repeat(np.arange(n), sizes), code, n)
                     sums = (sketch[:, : bands * rows].reshape(n, bands, rows) * weights).sum(2, dtype=np.uint64)
-                    sums = mixed(sums + np.arange(bands, dtype=np.uint64)).view(np.int64)
-                    bits = np.packbits((sketch & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
-                    for i, key, packed in zip(place, sums, bits, strict=True):
-                        keys[i], short[i] = key, packed
+                    for i, key in zip(place, mixed(sums + np.arange(bands, dtype=np.uint64)).view(np.int64), strict=True):
+                        keys[i] = key
                 part = batch.slice(words.first_row, words.n_rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_key"), pa.array(count), pa.array(ids, mask=count == 0),
-                     pa.array(keys, pa.list_(pa.int64())), pa.array(short, pa.list_(pa.int64()))],
-                    names=["doc_id", "text_key", "n_shingles", "set_id", "bands", "sketch"],
+                     pa.array(keys, pa.list_(pa.int64()))],
+                    names=["doc_id", "text_key", "n_shingles", "set_id", "bands"],
                 )
 
     return run
@@ -160,15 +156,16 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     different coordinates agree half the time."""
     size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     apart = sum(
-        (F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(COORDINATES // 64)), start=F.lit(0)
+        (F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(COMPARED // 64)), start=F.lit(0)
     )
     share = (1 - percent / 100) / 2
-    most = COORDINATES * share + ERRORS * (COORDINATES * share * (1 - share)) ** 0.5
+    most = COMPARED * share + ERRORS * (COMPARED * share * (1 - share)) ** 0.5
     return (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)) & (apart <= most)
 
 
 def _full_sets(shingle: int):
-    """A mapInArrow function: texts in, their sets out."""
+    """A mapInArrow function: texts in, their sets and a bit of each coordinate of
+    their longer sketches out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,25 +174,23 @@ def _full_sets(shingle: int):
                 if not len(row):
                     continue
                 _, first, sizes = np.unique(row, return_index=True, return_counts=True)
+                sketch = sketches(np.repeat(np.arange(len(first)), sizes), code, len(first), COMPARED)
+                bits = np.packbits((sketch & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
                 ends = pa.array(np.r_[first, len(row)].astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_set_ids(code, first, sizes)), pa.ListArray.from_arrays(ends, pa.array(code.view(np.int64)))],
-                    names=["set_id", "codes"],
+                    [pa.array(_set_ids(code, first, sizes)), pa.array(sizes), pa.ListArray.from_arrays(ends, pa.array(code.view(np.int64))),
+                     pa.array(list(bits), pa.list_(pa.int64()))],
+                    names=["set_id", "n_shingles", "codes", "sketch"],
                 )
 
     return run
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int, shingle: int) -> DataFrame:
+def _similar(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of set ids whose full sets are similar."""
-    close = cut_lineage(pairs)
-    asked = close.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    texts = docs.join(sets.join(asked, "set_id").select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
-    full = cut_lineage(texts.select("text").mapInArrow(_full_sets(shingle), "set_id long, codes array<long>").dropDuplicates(["set_id"]))
-    both = close.join(full.select(F.col("set_id").alias("a"), F.col("codes").alias("codes_a")), "a").join(
-        full.select(F.col("set_id").alias("b"), F.col("codes").alias("codes_b")), "b"
-    )
+    one, two = (full.select(F.col("set_id").alias(x), F.col("codes").alias(f"codes_{x}")) for x in "ab")
     common = F.size(F.array_intersect("codes_a", "codes_b"))
+    both = pairs.join(one, "a").join(two, "b")
     return cut_lineage(both.where((100 + percent) * common >= percent * (F.size("codes_a") + F.size("codes_b"))).select("a", "b"))
 
 
@@ -215,23 +210,26 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, shingle: int
     sets, and whether that is its own."""
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     members = cut_lineage(docs.mapInArrow(
-        _sketched(shingle, band_rows(percent)),
-        "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>, sketch array<long>",
+        _banded(shingle, band_rows(percent)), "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>"
     ))
     sets = cut_lineage(members.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_rows"), F.min("text_key").alias("text_key"),
-        F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
+        F.first("bands").alias("bands"),
     ))
 
     entries = sets.select("set_id", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
     met = cut_lineage(entries.join(shared.drop("last"), "band"))
     pairs = met.where("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
-    looks = sets.select("set_id", "n_shingles", "sketch")
+    asked = sets.join(met.select("set_id").distinct(), "set_id").select("text_key")
+    texts = docs.join(asked, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
+    full = texts.mapInArrow(_full_sets(shingle), "set_id long, n_shingles long, codes array<long>, sketch array<long>")
+    full = cut_lineage(full.dropDuplicates(["set_id"]))
+    looks = full.select("set_id", "n_shingles", "sketch")
     pairs = pairs.join(looks.alias("x"), F.col("a") == F.col("x.set_id")).join(
         looks.alias("y"), (F.col("b") == F.col("y.set_id")) & _may_be_similar("x", "y", percent)
     ).select("a", "b")
-    links = _similar(pairs, docs, sets, percent, shingle)
+    links = _similar(pairs, full, percent)
 
     # What is left: sets of one band that are still in different groups.
     roots = components(links).withColumnRenamed("node", "set_id")
@@ -246,7 +244,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, shingle: int
         apart.alias("x").join(near.alias("y"), ["band", "block"])
         .where(F.expr("x.set_id < y.set_id and x.root <> y.root") & _may_be_similar("x", "y", percent)).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
     )
-    links = links.unionByName(_similar(pairs, docs, sets, percent, shingle))
+    links = links.unionByName(_similar(pairs, full, percent))
 
     roots = components(links).withColumnRenamed("node", "set_id")
     placed = sets.select("set_id", "doc_id", "n_rows").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

@@ -77,7 +77,7 @@ def test_sketches_agree_as_often_as_sets_are_similar():
             agreed.append((both[0] == both[1]).mean())
         similarity = common / (2 * size - common)
         assert np.mean(agreed) == pytest.approx(similarity, abs=0.04)
-        assert np.std(agreed) < 2 * (similarity * (1 - similarity) / sketch_dedup.COORDINATES) ** 0.5
+        assert np.std(agreed) < 2 * (similarity * (1 - similarity) / sketch_dedup.BANDED) ** 0.5
 
 
 def test_groups_without_ids_or_rows(spark):
