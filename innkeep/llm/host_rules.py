@@ -113,8 +113,9 @@ def host_verdicts(counted: DataFrame) -> DataFrame:
     """One row per host: documents, failing ones, the shrunk failure rate and
     whether the host is dropped.
 
-    The prior is a beta distribution with the mean and variance of the hosts'
-    own rates; where they do not vary, every host gets the common rate.
+    The prior is a beta distribution with the common rate as its mean.  Its weight, in
+    documents, comes from how much more the hosts differ than chance alone makes
+    them; hosts count by their documents.  If they do not, all get the common rate.
     """
     fails = F.col("base_failed") | (F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words"))
     hosts = (
@@ -122,17 +123,19 @@ def host_verdicts(counted: DataFrame) -> DataFrame:
         .groupBy("source")
         .agg(F.count(F.lit(1)).alias("n_docs"), F.count_if(fails).alias("n_failed"))
     )
+    n, failed = F.sum("n_docs"), F.sum("n_failed")
     rates = hosts.agg(
-        (F.sum("n_failed") / F.sum("n_docs")).alias("mean"),
-        F.coalesce(F.var_samp(F.col("n_failed") / F.col("n_docs")), F.lit(0.0)).alias("var"),
+        (failed / n).alias("mean"),
+        (F.count(F.lit(1)) - 1).alias("others"),
+        (F.sum(F.col("n_failed") ** 2 / F.col("n_docs")) - failed**2 / n).alias("spread"),
+        (n - F.sum(F.col("n_docs") ** 2) / n).alias("room"),
     )
+    # The share of the variance that lies between hosts, by the method of moments.
+    chance, room = F.col("mean") * (1 - F.col("mean")) * F.col("others"), F.col("room") - F.col("others")
+    between = (F.col("spread") - chance) / (F.col("mean") * (1 - F.col("mean")) * room)
     # One row per corpus: the common rate and how many documents the prior weighs.
-    prior = rates.select(
-        "mean",
-        F.when(F.col("var") > 0, F.greatest(F.lit(1.0), F.col("mean") * (1 - F.col("mean")) / F.col("var") - 1))
-        .otherwise(F.lit(1e9))
-        .alias("weight"),
-    ).first()
+    usable = (F.col("mean") > 0) & (F.col("mean") < 1) & (room > 0) & (F.col("spread") > chance)
+    prior = rates.select("mean", F.when(usable, F.greatest(F.lit(1.0), 1 / between - 1)).otherwise(F.lit(1e9)).alias("weight")).first()
     mean, weight = (prior["mean"], prior["weight"]) if prior and prior["mean"] is not None else (0.0, 1.0)
     rate = (F.col("n_failed") + F.lit(float(mean * weight))) / (F.col("n_docs") + F.lit(float(weight)))
     return hosts.withColumn("host_failure_rate", rate).withColumn("host_dropped", rate > MAX_HOST_FAILURES)

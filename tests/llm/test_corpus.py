@@ -142,6 +142,15 @@ def test_a_failing_host_is_dropped_with_its_good_pages(spark):
     assert {r["doc_id"] for r in kept.collect()} == {*range(40), 200, 202}
 
 
+def test_small_hosts_that_are_no_worse_than_others_stay(spark):
+    """Made-up hosts of one to four documents, each of which fails with the same chance."""
+    rng = random.Random(12)
+    rows = [(f"h{i}", rng.random() < 0.2, 0, 20) for i in range(3_000) for _ in range(rng.randint(1, 4))]
+    rows += [("bad", i > 0, 0, 20) for i in range(60)]
+    found = host_rules.host_verdicts(spark.createDataFrame(rows, "source string, base_failed boolean, n_symbols long, n_words long"))
+    assert [r["source"] for r in found.where("host_dropped").collect()] == ["bad"]
+
+
 def test_targets_stop_at_two_passes_and_share_the_excess():
     targets = mixing.source_targets({"a": 100, "b": 1000, None: 1000})
     assert targets["a"] == 200
