@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions import utc_day
 from innkeep.operators.ordering import assign_running_ids, number_in_order
-from innkeep.operators.requests import clash, distinct_requests, room_hotels, stay_reason, with_days
+from innkeep.operators.requests import distinct_requests, join_clashing, room_hotels, stay_reason, with_days
 from innkeep.schema import BOOKED, CHECKED_IN
 from innkeep.session import cut_lineage
 from innkeep.sources.tables import Lodging
@@ -155,11 +155,8 @@ def first_come(cands: DataFrame, fold_limit: int = FOLD_LIMIT) -> DataFrame:
 
 def _stored_clash(req: DataFrame, stays: DataFrame) -> DataFrame:
     """Seqs whose requested range clashes with a stored stay on the room."""
-    st = stays.select(F.col("roomid").alias("_roomid"), "startdate", "enddate")
-    cond = (F.col("room_id") == F.col("_roomid")) & clash(
-        F.col("startdate"), F.col("enddate"), F.col("start_day"), F.col("end_day")
-    )
-    return req.select("seq", "room_id", "start_day", "end_day").join(st, cond, "left_semi").select("seq")
+    stays = stays.select(F.col("roomid").alias("room_id"), "startdate", "enddate")
+    return join_clashing(req.select("seq", "room_id", "start_day", "end_day"), stays, "left_semi").select("seq").distinct()
 
 
 def _flag(df: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions import parse_day
+from innkeep.operators.time_bins import BIN, near_in_time
 from innkeep.schema import BOOKED
 from innkeep.session import cut_lineage
 from innkeep.sources.tables import Lodging
@@ -76,16 +77,26 @@ def clash(start: F.Column, end: F.Column, s: F.Column, e: F.Column) -> F.Column:
     return ((start <= e) & (end >= s)) | ((start >= s) & (start <= e))
 
 
+def join_clashing(requests: DataFrame, stays: DataFrame, how: str) -> DataFrame:
+    """Join requests (``room_id, start_day, end_day``) to the stays (``room_id,
+    startdate, enddate``) they clash with.
+
+    A request can appear twice with the same stay; see :func:`near_in_time`.
+    """
+    asked, stored = near_in_time(requests, stays)
+    keys = ["room_id", *BIN]
+    stored = stored.select(*(F.col(c).alias(f"_{c}" if c in keys else c) for c in stored.columns))
+    same = [F.col(c) == F.col(f"_{c}") for c in keys]
+    return asked.join(stored, [*same, clash(F.col("startdate"), F.col("enddate"), F.col("start_day"), F.col("end_day"))], how)
+
+
 def _conflicts(requests: DataFrame, stays: DataFrame, id_col: str) -> DataFrame:
     req = with_days(requests).where(F.col("start_day").isNotNull() & F.col("end_day").isNotNull())
     # Materialised so the dates are parsed once per request rather than once
     # per candidate stay inside the join's range condition.
     req = cut_lineage(req.select("seq", "room_id", "start_day", "end_day"))
-    st = stays.select(F.col("roomid").alias("s_roomid"), F.col(id_col).alias("stay_id"), "startdate", "enddate")
-    cond = (F.col("room_id") == F.col("s_roomid")) & clash(
-        F.col("startdate"), F.col("enddate"), F.col("start_day"), F.col("end_day")
-    )
-    return req.join(st, cond, "left").groupBy("seq").agg(F.count_distinct("stay_id").alias("conflicts"))
+    st = stays.select(F.col("roomid").alias("room_id"), F.col(id_col).alias("stay_id"), "startdate", "enddate")
+    return join_clashing(req, st, "left").groupBy("seq").agg(F.count_distinct("stay_id").alias("conflicts"))
 
 
 def booking_conflicts(db: Lodging, requests: DataFrame) -> DataFrame:
