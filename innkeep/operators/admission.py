@@ -194,14 +194,18 @@ def _decide(checked: DataFrame, stays: DataFrame, eligible: F.Column, fold_limit
     return out.withColumn("_free", F.col("pre_reason").isNull() & F.col("stored_clash").isNull() & ~F.col("taken"))
 
 
-def admit_booking_requests(db: Lodging, requests: DataFrame, fold_limit: int = FOLD_LIMIT):
+def highest_id(table: DataFrame, id_col: str) -> int:
+    return table.agg(F.max(id_col)).first()[0] or 0
+
+
+def admit_booking_requests(db: Lodging, requests: DataFrame, fold_limit: int = FOLD_LIMIT, last_id: int | None = None):
     """Decide booking requests from known guests in ``seq`` order.
 
     Rows repeating a seq are one request; requests carrying a new guest are
     left to :func:`register_and_book`.  Reasons, first that applies:
     missing_field, bad_date, bad_range, customer_not_found, room_not_found,
-    room_unavailable.  Accepted requests get ids after the stored maximum in
-    seq order.  Returns ``(outcomes, new_bookings)``.
+    room_unavailable.  Accepted requests get ids after ``last_id``, by default
+    the stored maximum, in seq order.  Returns ``(outcomes, new_bookings)``.
     """
     req = with_days(
         distinct_requests(requests.where(F.col("guest").isNull()), "room_id", "customer_id", "start_date", "end_date")
@@ -221,10 +225,10 @@ def admit_booking_requests(db: Lodging, requests: DataFrame, fold_limit: int = F
     checked = req.withColumn("pre_reason", pre)
     booked = db.bookings.where(F.col("status") == BOOKED)
     out = _decide(checked, booked, F.lit(True), fold_limit)
-    return _finish_bookings(db, out)
+    return _finish_bookings(db, out, last_id=last_id)
 
 
-def _finish_bookings(db: Lodging, out: DataFrame, extra_cols=()):
+def _finish_bookings(db: Lodging, out: DataFrame, extra_cols=(), last_id: int | None = None):
     accepted = F.col("admitted") & F.col("_free")
     out = out.withColumn("accepted", F.coalesce(accepted, F.lit(False))).withColumn(
         "reason",
@@ -233,8 +237,8 @@ def _finish_bookings(db: Lodging, out: DataFrame, extra_cols=()):
         ),
     )
     out = cut_lineage(out)
-    stored_max = db.bookings.agg(F.coalesce(F.max("bookingid"), F.lit(0)).alias("m")).scalar()
-    numbered = number_in_order(out.where("accepted").select("seq"), stored_max, "bookingid")
+    last_id = highest_id(db.bookings, "bookingid") if last_id is None else last_id
+    numbered = number_in_order(out.where("accepted").select("seq"), F.lit(last_id), "bookingid")
     outcomes = out.join(numbered, "seq", "left").select(
         "seq", *extra_cols, "accepted", "reason", "bookingid"
     )
@@ -255,7 +259,7 @@ def _finish_bookings(db: Lodging, out: DataFrame, extra_cols=()):
     return outcomes, new_rows
 
 
-def admit_renting_requests(db: Lodging, requests: DataFrame, fold_limit: int = FOLD_LIMIT):
+def admit_renting_requests(db: Lodging, requests: DataFrame, fold_limit: int = FOLD_LIMIT, last_id: int | None = None):
     """Decide check-in and walk-in renting requests in ``seq`` order.
 
     Reasons, first that applies: missing_field, bad_date, bad_range,
@@ -263,7 +267,8 @@ def admit_renting_requests(db: Lodging, requests: DataFrame, fold_limit: int = F
     Availability is judged against stored rentings of any status and earlier
     accepted requests; bookings are not consulted.  A request with an unknown
     guest is still judged for availability but is never accepted, so it
-    blocks nothing.  Returns ``(outcomes, new_rentings, checked_in_bookings)``.
+    blocks nothing.  New ids follow ``last_id`` as for bookings.  Returns
+    ``(outcomes, new_rentings, checked_in_bookings)``.
     """
     req = with_days(
         distinct_requests(
@@ -292,8 +297,8 @@ def admit_renting_requests(db: Lodging, requests: DataFrame, fold_limit: int = F
         .otherwise(F.lit(CUSTOMER_NOT_FOUND)),
     )
     out = cut_lineage(out)
-    stored_max = db.rentings.agg(F.coalesce(F.max("rentingid"), F.lit(0)).alias("m")).scalar()
-    numbered = number_in_order(out.where("accepted").select("seq"), stored_max, "rentingid")
+    last_id = highest_id(db.rentings, "rentingid") if last_id is None else last_id
+    numbered = number_in_order(out.where("accepted").select("seq"), F.lit(last_id), "rentingid")
     outcomes = cut_lineage(out.join(numbered, "seq", "left").select("seq", "accepted", "reason", "rentingid"))
     acc = outcomes.where("accepted").join(
         out.select("seq", "room_id", "room_hotelid", "customer_id", "employee_id", "booking_id",

@@ -7,10 +7,11 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from innkeep.operators import admission
 from innkeep.plans import streams
-from innkeep.schema import FEED_DDL
+from innkeep.schema import FEED_DDL, TABLE_DDL
 from innkeep.sources.tables import Lodging
 from innkeep.streaming import admission as stream_admission
 from innkeep.streaming import windows
@@ -198,3 +199,22 @@ def test_days_are_utc_whatever_the_session_time_zone(spark, tables_root):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert_same(demand, duck_rows(duck(folder), ROOM_DEMAND_SQL), label="demand")
     assert_same(lead, duck_rows(duck(folder), REQUEST_LEAD_TIMES_SQL), label="lead")
+
+
+def test_a_batch_opens_only_the_stays_around_its_rooms_and_dates(spark, tmp_path):
+    """Ten years of made-up stays; one request looks at a sliver of them."""
+    ids = spark.range(20_000)
+    start = F.date_add(F.lit("2016-01-01").cast("date"), (F.col("id") / 200 * 36).cast("int"))
+    stays = ids.select(
+        F.col("id").alias("bookingid"), (F.col("id") % 200).alias("roomid"), F.lit(1).cast("long").alias("hotelid"),
+        F.lit(1).cast("long").alias("customerid"), start.alias("startdate"), F.date_add(start, 2).alias("enddate"), F.lit("Booked").alias("status"),
+    )
+    out = stream_admission.StreamOutput(str(tmp_path / "out"))
+    stream_admission._begin(stays, "bookingid", out)
+    request = spark.createDataFrame([(7, "2025-09-01", "2025-11-30")], "room_id long, start_date string, end_date string")
+    near = stream_admission.near_stays(request, out, 0, TABLE_DDL["bookings"])
+    wanted = stays.where("roomid = 7 and startdate <= '2025-11-30' and enddate >= '2025-09-01'")
+    assert wanted.count() > 0 and wanted.exceptAll(near.select(*wanted.columns)).isEmpty()
+    assert near.select("roomid").distinct().count() < 200 / 8
+    assert near.agg(F.min("enddate")).first()[0].isoformat() >= "2025-09-01"
+    assert stream_admission._last_id(spark, out, 0) == 19_999
