@@ -14,12 +14,13 @@ a benchmark of any size fits.
 Edge cases: words are runs of letters and digits without case; NULL and empty
 texts match nothing; items of fewer than ``PIECE`` words are too short to
 tell and match nothing; repeated items are reported one by one; an empty
-benchmark leaves every document clean.
+benchmark leaves every document clean; texts of any length are searched whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from innkeep.llm.words import lettered, words_of
+from innkeep.llm.words import lettered, run_codes, words_of
 
 #: Shortest common piece in words.
 PIECE = 5
@@ -41,25 +42,62 @@ LEAKS = T.ArrayType(T.StructType([
 ]))
 
 
-def tiles(doc_at: np.ndarray, item_at: np.ndarray, size: int = PIECE) -> list[tuple[int, int, int]]:
-    """Greedy tiling from seeds: words ``doc_at[i]`` and ``item_at[i]`` start a
-    common run of ``size`` words.  Returns (place in document, place in item,
-    length), longest first, the earliest of equally long ones."""
+@dataclass
+class Seeds:
+    """Runs of ``PIECE`` words in one text: the places where they start, in
+    order, and their hashes."""
+
+    at: np.ndarray
+    code: np.ndarray
+
+    def runs(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places of ``n`` seeds in a row, and the hash of each such run."""
+        start = np.flatnonzero(self.at[n - 1 :] - self.at[: len(self.at) - n + 1] == n - 1)
+        return self.at[start], run_codes(self.code, start, n)
+
+    def longest(self) -> int:
+        edges = np.flatnonzero(np.diff(self.at) != 1) + 1
+        return int(np.diff(np.concatenate([[0], edges, [len(self.at)]])).max())
+
+    def without(self, start: int, length: int) -> Seeds:
+        """The seeds that share no word with a marked run of words."""
+        free = (self.at + PIECE <= start) | (self.at >= start + length)
+        return Seeds(self.at[free], self.code[free])
+
+
+def _common(doc: Seeds, item: Seeds, n: int) -> tuple[int, int] | None:
+    """Where the first common run of ``n`` seeds starts in both texts."""
+    (doc_at, doc_runs), (item_at, item_runs) = doc.runs(n), item.runs(n)
+    hits = np.flatnonzero(np.isin(doc_runs, item_runs))
+    if not len(hits):
+        return None
+    return int(doc_at[hits[0]]), int(item_at[np.flatnonzero(item_runs == doc_runs[hits[0]])[0]])
+
+
+def tiles(doc: Seeds, item: Seeds) -> list[tuple[int, int, int]]:
+    """Greedy tiling: (place in document, place in item, length in words) of the
+    common pieces, longest first, the earliest of equally long ones.
+
+    The longest common run is found by halving the range of its length and
+    comparing rolling hashes of runs that long, so work and memory follow the
+    texts' lengths, however often they repeat the same words.
+    """
     found = []
-    order = np.lexsort((item_at, item_at - doc_at))
-    doc_at, item_at = doc_at[order], item_at[order]
-    while len(doc_at):
-        new = np.ones(len(doc_at), bool)
-        new[1:] = (np.diff(doc_at) != 1) | (np.diff(item_at) != 1)
-        heads = np.flatnonzero(new)
-        lengths = np.diff(np.append(heads, len(doc_at)))
-        longest = heads[lengths == lengths.max()]
-        best = longest[np.lexsort((doc_at[longest], item_at[longest]))[0]]
-        length = int(lengths.max()) + size - 1
-        d, i = int(doc_at[best]), int(item_at[best])
-        found.append((d, i, length))
-        free = ((doc_at + size <= d) | (doc_at >= d + length)) & ((item_at + size <= i) | (item_at >= i + length))
-        doc_at, item_at = doc_at[free], item_at[free]
+    while len(doc.at) and len(item.at):
+        low, high, best = 0, min(doc.longest(), item.longest()), None
+        n = high  # most items stand in a document as a whole
+        while low < high:
+            place = _common(doc, item, n)
+            if place:
+                low, best = n, place
+            else:
+                high = n - 1
+            n = (low + high + 1) // 2
+        if not best:
+            break
+        length = low + PIECE - 1
+        found.append((*best, length))
+        doc, item = doc.without(best[0], length), item.without(best[1], length)
     return found
 
 
@@ -90,20 +128,23 @@ class _Block:
             if not len(hit):
                 continue
             row = words.row[at[hit]]
-            for cut in np.split(np.arange(len(hit)), np.flatnonzero(np.diff(row)) + 1):
-                one = hit[cut]
-                many = np.searchsorted(self.seeds, codes[one], "right") - low[one]
-                pick = np.repeat(low[one], many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-                doc_at, item = np.repeat(at[one], many), self.items[pick]
-                order = np.argsort(item, kind="stable")
-                for group in np.split(order, np.flatnonzero(np.diff(item[order])) + 1):
-                    n, places = int(self.n_words[item[group[0]]]), self.places[pick[group]]
+            for one in np.split(hit, np.flatnonzero(np.diff(row)) + 1):
+                # Each different seed of the text is looked up once.
+                first = low[one][np.unique(codes[one], return_index=True)[1]]
+                many = np.searchsorted(self.seeds, self.seeds[first], "right") - first
+                pick = np.repeat(first, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+                pick = pick[np.lexsort((self.places[pick], self.items[pick]))]
+                for group in np.split(pick, np.flatnonzero(np.diff(self.items[pick])) + 1):
+                    number = self.items[group[0]]
+                    n = int(self.n_words[number])
                     # Seeds that cannot cover enough need no tiling.
-                    if min(n, len(np.unique(places)) * PIECE) < coverage * n:
+                    if min(n, len(group) * PIECE) < coverage * n:
                         continue
-                    covered = sum(length for _, _, length in tiles(doc_at[group], places))
+                    item = Seeds(self.places[group], self.seeds[group])
+                    shared = one[np.isin(codes[one], item.code)]
+                    covered = sum(length for _, _, length in tiles(Seeds(at[shared], codes[shared]), item))
                     if covered >= coverage * n:
-                        out[row[cut[0]]].append({"item_id": self.ids[item[group[0]]], "covered": covered, "n_words": n})
+                        out[words.row[at[one[0]]]].append({"item_id": self.ids[number], "covered": covered, "n_words": n})
         return out
 
 

@@ -6,14 +6,15 @@ exceed it and how many tokens remain when each text is cut at the limit, so
 the corpus is encoded once and never sorted.
 
 Edge cases: NULL and empty texts have length 0; repeated rows count each; an
-empty table gives an empty histogram.
+empty table gives an empty histogram; texts of any length are encoded whole.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +24,12 @@ from pyspark.sql import functions as F
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How byte-pair encoders of this kind split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern above understands it.
+BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: Runs of white space from this length on are encoded apart from the text
+#: around them, since the pattern looks ahead from each place in a run and
+#: gives up on very long ones.
+LONG_BLANK = 10_000
 #: Lengths summed together before the sums over all longer ones.
 BAND = 4096
 
@@ -33,13 +40,35 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def token_counter(ranks: dict[bytes, int], long_blank: int = LONG_BLANK) -> Callable[[str], int]:
+    """A function that counts the tokens of a text of any length.
+
+    The pattern takes a run of white space but for its last character as one
+    piece, or all of it at the end of the text, so long runs can be cut out
+    there without changing a token.
+    """
+    import tiktoken
+
+    make = lambda pattern: tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    split, whole = make(PATTERN), make(r"(?s:.+)")
+    blanks = re.compile(BLANK + "{%d,}" % long_blank)
+
+    def count(text: str) -> int:
+        total = done = 0
+        for run in blanks.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            total += len(split.encode_ordinary(text[done : run.start()])) + len(whole.encode_ordinary(text[run.start() : end]))
+            done = end
+        return total + len(split.encode_ordinary(text[done:]))
+
+    return count
+
+
 def _encoded_lengths(ranks: dict[bytes, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        count = token_counter(ranks)
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(t.as_py())) if t.is_valid else 0 for t in batch.column(0)]
+            lengths = [count(t.as_py()) if t.is_valid else 0 for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], names=["length"])
 
     return run

@@ -72,9 +72,8 @@ class Words:
         size = len(self.code) - n + 1
         if size <= 0:
             return np.empty(0, np.int64), np.empty(0, np.uint64)
-        sums = _running(self.code)
         at = np.flatnonzero(self.row[:size] == self.row[n - 1 :])
-        return at, mixed((sums[at + n] - sums[at]) * _powers(_BASE_INVERSE, len(sums))[at])
+        return at, run_codes(self.code, at, n)
 
     def bounds(self) -> np.ndarray:
         """Place of each document's first word, and the number of words at the end."""
@@ -99,6 +98,12 @@ def _running(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def run_codes(codes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the ``n`` codes from each place in ``at`` on."""
+    sums = _running(codes)
+    return mixed((sums[at + n] - sums[at]) * _powers(_BASE_INVERSE, len(sums))[at])
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the finaliser of SplitMix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

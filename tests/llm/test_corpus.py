@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from innkeep.llm import (
@@ -202,9 +205,52 @@ def test_reordered_benchmark_items_are_found(spark, docs):
 
 def test_tiles_take_the_longest_run_first():
     # Runs of 7 and 5 common words that overlap in the item by two.
-    doc_at, item_at = np.array([10, 11, 12, 40]), np.array([0, 1, 2, 5])
-    assert contamination.tiles(doc_at, item_at, 5) == [(10, 0, 7)]
-    assert contamination.tiles(np.array([10, 40]), np.array([0, 5]), 5) == [(10, 0, 5), (40, 5, 5)]
+    seeds = lambda at, codes: contamination.Seeds(np.array(at), np.array(codes, np.uint64))
+    assert contamination.tiles(seeds([10, 11, 12, 40], [1, 2, 3, 4]), seeds([0, 1, 2, 5], [1, 2, 3, 4])) == [(10, 0, 7)]
+    assert contamination.tiles(seeds([10, 40], [1, 4]), seeds([0, 5], [1, 4])) == [(10, 0, 5), (40, 5, 5)]
+
+
+def plain_cover(doc, item):
+    """Words of ``item`` that greedy tiling covers, by comparing all places."""
+    doc, item, covered = list(doc), list(item), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(doc)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(doc) and j + n < len(item) and doc[i + n] is not None and doc[i + n] == item[j + n]:
+                    n += 1
+                if n > best[0]:
+                    best = (n, i, j)
+        n, i, j = best
+        if n < contamination.PIECE:
+            return covered
+        covered += n
+        doc[i : i + n], item[j : j + n] = [None] * n, [None] * n
+
+
+def test_covered_words_match_plain_tiling(spark):
+    """Texts of few different words, so that pieces repeat and overlap."""
+    rng = random.Random(11)
+    pieces = [rng.choices("abc", k=rng.randint(4, 9)) for _ in range(6)]
+    make = lambda n: [w for _ in range(n) for w in rng.choice(pieces)]
+    docs, items = {i: make(rng.randint(1, 7)) for i in range(40)}, {i: make(rng.randint(1, 4)) for i in range(12)}
+    table = lambda texts, key: spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], f"{key} long, text string")
+    found = contamination.with_leaks(table(docs, "doc_id"), table(items, "item_id"))
+    got = {(r["doc_id"], x["item_id"]): x["covered"] for r in found.collect() for x in r["_leaks"]}
+    cover = {(d, i): plain_cover(docs[d], items[i]) for d in docs for i in items}
+    assert got == {k: n for k, n in cover.items() if n and n >= contamination.COVERAGE * len(items[k[1]])}
+
+
+def test_a_million_repeated_words_are_searched_in_bounded_memory():
+    block = contamination._Block([1, 2], ["ha " * 400, "ha ho " * 300])
+    texts = pa.array(["ha " * 1_000_000, "ho ha " * 500_000])
+    tracemalloc.start()
+    leaks = block.leaks(texts, contamination.COVERAGE)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [[(x["item_id"], x["covered"]) for x in found] for found in leaks] == [[(1, 400)], [(2, 600)]]
+    assert peak < 1e9
 
 
 def test_toxicity_is_learned_and_held_out(spark):
@@ -315,6 +361,30 @@ def test_limits_answer_what_sorting_would(spark):
     assert token_lengths.limits(rows.limit(0)).count() == 0
 
 
+@pytest.fixture(scope="module")
+def ranks():
+    """Single bytes and a few merges of them, made up for the test."""
+    merges = [b"  ", b"    ", b"ab", b" ab", b"\n\n", b" \n", b"aa"]
+    return {t: i for i, t in enumerate([bytes([b]) for b in range(256)] + merges)}
+
+
+def test_long_white_space_changes_no_token(ranks):
+    whole = tiktoken.Encoding("whole", pat_str=token_lengths.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    count, rng = token_lengths.token_counter(ranks, long_blank=2), random.Random(1)
+    for _ in range(3_000):
+        text = "".join(rng.choices(["a", "ab", " ", "  ", "\n", "\t", "\u3000", "1", "!", "é", "\x1c"], k=rng.randint(0, 25)))
+        assert count(text) == len(whole.encode_ordinary(text)), repr(text)
+
+
+def test_histogram_counts_every_text_whole(spark, ranks):
+    texts = [None, "", "ab", "ab", " " * 2_000_000, "a" + " " * 2_000_001 + "b"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    # The last text: "a", the run but for its last blank, that blank, and "b".
+    got = {r["length"]: r["n_docs"] for r in token_lengths.histogram(rows, ranks).collect()}
+    assert got == {0: 2, 1: 2, 500_000: 1, 500_003: 1}
+    assert token_lengths.histogram(rows.limit(0), ranks).count() == 0
+
+
 def test_fluent_text_is_likelier_than_its_words_in_disorder(spark):
     rng = random.Random(1)
     line = "the cat sat on a mat while one dog ran to my old house again".split()
