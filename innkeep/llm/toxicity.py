@@ -35,7 +35,7 @@ STEMS = (4, 5)
 TRAINING_ROWS = 20_000
 #: Terms are left out of the model if toxic and other documents have them about
 #: equally often: by fewer standard errors than this.
-MIN_DIFFERENCE = 4.0
+MIN_DIFFERENCE = 3.0
 STEPS, BATCH, RATE, DECAY = 2_500, 256, 0.1, 1e-4
 #: Documents from this score on are called toxic.
 TOXIC = 0.7

@@ -285,6 +285,25 @@ def test_pairs_of_terms_count_more_than_both():
     assert scores[2] > 0.7 > 0.3 > max(scores[:2])
 
 
+def test_many_insults_and_groups_are_toxic_only_together():
+    """Made-up terms: 20 insults and 20 groups, each harmless without the other kind."""
+
+    def documents(n, seed):
+        rng = np.random.default_rng(seed)
+        texts, toxic = [], []
+        for _ in range(n):
+            insult, group = rng.random(2) < 0.4
+            terms = {*rng.integers(1_000, 3_000, 30), *([rng.integers(0, 20)] if insult else []), *([rng.integers(20, 40)] if group else [])}
+            texts.append(np.array(sorted(terms)))
+            toxic.append(float(insult and group))
+        return texts, np.array(toxic)
+
+    model = toxicity.fit(*documents(4_000, 1))
+    texts, toxic = documents(2_000, 2)
+    flagged = model.scores(len(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)) >= toxicity.TOXIC
+    assert flagged[toxic > 0].mean() > 0.95 and flagged[toxic == 0].mean() < 0.01
+
+
 def test_secrets_are_masked_and_card_numbers_stay(spark):
     """Made-up credentials and numbers."""
     rng = random.Random(2)
