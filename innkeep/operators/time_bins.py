@@ -18,16 +18,15 @@ from pyspark.sql import functions as F
 
 #: Widths of bins in days: a month, about three years, all of time.
 WIDTHS = (32, 1024, 1 << 22)
-BIN = ["longer", "width", "bin"]
+BIN = ["by_stay", "width", "bin"]
 
 
-def _bins(first: Column, last: Column, longer: str, width: int) -> Column:
-    """The bins of one width that hold a day from ``first`` to ``last``."""
-    low, high = (F.floor(F.unix_date(day) / F.lit(width)).cast("int") for day in (first, last))
-    return F.transform(
-        F.sequence(low, high),
-        lambda b: F.struct(F.lit(longer).alias("longer"), F.lit(width).alias("width"), b.alias("bin")),
-    )
+def _bins(first: Column, last: Column, by_stay: bool, width: Column) -> Column:
+    """The one or two bins that hold a day from ``first`` to ``last``, a range
+    no longer than ``width``."""
+    low, high = (F.floor(F.unix_date(day) / width) for day in (first, last))
+    bin_of = lambda number: F.struct(F.lit(by_stay).alias("by_stay"), width.alias("width"), number.alias("bin"))
+    return F.when(low == high, F.array(bin_of(low))).otherwise(F.array(bin_of(low), bin_of(high)))
 
 
 def _width(first: Column, last: Column) -> Column:
@@ -36,9 +35,8 @@ def _width(first: Column, last: Column) -> Column:
 
 
 def _spread(df: DataFrame, parts: list[Column]) -> DataFrame:
-    return df.withColumn("_bin", F.explode(F.flatten(F.array(*parts)))).select(
-        *df.columns, *(F.col(f"_bin.{c}").alias(c) for c in BIN)
-    )
+    bins = parts[0] if len(parts) == 1 else F.flatten(F.array_compact(F.array(*parts)))
+    return df.withColumn("_bin", F.explode(bins)).select(*df.columns, *(F.col(f"_bin.{c}").alias(c) for c in BIN))
 
 
 def near_in_time(requests: DataFrame, stays: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,22 +49,19 @@ def near_in_time(requests: DataFrame, stays: DataFrame) -> tuple[DataFrame, Data
     its first day; one without a start shares no day with anything.  The
     requests should be materialised: their widths are looked up first.
     """
-    nothing = F.array().cast("array<struct<longer:string,width:int,bin:int>>")
     first, last = F.least("start_day", "end_day"), F.greatest("start_day", "end_day")
     own = _width(first, last)
     long_ones = {r["width"] for r in requests.select(own.alias("width")).distinct().collect()} - {WIDTHS[0]}
     asked = _spread(
         requests,
-        [F.when(own <= w, _bins(first, last, "stay", w)).otherwise(nothing) for w in WIDTHS]
-        + [F.when(own == w, _bins(first, last, "request", w)).otherwise(nothing) for w in WIDTHS[1:]],
+        [F.when(own <= w, _bins(first, last, True, F.lit(w))) for w in WIDTHS]
+        + [F.when(own > WIDTHS[0], _bins(first, last, False, own))],
     )
-    stays = stays.where(F.col("startdate").isNotNull())
     first, last = F.col("startdate"), F.greatest("startdate", "enddate")
     own = _width(first, last)
     # Stays go into wider bins than their own only if some request is that long.
     stored = _spread(
-        stays,
-        [F.when(own == w, _bins(first, last, "stay", w)).otherwise(nothing) for w in WIDTHS]
-        + [F.when(own < w, _bins(first, last, "request", w)).otherwise(nothing) for w in sorted(long_ones)],
+        stays.where(F.col("startdate").isNotNull()),
+        [_bins(first, last, True, own)] + [F.when(own < w, _bins(first, last, False, F.lit(w))) for w in sorted(long_ones)],
     )
     return asked, stored
