@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from innkeep.operators.history import room_by_id
 from innkeep.operators.stays import day_cells, occupying_stays
 from innkeep.schema import BOOKED, CANCELLED
+from innkeep.session import fresh_folder
+from innkeep.sources.sinks import write_parquet
 from innkeep.sources.tables import Lodging
 
 FEATURES = [
@@ -49,11 +51,14 @@ def booking_features(db: Lodging, as_of) -> DataFrame:
     guest = past.groupBy("customerid").agg(F.count(F.lit(1)).alias("g_n"), F.sum("label").alias("g_c"))
     hotel = past.groupBy("hotelid").agg(F.count(F.lit(1)).alias("h_n"), F.sum("label").alias("h_c"))
     overall = past.agg(F.avg("label").alias("p")).scalar()
-    rooms = room_by_id(db.rooms)
-    amen = db.rooms.groupBy("roomid").agg(F.max(F.size(F.coalesce("amenities", F.array()))).alias("amenities"))
-    extend = db.rooms.groupBy("roomid").agg(F.max(F.col("extendable").cast("double")).alias("extendable"))
-    j = b.join(rooms, "roomid", "left").join(amen, "roomid", "left").join(extend, "roomid", "left")
-    j = j.join(guest, "customerid", "left").join(hotel, "hotelid", "left")
+    extras = db.rooms.groupBy("roomid").agg(
+        F.max(F.size(F.coalesce("amenities", F.array()))).alias("amenities"),
+        F.max(F.col("extendable").cast("double")).alias("extendable"),
+    )
+    # Rooms, guests and hotels grow with the bookings: merged, not copied to every task.
+    j = b
+    for key, facts in (("roomid", room_by_id(db.rooms)), ("roomid", extras), ("customerid", guest), ("hotelid", hotel)):
+        j = j.join(facts.hint("merge"), key, "left")
     own = F.when(F.col("is_past"), F.col("label")).otherwise(F.lit(0.0))
     own_n = F.when(F.col("is_past"), F.lit(1)).otherwise(F.lit(0))
     g_n = F.coalesce(F.col("g_n"), F.lit(0)) - own_n
@@ -92,8 +97,10 @@ def cancellation_model(train: DataFrame):
 
 def cancellation_risk_scores(db: Lodging, as_of) -> DataFrame:
     """Probability of cancellation for every future ``Booked`` booking,
-    learned from bookings that started before ``as_of``."""
-    feats = booking_features(db, as_of)
+    learned from bookings that started before ``as_of``.
+
+    The features are written once; fitting reads them many times."""
+    feats = write_parquet(booking_features(db, as_of), fresh_folder(db.spark, "cancellation-risk"), "features")
     model = cancellation_model(feats.where("is_past"))
     future = feats.where(~F.col("is_past") & (F.col("status") == BOOKED))
     scored = model.transform(future)

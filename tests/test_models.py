@@ -47,6 +47,11 @@ def test_scores_cover_future_booked(spark, tables_root):
     assert all(0.0 <= r.cancel_probability <= 1.0 for r in rows)
 
 
+def test_features_copy_no_growing_table(spark, tables_root):
+    feats = models.booking_features(Lodging(spark, f"{tables_root}/odd"), dt.date(2026, 7, 1))
+    assert "BroadcastExchange" not in feats._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forecast_books_match_occupancy(spark, tables_root):
     db = Lodging(spark, f"{tables_root}/odd")
     as_of = dt.date(2026, 7, 1)
