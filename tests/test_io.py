@@ -138,6 +138,12 @@ def test_json_keeps_nulls(spark, tmp_path):
     assert json.loads(text.strip()) == {"a": 1, "b": None, "c": []}
 
 
+def test_exports_are_compressed(spark, tables_root):
+    for export in (io.export_available_rooms_json,):
+        files = export(spark, f"{tables_root}/odd").inputFiles()
+        assert files and all(f.endswith(".json.gz") for f in files)
+
+
 @pytest.mark.parametrize("size", ["odd"])
 def test_customer_histories_export(spark, tables_root, size):
     folder = f"{tables_root}/{size}"
