@@ -139,7 +139,7 @@ def test_json_keeps_nulls(spark, tmp_path):
 
 
 def test_exports_are_compressed(spark, tables_root):
-    for export in (io.export_available_rooms_json,):
+    for export in (io.export_available_rooms_json, io.export_customer_histories):
         files = export(spark, f"{tables_root}/odd").inputFiles()
         assert files and all(f.endswith(".json.gz") for f in files)
 
