@@ -8,7 +8,9 @@ key as text (composite keys joined by ':').
 
 Every audit is a grouped count or an anti join against the distinct parent
 keys; checks on one table are evaluated in one scan by exploding an array of
-the failed rule names, so no table is read once per rule.
+the failed rule names, so no table is read once per rule.  Keys of large
+tables are dealt over tasks by their number, so a task's memory does not grow
+with the tables.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.schema import PRIMARY_KEYS, TABLES
+from innkeep.session import spread
 from innkeep.sources.tables import Lodging
 
 # Reference columns: (child table, child columns, parent table, parent columns).
@@ -105,35 +108,46 @@ def _rule_rows(df: DataFrame, table: str, checks: list[tuple[str, F.Column]]) ->
     )
 
 
-def check_keys(db: Lodging) -> DataFrame:
-    """Key values held by more than one row, with ``row_count``."""
+def _row_counts(db: Lodging) -> dict[str, int]:
+    return {t: db.table(t).count() for t in TABLES}
+
+
+def check_keys(db: Lodging, sizes: dict[str, int] | None = None) -> DataFrame:
+    """Key values held by more than one row, with ``row_count``.
+
+    ``sizes``: rows per table, counted if not given."""
+    sizes = sizes or _row_counts(db)
     frames = []
     for t in TABLES:
         cols = PRIMARY_KEYS[t]
-        frames.append(_dups(db.table(t), t, "duplicate_key", cols))
-    frames.append(_dups(db.rooms, "rooms", "duplicate_roomid", ["roomid"]))
-    frames.append(
-        _dups(db.hotels.where(F.col("managerid").isNotNull()), "hotels", "duplicate_manager", ["managerid"])
-    )
+        frames.append(_dups(db.table(t), sizes[t], t, "duplicate_key", cols))
+    frames.append(_dups(db.rooms, sizes["rooms"], "rooms", "duplicate_roomid", ["roomid"]))
+    managed = db.hotels.where(F.col("managerid").isNotNull())
+    frames.append(_dups(managed, sizes["hotels"], "hotels", "duplicate_manager", ["managerid"]))
     return _union(frames)
 
 
-def _dups(df: DataFrame, table: str, rule: str, cols: list[str]) -> DataFrame:
+def _dups(df: DataFrame, rows: int, table: str, rule: str, cols: list[str]) -> DataFrame:
     return (
-        df.groupBy(*cols)
+        spread(df.select(*cols), rows, *cols)
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .where(F.col("row_count") > 1)
         .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), key_text(cols).alias("row_key"), "row_count")
     )
 
 
-def check_foreign_keys(db: Lodging) -> DataFrame:
-    """Rows whose reference names no parent row; NULL in any part exempts."""
+def check_foreign_keys(db: Lodging, sizes: dict[str, int] | None = None) -> DataFrame:
+    """Rows whose reference names no parent row; NULL in any part exempts.
+
+    ``sizes``: rows per table, counted if not given."""
+    sizes = sizes or _row_counts(db)
     frames = []
     for child, ccols, parent, pcols in FOREIGN_KEYS:
-        c = db.table(child).dropna(subset=ccols)
-        p = db.table(parent).select(*[F.col(pc).alias(cc) for pc, cc in zip(pcols, ccols)]).distinct()
-        orphans = c.join(p, ccols, "left_anti")
+        rows = max(sizes[child], sizes[parent])
+        c = db.table(child).dropna(subset=ccols).select(*dict.fromkeys(PRIMARY_KEYS[child] + ccols))
+        p = db.table(parent).select(*[F.col(pc).alias(cc) for pc, cc in zip(pcols, ccols)])
+        orphans = spread(c, rows, *ccols).join(spread(p, rows, *ccols).distinct(), ccols, "left_anti")
         frames.append(
             orphans.select(
                 F.lit(child).alias("table_name"),
@@ -191,9 +205,10 @@ def integrity_audit(db: Lodging) -> DataFrame:
     The row-level rules (not-null, domain, length) of a table are evaluated
     together in one scan of that table.
     """
-    keys = check_keys(db).select(*AUDIT_COLUMNS)
+    sizes = _row_counts(db)
+    keys = check_keys(db, sizes).select(*AUDIT_COLUMNS)
     rows = [_rule_rows(db.table(t), t, row_checks(t)) for t in TABLES]
-    return _union([keys, check_foreign_keys(db), *rows]).distinct()
+    return _union([keys, check_foreign_keys(db, sizes), *rows]).distinct()
 
 
 def _deleted(changes: DataFrame, target: str, id_col: str) -> DataFrame:

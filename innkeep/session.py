@@ -62,6 +62,23 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+#: Rows that one task of a large shuffle is meant to hold.
+ROWS_PER_TASK = 500_000
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` shuffled by ``keys`` into tasks of at most about ``ROWS_PER_TASK`` of its ``rows``.
+
+    Spark sizes tasks by compressed bytes.  Ids and dates shrink so well that one
+    task would sort or group tens of millions of them in memory.  Tables that
+    fit one task are left to Spark.
+    """
+    if rows <= ROWS_PER_TASK:
+        return df
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(usual, -(-rows // ROWS_PER_TASK)), *keys)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and return a DataFrame with a short plan."""
     checkpoint_root(df.sparkSession)
