@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.operators.history import room_by_id
-from innkeep.operators.stays import day_cells, occupying_stays
+from innkeep.operators.stays import occupied_rooms, occupying_stays
 from innkeep.schema import BOOKED, CANCELLED
 from innkeep.session import fresh_folder
 from innkeep.sources.sinks import write_parquet
@@ -125,6 +125,11 @@ def usual_demand(occupied: DataFrame, until: dt.date) -> DataFrame:
     return sums.join(opened, "hotelid").select("hotelid", "dow", (F.col("total") / days).alias("baseline"))
 
 
+def _lookup(key: str, value: str):
+    """A map of a group's values by key."""
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+
 def daily_demand_forecast(db: Lodging, as_of, horizon: int = 90) -> DataFrame:
     """Nightly occupied rooms per hotel for the ``horizon`` days from ``as_of``.
 
@@ -139,13 +144,18 @@ def daily_demand_forecast(db: Lodging, as_of, horizon: int = 90) -> DataFrame:
     sizes = rooms.groupBy("hotelid").agg(F.count(F.lit(1)).alias("rooms"))
     stays = occupying_stays(db).where(F.col("startdate") <= F.lit(last))
     clipped = stays.select("roomid", F.col("startdate").alias("s"), F.least("enddate", F.lit(last)).alias("e"))
-    busy = day_cells(clipped, "s", "e", ["roomid"]).distinct().join(rooms, "roomid")
-    occupied = busy.groupBy("hotelid", "day").agg(F.count(F.lit(1)).alias("occupied"))
-    ahead = sizes.select("hotelid", "rooms", F.explode(F.sequence(F.lit(day), F.lit(last))).alias("day"))
-    out = (
-        ahead.join(occupied, ["hotelid", "day"], "left").withColumn("dow", F.dayofweek("day"))
-        .join(usual_demand(occupied, day), ["hotelid", "dow"], "left")
-        .na.fill(0, subset=["occupied", "baseline"])
+    occupied = occupied_rooms(clipped, rooms)
+    # A hotel's coming days and weekdays are few: looked up in its own row, they
+    # need no join of hotels times days.
+    books = occupied.where(F.col("day") >= F.lit(day)).groupBy("hotelid").agg(_lookup("day", "occupied").alias("books"))
+    usual = usual_demand(occupied, day).groupBy("hotelid").agg(_lookup("dow", "baseline").alias("usual"))
+    ahead = sizes.join(books, "hotelid", "left").join(usual, "hotelid", "left").select(
+        "hotelid", "rooms", "books", "usual", F.explode(F.sequence(F.lit(day), F.lit(last))).alias("day")
+    )
+    out = ahead.select(
+        "hotelid", "day", "rooms",
+        F.coalesce(F.try_element_at("books", F.col("day")), F.lit(0)).alias("occupied"),
+        F.coalesce(F.try_element_at("usual", F.dayofweek("day")), F.lit(0.0)).alias("baseline"),
     )
     forecast = F.least(F.greatest(F.col("occupied").cast("double"), F.col("baseline")), F.col("rooms").cast("double"))
     return out.select(

@@ -26,6 +26,7 @@ from innkeep.functions import month_start, monday_of, parse_day, positive_nights
 from innkeep.operators.requests import distinct_requests
 from innkeep.schema import BOOKED, CANCELLED, CHECKED_IN
 from innkeep.operators.search import distinct_rooms
+from innkeep.session import spread
 from innkeep.sources.tables import Lodging
 
 
@@ -43,6 +44,24 @@ def day_cells(df: DataFrame, start: str, end: str, keep: list[str]) -> DataFrame
     return df.select(*keep, F.explode(days).alias("day"))
 
 
+def _nights(stays: DataFrame) -> int:
+    """Days in all closed ranges ``s`` to ``e`` together."""
+    return stays.agg(F.sum(F.greatest(F.datediff("e", "s") + 1, F.lit(0)))).first()[0] or 0
+
+
+def occupied_rooms(stays: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Per ``hotelid`` and ``day``, how many ``rooms`` are ``occupied`` by a stay.
+
+    ``stays``: ``roomid`` and a closed range ``s`` to ``e``.  Hotels are dealt over
+    tasks by the nights of all stays before these turn into days, so days are
+    never shuffled and a task's memory does not grow with the stays.
+    """
+    nights = _nights(stays)
+    held = spread(stays, nights, "roomid").join(spread(rooms, nights, "roomid"), "roomid")
+    busy = day_cells(spread(held, nights, "hotelid"), "s", "e", ["hotelid", "roomid"]).distinct()
+    return busy.groupBy("hotelid", "day").agg(F.count(F.lit(1)).alias("occupied"))
+
+
 def overlapping_pairs(left: DataFrame, right: DataFrame, same_table: bool) -> DataFrame:
     """Pairs ``(l_id, r_id)`` on one room with ``l.start <= r.end`` and
     ``l.end >= r.start``.
@@ -164,9 +183,8 @@ def hotel_daily_occupancy(db: Lodging, first_day, last_day) -> DataFrame:
     clipped = stays.select(
         "roomid", F.greatest("startdate", F.lit(lo)).alias("s"), F.least("enddate", F.lit(hi)).alias("e")
     )
-    busy = day_cells(clipped, "s", "e", ["roomid"]).distinct()
     rooms = db.rooms.select("roomid", "hotelid").distinct()
-    occupied = busy.join(rooms, "roomid").groupBy("hotelid", "day").agg(F.count(F.lit(1)).alias("occupied"))
+    occupied = occupied_rooms(clipped, rooms)
     sizes = rooms.groupBy("hotelid").agg(F.count(F.lit(1)).alias("rooms"))
     grid = sizes.select("hotelid", "rooms", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"))
     out = grid.join(occupied, ["hotelid", "day"], "left").withColumn(
@@ -189,6 +207,7 @@ def room_free_periods(db: Lodging, first_day, last_day) -> DataFrame:
     booked = db.bookings.where((F.col("status") == BOOKED) & (F.col("startdate") <= F.lit(hi)) & (end >= F.lit(lo)))
     clipped = booked.select("roomid", F.greatest("startdate", F.lit(lo)).alias("s"), F.least(end, F.lit(hi)).alias("e"))
     rooms = db.rooms.select("roomid").distinct()
+    clipped = spread(clipped, _nights(clipped), "roomid")
     taken = day_cells(clipped, "s", "e", ["roomid"]).distinct().join(rooms, "roomid", "left_semi")
     outside = F.array(F.lit(lo - dt.timedelta(1)), F.lit(hi + dt.timedelta(1)))
     days = taken.unionByName(rooms.select("roomid", F.explode(outside).alias("day")))
