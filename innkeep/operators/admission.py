@@ -8,16 +8,18 @@ self-join or ``lag`` cannot express that; a per-room fold over a collected
 list can, but puts a whole room's requests into one task, and a single room
 may draw a large share of all requests.
 
-:func:`first_come` splits rooms by their number of candidates.  A room with
-at most ``FOLD_LIMIT`` candidates is decided by one fold over its seq-ordered
-list (a single shuffle, bounded work per task).  Busier rooms are decided in
-parallel rounds: each candidate is spread over the (room, day) cells it
-covers, and in every round a candidate *wins* when it holds the smallest
-``seq`` in each of its cells among the undecided candidates -- every earlier
-candidate that overlapped it has already been rejected, so sequential
-processing would accept it too.  Every undecided candidate sharing a cell with
+:func:`first_come` first reduces a room's candidates to their different date
+ranges: of all that ask for one range, only the earliest can be accepted.  However
+many requests a popular room draws, its ranges are bounded by the calendar.  A room
+with at most ``FOLD_LIMIT`` of them is decided by one fold over its seq-ordered list
+(a single shuffle, bounded work per task).  Rooms with more are decided in
+parallel rounds: each range is spread over the (room, day) cells it
+covers, and in every round a range *wins* when it holds the smallest
+``seq`` in each of its cells among the undecided ones -- every earlier
+range that overlapped it has already been rejected, so sequential
+processing would accept it too.  Every undecided range sharing a cell with
 a winner came later and overlaps an accepted stay, so it loses.  At least the
-earliest undecided candidate of each room wins per round, and real feeds
+earliest undecided range of each room wins per round, and real feeds
 settle in a handful of rounds.  Round shuffles are keyed by (room, day) or by
 seq, so a popular room spreads over its days instead of landing in one task;
 state between rounds is checkpointed to the shared checkpoint folder.
@@ -51,44 +53,45 @@ def _cells(df: DataFrame) -> DataFrame:
     return df.select("seq", "unit", F.explode(F.sequence("s", "e")).alias("day"))
 
 
-# Rooms with at most this many candidates are decided by one ordered fold;
-# busier rooms go through the parallel rounds.  The fold keeps a room's
-# candidate list in one task, so this bounds a task's memory.
+# Rooms with at most this many different date ranges are decided by one ordered
+# fold; busier rooms go through the parallel rounds.  The fold keeps a room's
+# ranges in one task, so this bounds a task's memory.
 FOLD_LIMIT = 16384
 
 
-def _fold_small(cands: DataFrame) -> DataFrame:
-    """Decide each room's candidates with one fold over its seq-ordered list.
+def _fold_small(ranges: DataFrame) -> DataFrame:
+    """Decide each room's ranges with one fold over their seq-ordered list.
 
     The fold carries only the accepted stays (pairwise disjoint, so at most
-    one per two calendar days); a second pass over the list marks each
-    candidate as admitted, or as taken when an earlier admitted stay overlaps
-    it.  Work per room is candidates x accepted stays.  Only called for rooms
-    with a bounded number of candidates.  Returns ``seq, admitted, taken``.
+    one per two calendar days); a second pass over the list looks up the
+    accepted stay that first overlaps each range.  Work per room is ranges x
+    accepted stays.  Only called for rooms with a bounded number of ranges.
+    Returns ``unit, s, e, taken_from``.
     """
-    item = F.struct("seq", "s", "e", "eligible")
-    lists = cands.groupBy("unit").agg(F.array_sort(F.collect_list(item)).alias("xs"))
+    lists = ranges.groupBy("unit").agg(F.array_sort(F.collect_list(F.struct("seq", "s", "e"))).alias("xs"))
     empty = F.array().cast("array<struct<seq:bigint,s:date,e:date>>")
 
     def step(kept, x):
         free = ~F.exists(kept, lambda a: (a["s"] <= x["e"]) & (a["e"] >= x["s"]))
-        entry = F.struct(x["seq"].alias("seq"), x["s"].alias("s"), x["e"].alias("e"))
-        return F.when(x["eligible"] & free, F.concat(kept, F.array(entry))).otherwise(kept)
+        return F.when(x["seq"].isNotNull() & free, F.concat(kept, F.array(x))).otherwise(kept)
 
     kept = F.aggregate("xs", empty, step)
 
     def decide(x):
-        taken = F.exists("kept", lambda a: (a["seq"] < x["seq"]) & (a["s"] <= x["e"]) & (a["e"] >= x["s"]))
-        admitted = F.exists("kept", lambda a: a["seq"] == x["seq"])
-        return F.struct(x["seq"].alias("seq"), admitted.alias("admitted"), taken.alias("taken"))
+        # Accepted stays are in the order of their seqs.
+        over = F.filter("kept", lambda a: (a["s"] <= x["e"]) & (a["e"] >= x["s"]))
+        return F.struct(x["s"].alias("s"), x["e"].alias("e"), F.get(over, F.lit(0))["seq"].alias("taken_from"))
 
-    folded = lists.select("xs", kept.alias("kept")).select(F.explode(F.transform("xs", decide)).alias("d"))
-    return folded.select("d.seq", "d.admitted", "d.taken")
+    folded = lists.select("unit", "xs", kept.alias("kept")).select("unit", F.explode(F.transform("xs", decide)).alias("d"))
+    return folded.select("unit", "d.s", "d.e", "d.taken_from")
 
 
-def _rounds(cands: DataFrame) -> DataFrame:
-    """Decide candidates of busy rooms in parallel rounds keyed by (room, day)."""
-    remaining = cands.where("eligible").select("seq", "unit", "s", "e")
+def _rounds(ranges: DataFrame) -> DataFrame:
+    """Decide ranges of busy rooms in parallel rounds keyed by (room, day).
+
+    Returns ``unit, s, e, taken_from`` like :func:`_fold_small`.
+    """
+    remaining = ranges.where("seq is not null").select("seq", "unit", "s", "e")
     winners = []
     while not remaining.isEmpty():
         cells = _cells(remaining)
@@ -107,27 +110,10 @@ def _rounds(cands: DataFrame) -> DataFrame:
     if winners:
         admitted = functools.reduce(DataFrame.unionByName, winners)
     else:
-        admitted = cands.where(F.lit(False)).select("seq", "unit", "s", "e")
-    adm_cells = _cells(admitted).select(F.col("seq").alias("a_seq"), "unit", "day")
-    others = cands.join(admitted.select("seq"), "seq", "left_anti")
-    taken = (
-        _cells(others)
-        .join(adm_cells, ["unit", "day"])
-        .where(F.col("a_seq") < F.col("seq"))
-        .select("seq")
-        .distinct()
-        .withColumn("taken", F.lit(True))
-    )
-    return (
-        cands.select("seq")
-        .join(admitted.select("seq").withColumn("admitted", F.lit(True)), "seq", "left")
-        .join(taken, "seq", "left")
-        .select(
-            "seq",
-            F.coalesce("admitted", F.lit(False)).alias("admitted"),
-            F.coalesce("taken", F.lit(False)).alias("taken"),
-        )
-    )
+        admitted = remaining
+    cells = ranges.select("unit", "s", "e", F.explode(F.sequence("s", "e")).alias("day"))
+    held = _cells(admitted)
+    return cells.join(held, ["unit", "day"], "left").groupBy("unit", "s", "e").agg(F.min("seq").alias("taken_from"))
 
 
 def first_come(cands: DataFrame, fold_limit: int = FOLD_LIMIT) -> DataFrame:
@@ -139,18 +125,31 @@ def first_come(cands: DataFrame, fold_limit: int = FOLD_LIMIT) -> DataFrame:
     Returns ``seq, admitted, taken``: ``admitted`` when accepted; ``taken``
     when an earlier admitted candidate overlaps it.
 
-    Rooms with at most ``fold_limit`` candidates are decided by a fold over
+    Only the earliest eligible candidate of a room's date range can be accepted:
+    what stands in its way, or the stay itself, stands in the way of all later ones.
+    So each range is decided once, and its candidates compare their ``seq`` with
+    that of the accepted stay that first overlaps it.
+
+    Rooms with at most ``fold_limit`` ranges are decided by a fold over
     their ordered list (one shuffle); the rest by parallel rounds, so no task
-    ever holds more than ``fold_limit`` candidates of one room.
+    ever holds more than ``fold_limit`` ranges of one room.
     """
     cands = cands.select("seq", "unit", "s", "e", "eligible")
-    sizes = cands.groupBy("unit").agg(F.count(F.lit(1)).alias("_n"))
+    ranges = cut_lineage(cands.groupBy("unit", "s", "e").agg(F.min(F.when(F.col("eligible"), F.col("seq"))).alias("seq")))
+    sizes = ranges.groupBy("unit").agg(F.count(F.lit(1)).alias("_n"))
     busy = cut_lineage(sizes.where(F.col("_n") > fold_limit).select("unit"))
     if busy.isEmpty():
-        return _fold_small(cands)
-    small = cands.join(busy, "unit", "left_anti")
-    large = cut_lineage(cands.join(busy, "unit", "left_semi"))
-    return _fold_small(small).unionByName(_rounds(large))
+        decided = _fold_small(ranges)
+    else:
+        small = ranges.join(busy, "unit", "left_anti")
+        large = cut_lineage(ranges.join(busy, "unit", "left_semi"))
+        decided = _fold_small(small).unionByName(_rounds(large))
+    holder = F.col("taken_from")
+    return cands.join(decided, ["unit", "s", "e"]).select(
+        "seq",
+        (F.col("eligible") & F.coalesce(holder == F.col("seq"), F.lit(False))).alias("admitted"),
+        F.coalesce(holder < F.col("seq"), F.lit(False)).alias("taken"),
+    )
 
 
 def _stored_clash(req: DataFrame, stays: DataFrame) -> DataFrame:

@@ -96,6 +96,21 @@ def test_chain_of_overlaps_accepts_alternate_requests(spark):
     assert sorted(r.hotelid for r in new_rows.collect()) == [10, 10]
 
 
+def test_many_requests_for_the_same_dates_are_decided_once(spark, monkeypatch):
+    """A popular room's work follows its different date ranges, not its requests."""
+
+    def too_many(ranges):
+        raise AssertionError("three ranges need no parallel rounds")
+
+    monkeypatch.setattr(admission, "_rounds", too_many)
+    june = [(dt.date(2026, 6, a), dt.date(2026, 6, b)) for a, b in ((1, 5), (4, 9), (8, 12))]
+    rows = [(seq, 1, *june[seq % 3], seq not in (3, 5)) for seq in range(3, 60)]
+    cands = spark.createDataFrame(rows, "seq long, unit long, s date, e date, eligible boolean")
+    got = _as_dict(admission.first_come(cands, fold_limit=3))
+    # 4 takes the middle range and thereby overlaps both others.
+    assert got == {seq: (seq == 4, seq > 4) for seq in range(3, 60)}
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
 def test_parallel_rounds_path_matches_sequential(spark, tables_root, size):
     """With a fold limit of one candidate, every contended room is decided by
