@@ -47,6 +47,33 @@ def _as_dict(df):
     return {r.seq: (r[1], r[2], r[3]) for r in df.collect()}
 
 
+def test_popular_room_in_a_stream_is_decided_by_its_dates(spark, tmp_path, monkeypatch):
+    """More requests for one room than a fold takes, but for two ranges of dates."""
+
+    def too_many(ranges):
+        raise AssertionError("two ranges need no parallel rounds")
+
+    monkeypatch.setattr(admission, "_rounds", too_many)
+    empty = Lodging(spark)
+    db = Lodging(
+        spark,
+        None,
+        rooms=spark.createDataFrame([(1, 10, None, "sea", [], [], True, 2, None)], empty.rooms.schema),
+        customers=spark.createDataFrame([(7, "A", "B", "C", None)], empty.customers.schema),
+    )
+    guest = "CAST(NULL AS struct<firstname:string,lastname:string,address:string>) AS guest"
+    spark.range(1, admission.FOLD_LIMIT + 100).selectExpr(
+        "id AS seq", "timestamp'2026-01-01' AS ts", "1L AS room_id", "7L AS customer_id",
+        "if(id % 2 = 1, '2026-06-01', '2026-06-04') AS start_date", "if(id % 2 = 1, '2026-06-05', '2026-06-09') AS end_date", guest,
+    ).write.parquet(str(tmp_path / "booking_requests.parquet"))
+    out = stream_admission.StreamOutput(str(tmp_path / "out"))
+    feed = read_feed_stream(spark, str(tmp_path), "booking_requests")
+    stream_admission.start_booking_admission(db, feed, out, str(tmp_path / "ckpt")).awaitTermination()
+    outcomes, _ = stream_admission.booking_results(spark, db, out)
+    assert outcomes.count() == admission.FOLD_LIMIT + 99
+    assert [(r.seq, r.bookingid) for r in outcomes.where("accepted").collect()] == [(1, 1)]
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
 def test_booking_stream_restart_and_replay_equal_batch(spark, tables_root, tmp_path, size):
     folder = f"{tables_root}/{size}"
