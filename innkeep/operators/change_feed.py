@@ -6,29 +6,22 @@ earlier accepted requests: a deleted row is not found later, a created
 customer can be updated later, a manager freed by one hotel can be taken by
 another, a hotel delete takes the rooms then in that hotel with it.
 
-Sequential semantics are kept while work stays parallel.  Every request
-names the *resources* it reads and writes:
-
-* ``h:<id>`` a hotel row; ``e:<id>`` an employee row;
-  ``r:<id>`` a room's rows;
-* ``m:<id>`` whether an employee manages a hotel (read by employee moves
-  and deletes and by manager claims; written by hotel patches that set or
-  replace a manager and by hotel deletes);
-* ``s:<id>`` the staff of a hotel (read by hotel deletes; written by
-  employee moves and deletes).
-
-Where the resource depends on the state (the manager a hotel has now, the
-hotel a room is in now) the request names every value the feed or the
-stored tables make possible, a static superset.  In each round a request is
-*ready* when no earlier undecided request writes a resource it reads or
-touches a resource it writes.  Ready requests are independent of each other
-and of everything still undecided before them, so the round applies them
-all at once with the single-kind rules against the current tables; the new
-tables are checkpointed and the next round starts.  Rounds are bounded by
-the longest chain of requests on shared resources.
-
-The rounds work on the rows that the feed can change or ask for, whatever the
-size of the tables; all other rows are copied once, when the result is written.
+Few requests can change what a later one is told.  Rooms, hotels and employees
+that had stays are never deleted or moved, and new prices or addresses matter to
+no rule.  What is left, the *decisive* requests, are deletes, moves of rooms and
+employees, and new managers.  They are answered by repeated judging:
+
+* All are taken to be accepted at first.
+* Each is judged against the tables as the accepted ones before it would leave
+  them: running counts over the requests on one row, and over those that name an
+  employee as manager or a hotel as workplace.
+* This is repeated with the new answers until none changes.
+
+Each pass settles at least the earliest request that was still wrong, and all that
+depend on settled ones only, so the end is what answering one by one gives.  The
+number of passes follows the longest chain of requests that really turn each
+other's answers, not the number of requests on one row.  All other requests are
+then judged in a single pass, and each table is written once.
 
 Customers have nothing to do with the other three tables and are dealt with
 by :mod:`innkeep.operators.customer_feed`.
@@ -39,11 +32,11 @@ from __future__ import annotations
 import datetime as dt
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.operators import changes
-from innkeep.operators.activity import stay_keys
+from innkeep.operators.activity import active_hotels, renting_staff, stay_keys
 from innkeep.operators.customer_feed import apply_customer_requests
 from innkeep.session import cut_lineage, cut_lineage_all
 from innkeep.sources.tables import Lodging
@@ -62,121 +55,194 @@ def _kind(target: str, action: str) -> F.Column:
     return (F.col("target") == target) & (F.col("action") == action)
 
 
-def _res(prefix: str, col) -> F.Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNotNull(), F.concat(F.lit(prefix), c.cast("string")))
+# Key column of each table that requests other than those on customers change.
+KEYS = {"hotel": "hotelid", "room": "roomid", "employee": "employeeid"}
 
 
-def _resource_rows(db: Lodging, f: DataFrame) -> DataFrame:
-    """(seq, res, write) for every resource a request reads or writes."""
-    # Static supersets of state-dependent values.
-    hotel_managers = (
-        db.hotels.select(F.col("hotelid").alias("h"), F.col("managerid").alias("m"))
-        .unionByName(
-            f.where(_kind("hotel", "update")).select(F.col("hotel_id").alias("h"), F.col("hotel.manager_id").alias("m"))
-        )
-        .where(F.col("h").isNotNull() & F.col("m").isNotNull())
-        .distinct()
-    )
-    employee_hotels = (
-        db.employees.select(F.col("employeeid").alias("e"), F.col("hotelid").alias("h"))
-        .unionByName(
-            f.where(_kind("employee", "update")).select(F.col("employee_id").alias("e"), F.col("employee.hotel_id").alias("h"))
-        )
-        .where(F.col("e").isNotNull() & F.col("h").isNotNull())
-        .distinct()
+def _deletes() -> F.Column:
+    return F.col("action") == "delete"
+
+
+def _alters() -> F.Column:
+    """Requests that delete a row or point it to another one."""
+    return _deletes() | F.col("value").isNotNull()
+
+
+def _known(db: Lodging) -> DataFrame:
+    """``target, id, active`` of every stored row: whether it ever had a stay, which
+    no request alters."""
+
+    def ids(tables: dict[str, DataFrame]) -> DataFrame:
+        parts = [t.select(F.lit(target).alias("target"), F.col(t.columns[0]).alias("id")) for target, t in tables.items()]
+        return functools.reduce(DataFrame.unionByName, parts).where("id is not null").distinct()
+
+    stored = ids({target: db.table(f"{target}s").select(key) for target, key in KEYS.items()})
+    used = ids({"hotel": active_hotels(db), "room": stay_keys(db, "roomid"), "employee": renting_staff(db)})
+    return stored.join(used.withColumn("active", F.lit(True)), ["target", "id"], "left").fillna(False, ["active"])
+
+
+def _requests(db: Lodging, feed: DataFrame, known: DataFrame) -> DataFrame:
+    """Requests with what the stored tables say about them.
+
+    ``id`` is the row asked for and ``value`` the row it is to point to: a hotel's
+    manager, the hotel of a room or employee.  ``stored`` and ``active`` are about
+    ``id``, ``value_stored`` about ``value``.  ``guarded`` requests need a row
+    without stays.
+    """
+    hotel, room = F.col("target") == "hotel", F.col("target") == "room"
+    value = F.when(hotel, F.col("hotel.manager_id")).when(room, F.col("room.hotel_id")).otherwise(F.col("employee.hotel_id"))
+    rows = feed.select(
+        "seq", "target", "action",
+        F.when(hotel, F.col("hotel_id")).when(room, F.col("room_id")).otherwise(F.col("employee_id")).alias("id"),
+        F.when(~_deletes(), value).alias("value"),
+        F.when(hotel & ~_deletes(), F.col("hotel.chain_id")).alias("chainid"),
+        F.when(hotel, "employee").otherwise("hotel").alias("value_target"),
     )
-    room_hotels = (
-        db.rooms.select(F.col("roomid").alias("r"), F.col("hotelid").alias("h"))
-        .unionByName(f.where(_kind("room", "update")).select(F.col("room_id").alias("r"), F.col("room.hotel_id").alias("h")))
-        .where(F.col("r").isNotNull() & F.col("h").isNotNull())
-        .distinct()
+    chains = db.hotelchains.select("chainid", F.lit(True).alias("chain_stored")).distinct()
+    values = known.select(F.col("target").alias("value_target"), F.col("id").alias("value"), F.lit(True).alias("value_stored"))
+    rows = rows.join(known.withColumn("stored", F.lit(True)), ["target", "id"], "left")
+    rows = rows.join(values, ["value_target", "value"], "left").join(chains, "chainid", "left")
+    rows = rows.fillna(False, ["stored", "active", "value_stored", "chain_stored"])
+    guarded = F.when(hotel & ~_deletes(), F.col("chainid").isNotNull()).otherwise(_alters())
+    return rows.withColumns({"guarded": guarded, "no_chain": F.col("chainid").isNotNull() & ~F.col("chain_stored")}).drop(
+        "chainid", "chain_stored"
     )
 
-    def rows(cond, res, write):
-        return f.where(cond).select("seq", res.alias("res"), F.lit(write).alias("write"))
-
-    parts = [
-        rows(_kind("hotel", "update"), _res("h:", "hotel_id"), True),
-        rows(_kind("hotel", "update"), _res("e:", "hotel.manager_id"), False),
-        rows(_kind("hotel", "update"), _res("m:", "hotel.manager_id"), True),
-        rows(_kind("hotel", "delete"), _res("h:", "hotel_id"), True),
-        rows(_kind("hotel", "delete"), _res("s:", "hotel_id"), False),
-        rows(_kind("room", "update"), _res("r:", "room_id"), True),
-        rows(_kind("room", "update"), _res("h:", "room.hotel_id"), False),
-        rows(_kind("room", "delete"), _res("r:", "room_id"), True),
-        rows(_kind("employee", "update"), _res("e:", "employee_id"), True),
-        rows(_kind("employee", "update"), _res("h:", "employee.hotel_id"), False),
-        rows(_kind("employee", "update"), _res("m:", "employee_id"), False),
-        rows(_kind("employee", "update"), _res("s:", "employee.hotel_id"), True),
-        rows(_kind("employee", "delete"), _res("e:", "employee_id"), True),
-        rows(_kind("employee", "delete"), _res("m:", "employee_id"), False),
-    ]
-    # A hotel patch that sets a manager may replace any manager the hotel can have.
-    hu = f.where(_kind("hotel", "update") & F.col("hotel.manager_id").isNotNull()).select("seq", F.col("hotel_id").alias("h"))
-    parts.append(hu.join(hotel_managers, "h").select("seq", _res("m:", "m").alias("res"), F.lit(True).alias("write")))
-    hd = f.where(_kind("hotel", "delete")).select("seq", F.col("hotel_id").alias("h"))
-    parts.append(hd.join(hotel_managers, "h").select("seq", _res("m:", "m").alias("res"), F.lit(True).alias("write")))
-    parts.append(hd.join(room_hotels, "h").select("seq", _res("r:", "r").alias("res"), F.lit(True).alias("write")))
-    # An employee move or delete changes the staff of any hotel it can be in.
-    ed = f.where(
-        (_kind("employee", "update") & F.col("employee.hotel_id").isNotNull()) | _kind("employee", "delete")
-    ).select("seq", F.col("employee_id").alias("e"))
-    parts.append(ed.join(employee_hotels, "e").select("seq", _res("s:", "h").alias("res"), F.lit(True).alias("write")))
-    out = functools.reduce(DataFrame.unionByName, parts)
-    return out.where(F.col("res").isNotNull()).groupBy("seq", "res").agg(F.max("write").alias("write"))
-
-
-def _blocked(undecided: DataFrame, resources: DataFrame) -> DataFrame:
-    """Undecided seqs that still wait for an earlier conflicting request."""
-    live = resources.join(undecided.select("seq"), "seq", "left_semi")
-    per = live.groupBy("res").agg(
-        F.min("seq").alias("first_any"), F.min(F.when(F.col("write"), F.col("seq"))).alias("first_write")
-    )
-    return (
-        live.join(per, "res")
-        .where(
-            (F.col("write") & (F.col("first_any") < F.col("seq")))
-            | (~F.col("write") & (F.col("first_write") < F.col("seq")))
-        )
-        .select("seq")
-        .distinct()
+
+def _questions(rows: DataFrame) -> DataFrame:
+    """Which rows of ``target``, other than ``holder``, point to ``value`` when a
+    request is answered: hotels to a manager, employees to their hotel."""
+    claims = F.col("value_target") == "employee"
+    staff = claims & _deletes()
+    return rows.where((F.col("target") != "room") & _alters() & ~(staff & F.col("active"))).select(
+        F.when(staff, "employee").otherwise("hotel").alias("target"),
+        F.when(claims & ~_deletes(), F.col("value")).otherwise(F.col("id")).alias("value"),
+        F.when(claims & ~_deletes(), F.col("id")).alias("holder"),
+        F.col("seq").alias("at"), F.lit(0).alias("n"), "seq",
     )
 
 
-def _activity_keys(db: Lodging) -> dict[str, DataFrame]:
-    """The guards only ask whether a room or employee ever stayed or handled a
-    stay, which no change request alters.  Those key sets are built once, in the
-    shape of the stay tables, so no round scans the stays again."""
-    staff = db.rentings.select("employeeid").where("employeeid is not null").distinct()
-    return {
-        "bookings": stay_keys(db, "roomid").select("roomid", F.lit(None).cast("bigint").alias("customerid")),
-        "rentings": staff.select("employeeid", *(F.lit(None).cast("bigint").alias(c) for c in ("customerid", "roomid"))),
-    }
+def _pointers(db: Lodging, rows: DataFrame) -> DataFrame:
+    """``target, id, value``: stored managers and workplaces that requests ask for."""
+    stored = db.hotels.select(F.lit("hotel").alias("target"), F.col("hotelid").alias("id"), F.col("managerid").alias("value"))
+    staff = db.employees.select(F.lit("employee").alias("target"), F.col("employeeid").alias("id"), F.col("hotelid").alias("value"))
+    return stored.unionByName(staff).join(_questions(rows), ["target", "value"], "left_semi").distinct()
 
 
-def _concerned(db: Lodging, feed: DataFrame) -> dict[str, DataFrame]:
-    """The rows that requests can change, and those that their rules ask for."""
+def _others_pointing(rows: DataFrame, pointers: DataFrame) -> DataFrame:
+    """``seq, others``: the answers to :func:`_questions`."""
+    ends = rows.where(F.col("accepted") & _alters()).groupBy("target", "id").agg(F.min("seq").alias("until"))
+    held = pointers.join(ends, ["target", "id"], "left").withColumn("seq", F.lit(None).cast("long"))
+    held = held.unionByName(
+        rows.where("accepted and value is not null and target <> 'room'").select("target", "id", "value", "seq", "until")
+    )
+    # A pointer counts from its request, or from the start, until the next one of its row.
+    starts = held.select("target", "value", F.col("id").alias("holder"), F.col("seq").alias("at"), F.lit(1).alias("n"))
+    stops = held.where("until is not null").select(
+        "target", "value", F.col("id").alias("holder"), F.col("until").alias("at"), F.lit(-1).alias("n")
+    )
+    events = starts.unionByName(stops).withColumn("seq", F.lit(None).cast("long")).unionByName(_questions(rows))
+
+    def now(*keys: str) -> F.Column:
+        # A question comes before what its own request changes.
+        order = Window.partitionBy(*keys).orderBy("at", F.col("seq").isNull())
+        return F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, 0))
+
+    counted = events.withColumn("others", now("target", "value") - now("target", "value", "holder"))
+    return counted.where("seq is not null").select("seq", "others")
+
+
+def _judge(rows: DataFrame, pointers: DataFrame, homes: DataFrame) -> DataFrame:
+    """``rows`` with the ``reason`` to refuse each, if of those before it the ones
+    marked ``accepted`` were.  ``homes`` has the stored hotels of rooms."""
+    row = Window.partitionBy("target", "id")
+    before = row.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    after = row.orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    seen = rows.withColumns({
+        "deleted": F.coalesce(F.bool_or(F.col("accepted") & _deletes()).over(before), F.lit(False)),
+        "moved_to": F.last(F.when(F.col("accepted") & (F.col("target") == "room"), F.col("value")), ignorenulls=True).over(before),
+        "until": F.min(F.when(F.col("accepted") & _alters(), F.col("seq"))).over(after),
+    })
+    gone = rows.where(F.col("accepted") & _deletes()).groupBy("target", "id").agg(F.min("seq").alias("gone_at"))
+    closed = gone.where("target = 'hotel'").select(F.col("id").alias("moved_to"), F.col("gone_at").alias("closed_at"))
+    # A room that was never moved goes with the last of its stored hotels.
+    lost = homes.join(closed.withColumnRenamed("moved_to", "hotelid"), "hotelid", "left").groupBy(F.col("roomid").alias("id")).agg(
+        F.when(F.count("closed_at") == F.count(F.lit(1)), F.max("closed_at")).alias("lost_at")
+    )
+    values = gone.select(F.col("target").alias("value_target"), F.col("id").alias("value"), F.col("gone_at").alias("value_gone_at"))
+    seen = (
+        seen.join(_others_pointing(seen, pointers), "seq", "left")
+        .join(values, ["value_target", "value"], "left")
+        .join(closed, "moved_to", "left")
+        .join(lost.withColumn("target", F.lit("room")).where("lost_at is not null"), ["target", "id"], "left")
+    )
 
-    def named(*columns: str) -> DataFrame:
-        ids = feed.select(F.explode(F.array(*columns)).alias("id"))
-        return ids.where("id is not null").distinct()
+    def earlier(at: F.Column) -> F.Column:
+        return F.coalesce(at < F.col("seq"), F.lit(False))
+
+    closed_at = F.when(F.col("moved_to").isNull(), F.col("lost_at")).otherwise(F.col("closed_at"))
+    no_value = F.col("value").isNotNull() & (~F.col("value_stored") | earlier(F.col("value_gone_at")))
+    pointed_to = F.coalesce(F.col("others") > 0, F.lit(False))
+    reason = (
+        F.when(F.col("deleted") | earlier(closed_at), F.concat("target", F.lit("_not_found")))
+        .when(F.col("no_chain"), "chain_not_found")
+        .when(no_value, F.concat("value_target", F.lit("_not_found")))
+        .when(pointed_to & (F.col("target") == "employee"), changes.IS_MANAGER)
+        .when(F.col("guarded") & F.col("active"), changes.HAS_ACTIVITY)
+        .when(pointed_to & _deletes(), changes.HAS_EMPLOYEES)
+        .when(pointed_to, changes.MANAGER_TAKEN)
+    )
+    return seen.select(*rows.columns, reason.alias("reason"))
 
-    def pick(table: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
-        wanted = [
-            table.select(table.columns[0], F.col(column).alias("id")).join(ids, "id", "left_semi").select(table.columns[0])
-            for column, ids in keys.items()
-        ]
-        return table.join(functools.reduce(DataFrame.union, wanted).distinct(), table.columns[0], "left_semi")
 
-    hotels = named("hotel_id", "room.hotel_id", "employee.hotel_id")
-    staff = named("employee_id", "hotel.manager_id")
-    asked = feed.where(F.col("target") == "hotel").select(F.col("hotel_id").alias("id")).where("id is not null").distinct()
-    return {
-        "hotels": pick(db.hotels, {"hotelid": hotels, "managerid": staff}),
-        "rooms": pick(db.rooms, {"roomid": named("room_id"), "hotelid": asked}),
-        "employees": pick(db.employees, {"employeeid": staff, "hotelid": asked}),
-    }
+def _answer(db: Lodging, feed: DataFrame) -> DataFrame:
+    """Requests on hotels, rooms and employees with the ``reason`` to refuse them."""
+    requests = cut_lineage(_requests(db, feed, cut_lineage(_known(db))))
+    found = requests.where("stored")
+    resting = found.where("target = 'room' and not active").select(F.col("id").alias("roomid"))
+    decisive = found.where(
+        _alters() & ~F.col("no_chain") & (F.col("value").isNull() | F.col("value_stored")) & ~(F.col("guarded") & F.col("active"))
+    )
+    setup = cut_lineage_all({
+        "pointers": _pointers(db, found),
+        "homes": db.rooms.select("roomid", "hotelid").join(resting, "roomid", "left_semi").distinct(),
+        "decisive": decisive.withColumn("accepted", F.lit(True)),
+    })
+    decisive, facts = setup["decisive"], (setup["pointers"], setup["homes"])
+    settled = decisive.isEmpty()
+    while not settled:
+        judged = cut_lineage(_judge(decisive, *facts))
+        settled = judged.where(F.col("accepted") != F.col("reason").isNull()).isEmpty()
+        decisive = judged.withColumn("accepted", F.col("reason").isNull()).drop("reason")
+    found = found.join(decisive.select("seq", "accepted"), "seq", "left").fillna(False, ["accepted"])
+    missing = requests.where("not stored").withColumn("reason", F.concat("target", F.lit("_not_found")))
+    columns = ["seq", "target", "action", "id", "value", "reason"]
+    return cut_lineage(_judge(found, *facts).select(columns).unionByName(missing.select(columns)))
+
+
+def _changed_tables(db: Lodging, feed: DataFrame, answers: DataFrame) -> dict[str, DataFrame]:
+    """The hotels, rooms and employees that the accepted requests leave."""
+    done = answers.where("reason is null")
+    gone = done.where(_deletes()).select("target", "id", "seq")
+    closed = gone.where("target = 'hotel'").select(F.col("id").alias("hotelid"), F.col("seq").alias("closed_at"))
+    moves = done.where("target = 'room' and value is not null").groupBy(F.col("id").alias("roomid")).agg(F.min("seq").alias("moved_at"))
+    # Rooms go with the hotel that they are in when it is deleted.
+    lost = db.rooms.select("roomid", "hotelid").join(closed, "hotelid").join(moves, "roomid", "left")
+    lost = lost.where("moved_at is null or closed_at < moved_at").select("roomid", "hotelid")
+    updates = feed.join(done.where(~_deletes()).select("seq", "id"), "seq")
+    fields = {"hotel": changes.HOTEL_FIELDS, "room": changes.ROOM_FIELDS, "employee": changes.EMPLOYEE_FIELDS}
+    tables = {}
+    for target, key in KEYS.items():
+        table = db.table(f"{target}s")
+        if target == "room":
+            table = table.join(lost, ["roomid", "hotelid"], "left_anti")
+        patches = updates.where((F.col("target") == target) & F.col(target).isNotNull()).select(
+            "seq", F.col("id").alias("_key"), *(F.col(f"{target}.{field}").alias(field) for field in fields[target].values())
+        )
+        table = table.join(gone.where(F.col("target") == target).select(F.col("id").alias(key)), key, "left_anti")
+        table = changes._patch(table, key, patches, fields[target])
+        tables[f"{target}s"] = table.join(closed, "hotelid", "left_anti") if target == "room" else table
+    return tables
 
 
 def apply_change_requests(db: Lodging, feed: DataFrame, as_of) -> tuple[DataFrame, Lodging]:
@@ -190,75 +256,7 @@ def apply_change_requests(db: Lodging, feed: DataFrame, as_of) -> tuple[DataFram
         F.coalesce("customer_id", "hotel_id", "room_id", "employee_id").alias("id"),
     )
     others = feed.where(supported & (F.col("target") != "customer"))
-    setup = cut_lineage_all({**_activity_keys(db), **_concerned(db, others)})
-    before = {t: setup[t] for t in STATE_KEYS}
-    now = dict(before)
-    work = db.replace(**setup)
-    resources = cut_lineage(_resource_rows(work, others))
-    undecided = others.select("seq")
-    outcome_parts = [customer_outcomes, unsupported]
-    while not undecided.isEmpty():
-        blocked = cut_lineage(_blocked(undecided, resources))
-        batch = cut_lineage(feed.join(undecided, "seq", "left_semi").join(blocked, "seq", "left_anti"))
-        kinds = {(r.target, r.action) for r in batch.select("target", "action").distinct().collect()}
-        result, changed = _apply_round(work.replace(**now), batch, kinds)
-        outcome_parts.append(result)
-        now |= cut_lineage_all(changed)
-        undecided = blocked
-    outcomes = functools.reduce(DataFrame.unionByName, outcome_parts)
-    # Rows that no request is concerned with are taken over as they are.
-    tables = {
-        t: db.table(t).join(before[t].select(key).distinct(), key, "left_anti").unionByName(now[t]) for t, key in STATE_KEYS.items()
-    }
-    return outcomes, db.replace(customers=customers, **tables)
-
-
-# Key column of each table whose rows are changed in rounds.
-STATE_KEYS = {"hotels": "hotelid", "rooms": "roomid", "employees": "employeeid"}
-
-
-def _apply_round(db: Lodging, batch: DataFrame, kinds: set):
-    """Judge one round of independent requests.
-
-    Returns ``(outcomes, changed)``: the materialised outcomes and, for each
-    table the round changes, its new contents as a plan over the current
-    tables.  Only the kinds present in the round are evaluated.
-    """
-    outs = []
-    changed = {}
-
-    def tag(df, target, action, id_col):
-        ids = batch.where(_kind(target, action)).select("seq", F.col(id_col).alias("id"))
-        return df.join(ids, "seq").select(
-            "seq", F.lit(target).alias("target"), F.lit(action).alias("action"), "accepted", "reason", "id"
-        )
-
-    hotels, rooms = db.hotels, db.rooms
-    if ("hotel", "update") in kinds:
-        o, hotels = changes.update_hotels(db, batch)
-        outs.append(tag(o, "hotel", "update", "hotel_id"))
-        changed["hotels"] = hotels
-    if ("hotel", "delete") in kinds:
-        o, hotels, rooms = changes.delete_hotels(db.replace(hotels=hotels), batch)
-        outs.append(tag(o, "hotel", "delete", "hotel_id"))
-        changed["hotels"], changed["rooms"] = hotels, rooms
-    if ("room", "update") in kinds:
-        o, rooms = changes.update_rooms(db.replace(rooms=rooms), batch)
-        outs.append(tag(o, "room", "update", "room_id"))
-        changed["rooms"] = rooms
-    if ("room", "delete") in kinds:
-        o, rooms = changes.delete_rooms(db.replace(rooms=rooms), batch)
-        outs.append(tag(o, "room", "delete", "room_id"))
-        changed["rooms"] = rooms
-
-    employees = db.employees
-    if ("employee", "update") in kinds:
-        o, employees = changes.update_employees(db, batch)
-        outs.append(tag(o, "employee", "update", "employee_id"))
-        changed["employees"] = employees
-    if ("employee", "delete") in kinds:
-        o, employees = changes.delete_employees(db.replace(employees=employees), batch)
-        outs.append(tag(o, "employee", "delete", "employee_id"))
-        changed["employees"] = employees
-
-    return cut_lineage(functools.reduce(DataFrame.unionByName, outs)), changed
+    answers = _answer(db, others)
+    outcomes = answers.select("seq", "target", "action", F.col("reason").isNull().alias("accepted"), "reason", "id")
+    outcomes = customer_outcomes.unionByName(unsupported).unionByName(outcomes)
+    return outcomes, db.replace(customers=customers, **_changed_tables(db, others, answers))

@@ -9,7 +9,7 @@ import random
 import pytest
 
 from innkeep.operators import change_feed, customer_feed
-from innkeep.schema import TABLE_DDL
+from innkeep.schema import TABLE_DDL, feed_schema
 from innkeep.sources.tables import Lodging
 from tests import sequential
 from tests.compare import norm, spark_rows
@@ -129,3 +129,29 @@ def test_change_stream_restart_equals_batch(spark, tables_root, tmp_path):
     assert {r.customerid for r in tables.customers.collect()} == customers
     assert {(r.roomid, r.hotelid) for r in tables.rooms.collect()} == room_rows
     assert {r.employeeid: r.hotelid for r in tables.employees.collect()} == employees
+
+
+def test_jobs_do_not_grow_with_the_requests_on_one_row(spark):
+    """Made-up requests: new addresses for one hotel, while another keeps an employee as
+    manager who is to be deleted."""
+    hotels = [(i, 1, None, "name", None, None, None, None) for i in (1, 2)]
+    db = Lodging(
+        spark, None, hotels=spark.createDataFrame(hotels, TABLE_DDL["hotels"]),
+        employees=spark.createDataFrame([{"employeeid": 5, "hotelid": 1}], TABLE_DDL["employees"]),
+    )
+
+    def answers(n):
+        rows = [("hotel", "update", 1, None, None), ("hotel", "update", 2, None, 5), ("employee", "delete", None, 5, None)] * n
+        given = [
+            {"seq": seq, "target": target, "action": action, "hotel_id": hotel, "employee_id": employee,
+             "hotel": {"manager_id": manager, "address": f"street {seq}"}}
+            for seq, (target, action, hotel, employee, manager) in enumerate(rows)
+        ]
+        spark.sparkContext.setJobGroup(f"feed-{n}", "answer requests")
+        feed = spark.createDataFrame(given, feed_schema("change_requests"))
+        outcomes, new_db = change_feed.apply_change_requests(db, feed, dt.date(2026, 7, 1))
+        assert [r.reason for r in outcomes.orderBy("seq").collect()] == [None, None, "is_manager"] * n
+        assert {r.haddress for r in new_db.hotels.collect()} == {f"street {3 * n - 3}", f"street {3 * n - 2}"}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"feed-{n}"))
+
+    assert answers(8) < 1.5 * answers(2)
